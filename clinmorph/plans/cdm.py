@@ -28,10 +28,16 @@ from clinmorph.plans.codemaps import CodeMaps
 from clinmorph.sources.schemas import CDM, PROCEDURE_FEED
 
 
-def _numbered(df: DataFrame, table: str, id_col: str, secret: str) -> DataFrame:
-    """Conforms a fact table and numbers its rows densely in the table's ID range."""
+def _numbered(df: DataFrame, table: str, id_col: str, secret: str, numbered: bool = True) -> DataFrame:
+    """Conforms a fact table and numbers its rows densely in the table's ID range.
+
+    With ``numbered=False`` the ID column is NULL, which saves the numbering
+    shuffles for analyses that only need the rows.
+    """
     schema = CDM[table]
     body = conform_columns(df, type(schema)([f for f in schema.fields if f.name != id_col]))
+    if not numbered:
+        return conform_columns(body, schema)
     start, maximum = rules.ID_RANGES[id_col]
     return conform_columns(row_ids(body, id_col, secret, start, maximum), schema)
 
@@ -129,12 +135,12 @@ def enrollment(encounter_table: DataFrame) -> DataFrame:
 
 # --- facts of encounters -------------------------------------------------------
 
-def diagnosis(visit_dx: DataFrame, hub: DataFrame, secret: str) -> DataFrame:
+def diagnosis(visit_dx: DataFrame, hub: DataFrame, secret: str, numbered: bool = True) -> DataFrame:
     """Every diagnosis line of a loaded encounter; repeats and NULL codes stay."""
     facts = attach_encounter(visit_dx.select("pat_enc_csn_id", F.col("icd9_code").alias("dx")), hub)
     out = facts.select("patid", "encounterid", "enc_type", "admit_date", "providerid", "dx",
                        F.lit("09").alias("dx_type"), F.lit("OT").alias("dx_source"), F.lit("X").alias("pdx"))
-    return _numbered(out, "diagnosis", "diagnosisid", secret)
+    return _numbered(out, "diagnosis", "diagnosisid", secret, numbered)
 
 
 def tobacco_history(social_history: DataFrame, maps: CodeMaps) -> DataFrame:
@@ -151,7 +157,8 @@ def body_measures(visit: DataFrame) -> DataFrame:
                         X.ounces_to_pounds("weight").alias("wt"))
 
 
-def vital(visit: DataFrame, social_history: DataFrame, maps: CodeMaps, hub: DataFrame, secret: str) -> DataFrame:
+def vital(visit: DataFrame, social_history: DataFrame, maps: CodeMaps, hub: DataFrame, secret: str,
+          numbered: bool = True) -> DataFrame:
     """One row per loaded encounter and tobacco history row (one row when it has none)."""
     measures = visit.select(
         "pat_enc_csn_id", X.height_inches("height").alias("ht"), X.ounces_to_pounds("weight").alias("wt"),
@@ -170,7 +177,7 @@ def vital(visit: DataFrame, social_history: DataFrame, maps: CodeMaps, hub: Data
           for k, v in no_history.items()],
     )
     out = out.withColumn("vital_source", F.lit("HC")).withColumn("bp_position", F.lit("NI"))
-    return _numbered(out, "vital", "vitalid", secret)
+    return _numbered(out, "vital", "vitalid", secret, numbered)
 
 
 # --- procedures ------------------------------------------------------------------
@@ -209,15 +216,15 @@ def procedures_professional(charge_txn: DataFrame, hub: DataFrame) -> DataFrame:
     return _procedure_rows(typed, hub)
 
 
-def procedures(facility: DataFrame, professional: DataFrame, secret: str) -> DataFrame:
+def procedures(facility: DataFrame, professional: DataFrame, secret: str, numbered: bool = True) -> DataFrame:
     """Both feeds together, numbered once across them."""
-    return _numbered(union_feeds(facility, professional), "procedures", "proceduresid", secret)
+    return _numbered(union_feeds(facility, professional), "procedures", "proceduresid", secret, numbered)
 
 
 # --- prescriptions -------------------------------------------------------------
 
 def prescribing(med_order: DataFrame, med_order_link: DataFrame, maps: CodeMaps, hub: DataFrame,
-                secret: str) -> DataFrame:
+                secret: str, numbered: bool = True) -> DataFrame:
     """Linked medication orders of loaded encounters, one row per drug concept."""
     linked = require_match(med_order, med_order_link.select("order_med_id"), "order_med_id")
     facts = attach_encounter(linked, hub)
@@ -238,7 +245,7 @@ def prescribing(med_order: DataFrame, med_order_link: DataFrame, maps: CodeMaps,
         F.coalesce("freq_cdm", F.lit("NI")).alias("rx_frequency"), F.lit("NI").alias("rx_basis"),
         "rxnorm_cui",
     )
-    return _numbered(out, "prescribing", "prescribingid", secret)
+    return _numbered(out, "prescribing", "prescribingid", secret, numbered)
 
 
 # --- lab results ---------------------------------------------------------------
@@ -291,14 +298,15 @@ def lab_result_rows(lab_component: DataFrame, lab_order: DataFrame, maps: CodeMa
 
 
 def lab_result(lab_component: DataFrame, lab_order: DataFrame, maps: CodeMaps, hub: DataFrame,
-               secret: str) -> DataFrame:
+               secret: str, numbered: bool = True) -> DataFrame:
     """Final, interpretable results of mapped lab tests on loaded encounters."""
-    return _numbered(lab_result_rows(lab_component, lab_order, maps, hub), "lab_result", "lab_result_cm_id", secret)
+    rows = lab_result_rows(lab_component, lab_order, maps, hub)
+    return _numbered(rows, "lab_result", "lab_result_cm_id", secret, numbered)
 
 
 # --- conditions ------------------------------------------------------------------
 
-def condition(problem: DataFrame, pxw: DataFrame, exw: DataFrame, secret: str) -> DataFrame:
+def condition(problem: DataFrame, pxw: DataFrame, exw: DataFrame, secret: str, numbered: bool = True) -> DataFrame:
     """Live problem-list entries of known patients and visits."""
     live = problem.where(F.col("problem_status_c").isNotNull()
                          & (F.col("problem_status_c") != F.lit(rules.DELETED_PROBLEM_STATUS)))
@@ -314,4 +322,4 @@ def condition(problem: DataFrame, pxw: DataFrame, exw: DataFrame, secret: str) -
         F.col("icd9_code").alias("condition"),
         F.lit("09").alias("condition_type"), F.lit("HC").alias("condition_source"),
     )
-    return _numbered(out, "condition", "conditionid", secret)
+    return _numbered(out, "condition", "conditionid", secret, numbered)

@@ -81,9 +81,13 @@ class CdmLoad:
 
     # -- research tables ------------------------------------------------------------
 
-    def table(self, name: str) -> DataFrame:
-        """A research table as a lazy DataFrame (``encounter`` is the stored copy)."""
-        r = self.raw
+    def table(self, name: str, numbered: bool = True) -> DataFrame:
+        """A research table as a lazy DataFrame (``encounter`` is the stored copy).
+
+        ``numbered=False`` leaves generated fact IDs NULL, for analyses that
+        do not use them.
+        """
+        r, n = self.raw, numbered
         if name == "encounter":
             return self.encounter()
         if name == "demographic":
@@ -91,19 +95,20 @@ class CdmLoad:
         if name == "enrollment":
             return cdm.enrollment(self.encounter())
         if name == "diagnosis":
-            return cdm.diagnosis(r["visit_dx"], self.hub(), self.secret)
+            return cdm.diagnosis(r["visit_dx"], self.hub(), self.secret, n)
         if name == "vital":
-            return cdm.vital(r["visit"], r["social_history"], self.maps, self.hub(), self.secret)
+            return cdm.vital(r["visit"], r["social_history"], self.maps, self.hub(), self.secret, n)
         if name == "death":
             return cdm.death(r["patient"], self.patient_crosswalk())
         if name == "procedures":
-            return cdm.procedures(self.procedures_facility(), self.procedures_professional(), self.secret)
+            return cdm.procedures(self.procedures_facility(), self.procedures_professional(), self.secret, n)
         if name == "prescribing":
-            return cdm.prescribing(r["med_order"], r["med_order_link"], self.maps, self.hub(), self.secret)
+            return cdm.prescribing(r["med_order"], r["med_order_link"], self.maps, self.hub(), self.secret, n)
         if name == "lab_result":
-            return cdm.lab_result(r["lab_component"], r["lab_order"], self.maps, self.hub(), self.secret)
+            return cdm.lab_result(r["lab_component"], r["lab_order"], self.maps, self.hub(), self.secret, n)
         if name == "condition":
-            return cdm.condition(r["problem"], self.patient_crosswalk(), self.encounter_crosswalk(), self.secret)
+            return cdm.condition(r["problem"], self.patient_crosswalk(), self.encounter_crosswalk(), self.secret,
+                                 n)
         raise KeyError(name)
 
     def stored_table(self, name: str) -> DataFrame:
@@ -112,6 +117,12 @@ class CdmLoad:
             return self.encounter()
         return self._store(f"cdm_{name}", lambda: self.table(name))
 
+    def stored_table_unnumbered(self, name: str) -> DataFrame:
+        """A research table without generated IDs, written once and read back."""
+        if name == "encounter":
+            return self.encounter()
+        return self._store(f"rows_{name}", lambda: self.table(name, numbered=False))
+
     def charge_slip_conflicts(self) -> DataFrame:
         return self._store("charge_slip_conflicts", lambda: cdm.charge_slip_conflicts(self.raw["charge_txn"]))
 

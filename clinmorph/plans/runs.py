@@ -13,10 +13,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clinmorph.plans import analytics, harmonize, identity, quality
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
-from clinmorph.sources.sinks import new_work_dir
+from clinmorph.sources.raw import load_raw, source_scan
+from clinmorph.sources.schemas import CDM_TABLES
+from clinmorph.sources.sinks import materialize_table, new_work_dir
 
 DEMO_SECRET = "clinmorph-demo-secret"
 DEFAULT_SITE_ID = "SITE1"
@@ -106,3 +110,198 @@ def build_cdm(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "build")
     return load_mod.build_cdm(spark, source_dir, os.path.join(work, "research"), os.path.join(work, "crosswalks"),
                               run_secret(spark), run_site(spark), work_dir=os.path.join(work, "work"))
+
+
+# --- harmonisation rules over distinct source values -------------------------------
+
+def body_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.body_measures(source_scan(spark, source_dir, "visit"))
+
+
+def tobacco_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return harmonize.tobacco_status(load.raw["social_history"], load.maps)
+
+
+def recode_dictionaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.recode_dictionaries(source_scan(spark, source_dir, "code_map"))
+
+
+def procedure_code_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.procedure_code_type(source_scan(spark, source_dir, "charge_txn"))
+
+
+def lab_result_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.lab_result_values(source_scan(spark, source_dir, "lab_component"))
+
+
+def lab_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.lab_units(source_scan(spark, source_dir, "lab_component"))
+
+
+def lab_range_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return harmonize.lab_range_bounds(source_scan(spark, source_dir, "lab_component"))
+
+
+# --- data quality --------------------------------------------------------------------
+
+def load_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.load_sources(spark, source_dir, new_work_dir(spark, "staging"))
+
+
+def lookup_map_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.lookup_map_check(new_load(spark, source_dir).maps.table)
+
+
+def source_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_duplicates(load_raw(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_references(load_raw(spark, source_dir))
+
+
+def unmapped_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return quality.unmapped_codes(load.raw, load.maps)
+
+
+def invalid_procedure_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.invalid_procedure_codes(source_scan(spark, source_dir, "charge_txn"))
+
+
+def unparsable_heights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.unparsable_heights(source_scan(spark, source_dir, "visit"))
+
+
+def vital_plausibility(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.vital_plausibility(source_scan(spark, source_dir, "visit"))
+
+
+def events_after_death(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.events_after_death(source_scan(spark, source_dir, "patient"),
+                                      source_scan(spark, source_dir, "visit"))
+
+
+def implausible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.implausible_dates(load_raw(spark, source_dir))
+
+
+def lab_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.lab_turnaround(source_scan(spark, source_dir, "lab_component"),
+                                  source_scan(spark, source_dir, "lab_order"))
+
+
+def lab_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts per reason; the quarantined rows themselves are kept in a side table."""
+    load = new_load(spark, source_dir)
+    rows = quality.lab_quarantine_rows(load.raw["lab_component"], load.raw["lab_order"], load.maps, load.hub())
+    kept = materialize_table(rows, os.path.join(load.work_dir, "lab_quarantine"))
+    return quality.lab_quarantine(kept)
+
+
+def slip_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    charges = source_scan(spark, source_dir, "charge_txn").where("feed = 'HB'")
+    return identity.slip_identity_clusters(charges)
+
+
+# --- analyses of the research tables -----------------------------------------------
+
+def encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.encounter_volume(new_load(spark, source_dir).encounter())
+
+
+def demographic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.demographic_summary(new_load(spark, source_dir).table("demographic"))
+
+
+def top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.top_diagnoses(new_load(spark, source_dir).table("diagnosis", numbered=False))
+
+
+def lab_loinc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_loinc_summary(new_load(spark, source_dir).table("lab_result", numbered=False))
+
+
+def vital_summary_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.vital_summary_by_year(new_load(spark, source_dir).table("vital", numbered=False))
+
+
+def prescribing_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.prescribing_coverage(new_load(spark, source_dir).table("prescribing", numbered=False))
+
+
+def procedure_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.procedure_volume(new_load(spark, source_dir).table("procedures", numbered=False))
+
+
+def condition_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.condition_duration(new_load(spark, source_dir).table("condition", numbered=False))
+
+
+def lab_unit_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_unit_variants(new_load(spark, source_dir).table("lab_result", numbered=False))
+
+
+def approx_distinct_patients_by_dx(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_patients_by_dx(new_load(spark, source_dir).table("diagnosis", numbered=False))
+
+
+def lab_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_value_quantiles(new_load(spark, source_dir).table("lab_result", numbered=False))
+
+
+def frequent_cpt_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.frequent_cpt_codes(new_load(spark, source_dir).table("procedures", numbered=False))
+
+
+def patient_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    tables = {name: load.table(name, numbered=False) for name in CDM_TABLES}
+    return analytics.patient_profile(tables)
+
+
+def dx_prefix_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.dx_prefix_cohort(new_load(spark, source_dir).table("diagnosis", numbered=False))
+
+
+def cohort_lab_followup(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    cohort = analytics.dx_prefix_cohort(load.table("diagnosis", numbered=False))
+    labs = load.stored_table_unnumbered("lab_result")
+    return analytics.cohort_lab_followup(cohort, labs, analytics.most_common_loinc(labs))
+
+
+def cohort_reidentify(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maps a diagnosis cohort back to source patient keys; kept apart like the crosswalk."""
+    load = new_load(spark, source_dir)
+    cohort = analytics.dx_prefix_cohort(load.table("diagnosis", numbered=False))
+    found = cohort.select("patid").join(load.patient_crosswalk(), "patid").select(
+        "patid", F.col("patid_ide").alias("pat_id"))
+    return materialize_table(found, os.path.join(load.crosswalk_dir, "cohort_reidentify"))
+
+
+def lab_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_value_trend(new_load(spark, source_dir).table("lab_result", numbered=False))
+
+
+def provider_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return analytics.provider_panel(load.encounter(), load.table("diagnosis", numbered=False),
+                                    load.table("procedures", numbered=False))
+
+
+def encounter_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.encounter_intervals(new_load(spark, source_dir).encounter())
+
+
+def readmission_30d(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.readmission_30d(new_load(spark, source_dir).encounter())
+
+
+def enrollment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.enrollment_episodes(new_load(spark, source_dir).encounter())
+
+
+def concurrent_prescriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.concurrent_prescriptions(new_load(spark, source_dir).table("prescribing", numbered=False))
