@@ -80,12 +80,12 @@ def keyed_number(secret: str, tag: str, cols) -> Column:
 # --- body measures -------------------------------------------------------------
 
 # Feet, an apostrophe, optional spaces, then optional inches and closing quote.
-HEIGHT_PATTERN = r"^([0-9]+)' *([0-9]+(\.[0-9]+)?)?\"?$"
+HEIGHT_PATTERN = r"^([0-9]+)' *([0-9]+(\.[0-9]+)?)?\"?\z"
 
 
 def height_inches(height: str | Column) -> Column:
     """Height text in feet and inches, such as ``5' 4.5"``, as inches."""
-    text = F.trim(col_(height))
+    text = F.regexp_replace(col_(height), r"^\s+|\s+\z", "")
     ok = text.rlike(HEIGHT_PATTERN)
     feet = F.regexp_extract(text, HEIGHT_PATTERN, 1).cast("double")
     inch_text = F.regexp_extract(text, HEIGHT_PATTERN, 2)

@@ -5,8 +5,25 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(18,4)": T.DecimalType(18, 4),
+    "boolean": T.BooleanType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Schema from ``"name type, name type, ..."`` with the types of ``_TYPES``."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Raw electronic health record extract, one schema per table.
