@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clinmorph.functions import rules
 from clinmorph.functions.expressions import digest_number, keyed_digest, keyed_number
+from clinmorph.sources.sinks import checkpoint_root
 
 # Hex digits of the digest that pick a bucket: 16**3 = 4096 buckets. The
 # bucket table is broadcast, so its size is bounded by this constant.
@@ -43,13 +44,15 @@ def date_offsets(df: DataFrame, key: str, secret: str, max_days: int = rules.MAX
 
 
 def _bucket_offsets(numbered: DataFrame, start: int) -> DataFrame:
-    """Per bucket: its first ID and the overall row total (bounded table)."""
-    sizes = numbered.groupBy(_B).agg(F.sum(_M).alias("__size"))
+    """Per bucket: its first ID, the overall row total and the largest
+    multiplicity. One row per bucket, so at most 16**BUCKET_HEX_DIGITS rows."""
+    sizes = numbered.groupBy(_B).agg(F.sum(_M).alias("__size"), F.max(_M).alias("__max_mult"))
     before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select(
         _B,
         (F.lit(start) + F.coalesce(F.sum("__size").over(before), F.lit(0))).cast("long").alias(_OFF),
         F.sum("__size").over(Window.partitionBy()).cast("long").alias(_TOT),
+        "__max_mult",
     )
 
 
@@ -61,9 +64,10 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
     The order is that of a keyed digest of ``key_cols`` (default: all columns),
     ties broken on the columns themselves, so the numbering is repeatable and
     independent of partitioning. Pass ``unique=True`` when ``key_cols``
-    already identify rows; otherwise identical rows are collapsed and expanded
-    back, each copy with its own ID. The job fails when an ID would exceed
-    ``max_value``.
+    already identify rows; otherwise identical rows are collapsed (partial
+    aggregation before the shuffle), checkpointed once so the input is not
+    recomputed, and expanded back, each copy with its own ID. The job fails
+    when an ID would exceed ``max_value``.
     """
     cols = list(df.columns)
     keys = list(key_cols) if key_cols else cols
@@ -73,12 +77,15 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
         base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_M))
     digest = keyed_digest(secret, tag or id_col, keys)
     numbered = base.withColumn(_D, digest).withColumn(_B, digest_number(F.col(_D), BUCKET_HEX_DIGITS).cast("int"))
+    if not unique:
+        checkpoint_root(df.sparkSession)
+        numbered = numbered.checkpoint(eager=True)
     offsets = _bucket_offsets(numbered, start)
     within = Window.partitionBy(_B).orderBy(F.col(_D), *[F.col(c).asc_nulls_first() for c in keys]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     first = F.col(_OFF) + F.coalesce(F.sum(_M).over(within), F.lit(0))
-    ranked = numbered.join(F.broadcast(offsets), _B).withColumn(_FIRST, first.cast("long"))
+    ranked = numbered.join(F.broadcast(offsets.drop("__max_mult")), _B).withColumn(_FIRST, first.cast("long"))
     if max_value is not None:
         last = F.col(_FIRST) + F.col(_M) - 1
         ranked = ranked.withColumn(
@@ -89,23 +96,25 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
     extra = [F.col(_TOT).alias("__row_total")] if keep_total else []
     if unique:
         return ranked.select(F.col(_FIRST).alias(id_col), *cols, *extra)
-    return _expand(ranked, id_col, cols, extra)
+    largest = offsets.agg(F.max("__max_mult")).first()[0] or 0
+    return _expand(ranked, id_col, cols, extra, spread=largest > EXPAND_CHUNK)
 
 
-def _expand(ranked: DataFrame, id_col: str, cols: list[str], extra: list[Column]) -> DataFrame:
-    """One output row per copy: IDs first .. first + multiplicity - 1."""
-    light = ranked.where(F.col(_M) <= EXPAND_CHUNK)
-    light_rows = light.select(
-        F.explode(F.sequence(F.col(_FIRST), F.col(_FIRST) + F.col(_M) - 1)).alias(id_col), *cols, *extra
-    )
-    heavy = ranked.where(F.col(_M) > EXPAND_CHUNK)
+def _expand(ranked: DataFrame, id_col: str, cols: list[str], extra: list[Column], spread: bool) -> DataFrame:
+    """One output row per copy: IDs first .. first + multiplicity - 1.
+
+    Runs of IDs are generated in chunks of at most ``EXPAND_CHUNK``; when some
+    row repeats more often than that (``spread``), its chunks are first
+    redistributed over tasks so no single task emits a hot row's copies.
+    """
+    last = F.col(_FIRST) + F.col(_M) - 1
+    if not spread:
+        return ranked.select(F.explode(F.sequence(F.col(_FIRST), last)).alias(id_col), *cols, *extra)
     chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(_M) - 1) / EXPAND_CHUNK).cast("long")))
-    chunks = heavy.select("*", chunk.alias("__chunk"))
-    chunks = chunks.repartition(F.col(_D), F.col("__chunk"))
+    chunks = ranked.select("*", chunk.alias("__chunk")).repartition(F.col(_D), F.col("__chunk"))
     lo = F.col(_FIRST) + F.col("__chunk") * EXPAND_CHUNK
-    hi = F.least(lo + EXPAND_CHUNK - 1, F.col(_FIRST) + F.col(_M) - 1)
-    heavy_rows = chunks.select(F.explode(F.sequence(lo, hi)).alias(id_col), *cols, *extra)
-    return light_rows.unionByName(heavy_rows)
+    hi = F.least(lo + EXPAND_CHUNK - 1, last)
+    return chunks.select(F.explode(F.sequence(lo, hi)).alias(id_col), *cols, *extra)
 
 
 def pseudonym_ids(df: DataFrame, key: str, secret: str, out: str = "patid",

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from clinmorph.plans import analytics, harmonize, identity, quality
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
-from clinmorph.sources.raw import load_raw, source_scan
-from clinmorph.sources.schemas import CDM_TABLES
+from clinmorph.sources.raw import load_raw, source_scan, table_path
+from clinmorph.sources.schemas import CDM_TABLES, RAW_TABLES
 from clinmorph.sources.sinks import materialize_table, new_work_dir
 
 DEMO_SECRET = "clinmorph-demo-secret"
@@ -34,8 +34,34 @@ def run_site(spark: SparkSession) -> str:
     return spark.conf.get("spark.clinmorph.site_id", None) or DEFAULT_SITE_ID
 
 
+_LOADS: dict[tuple, CdmLoad] = {}
+
+
+def _fingerprint(source_dir: str) -> tuple:
+    """Sizes and modification times of the raw files, so a changed extract gets a new load."""
+    stats = []
+    for table in RAW_TABLES:
+        path = table_path(source_dir, table)
+        try:
+            st = os.stat(path)
+            stats.append((table, st.st_size, st.st_mtime_ns))
+        except OSError:
+            stats.append((table, None, None))
+    return tuple(stats)
+
+
 def new_load(spark: SparkSession, source_dir: str) -> CdmLoad:
-    return CdmLoad(spark, source_dir, run_secret(spark), run_site(spark))
+    """The load of this extract and these parameters, shared by the jobs of one process.
+
+    Its stored crosswalks, encounter table and hub are written once and reused
+    by every later job on the same extract, as long as the raw files are
+    unchanged.
+    """
+    key = (id(spark.sparkContext), os.path.abspath(source_dir), run_secret(spark), run_site(spark),
+           _fingerprint(source_dir))
+    if key not in _LOADS:
+        _LOADS[key] = CdmLoad(spark, source_dir, run_secret(spark), run_site(spark))
+    return _LOADS[key]
 
 
 # --- crosswalks ------------------------------------------------------------------
