@@ -15,12 +15,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.plans import analytics, harmonize, identity, quality
+from clinmorph.plans import analytics, audit, harmonize, identity, incremental, quality
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import load_raw, source_scan, table_path
 from clinmorph.sources.schemas import CDM_TABLES, RAW_TABLES
 from clinmorph.sources.sinks import materialize_table, new_work_dir
+from clinmorph.streaming import jobs as stream_jobs
+from clinmorph.streaming.runner import stream_table
 
 DEMO_SECRET = "clinmorph-demo-secret"
 DEFAULT_SITE_ID = "SITE1"
@@ -331,3 +333,56 @@ def enrollment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def concurrent_prescriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.concurrent_prescriptions(new_load(spark, source_dir).table("prescribing", numbered=False))
+
+
+# --- continuous loads ------------------------------------------------------------------
+
+def _stream_dirs(load: CdmLoad, name: str) -> tuple[str, str]:
+    base = new_work_dir(load.spark, name)
+    return os.path.join(base, "sink"), os.path.join(base, "checkpoint")
+
+
+def lab_result_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    sink, checkpoint = _stream_dirs(load, "lab_result_stream")
+    components = stream_table(spark, source_dir, "lab_component")
+    return stream_jobs.load_lab_results(components, load.raw["lab_order"], load.maps, load.hub(), load.secret,
+                                        sink, checkpoint)
+
+
+def lab_volume_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    sink, checkpoint = _stream_dirs(load, "lab_volume_stream")
+    components = stream_table(spark, source_dir, "lab_component")
+    return stream_jobs.load_lab_volume(components, load.raw["lab_order"], load.maps, load.hub(), sink, checkpoint)
+
+
+def charge_dedup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "charge_dedup_stream")
+    charges = stream_table(spark, source_dir, "charge_txn")
+    return stream_jobs.load_charge_dedup(charges, os.path.join(base, "first"), os.path.join(base, "counts"),
+                                         os.path.join(base, "checkpoint"))
+
+
+def critical_lab_alerts_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "critical_lab_alerts_stream")
+    components = stream_table(spark, source_dir, "lab_component")
+    return stream_jobs.load_critical_alerts(components, source_scan(spark, source_dir, "lab_order"),
+                                            os.path.join(base, "alerts"), os.path.join(base, "earliest"),
+                                            os.path.join(base, "checkpoint"))
+
+
+# --- current state and audit -----------------------------------------------------------
+
+def lab_component_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current-state table after merging the whole lab component extract."""
+    state = new_work_dir(spark, "lab_component_state")
+    return incremental.apply_lab_batch(state, source_scan(spark, source_dir, "lab_component"))
+
+
+def deid_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    tables = {name: load.stored_table(name) for name in CDM_TABLES}
+    xws = {"patient_crosswalk": load.patient_crosswalk(), "encounter_crosswalk": load.encounter_crosswalk(),
+           "provider_crosswalk": load.provider_crosswalk()}
+    return audit.deid_audit(tables, xws, load.raw, load.hub())
