@@ -15,12 +15,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.plans import analytics, audit, harmonize, identity, incremental, quality
+from clinmorph.plans import analytics, audit, harmonize, identity, incremental, models, quality
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import load_raw, source_scan, table_path
 from clinmorph.sources.schemas import CDM_TABLES, RAW_TABLES
-from clinmorph.sources.sinks import materialize_table, new_work_dir
+from clinmorph.sources.sinks import checkpoint_root, materialize_table, new_work_dir
 from clinmorph.streaming import jobs as stream_jobs
 from clinmorph.streaming.runner import stream_table
 
@@ -386,3 +386,30 @@ def deid_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     xws = {"patient_crosswalk": load.patient_crosswalk(), "encounter_crosswalk": load.encounter_crosswalk(),
            "provider_crosswalk": load.provider_crosswalk()}
     return audit.deid_audit(tables, xws, load.raw, load.hub())
+
+
+# --- models ----------------------------------------------------------------------------
+
+def abnormal_flag_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    features = models.abnormal_flag_features(source_scan(spark, source_dir, "lab_component"),
+                                             source_scan(spark, source_dir, "code_map"))
+    return models.abnormal_flag_model(features.checkpoint())
+
+
+def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    load = new_load(spark, source_dir)
+    encounter_table = load.encounter()
+    features = models.readmission_features(
+        encounter_table, load.table("diagnosis", numbered=False), load.table("procedures", numbered=False),
+        load.table("prescribing", numbered=False), load.table("lab_result", numbered=False),
+        load.table("demographic"), analytics.readmission_30d(encounter_table))
+    return models.readmission_risk_model(features.checkpoint())
+
+
+def vitals_patient_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    load = new_load(spark, source_dir)
+    profiles = models.vital_profiles(load.table("vital", numbered=False)).checkpoint()
+    return models.vitals_patient_clusters(profiles)
