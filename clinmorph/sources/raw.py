@@ -98,7 +98,8 @@ def blank_counts(spark: SparkSession, location: str, table: str) -> DataFrame:
     df = spark.read.parquet(table_path(location, table))
     _check_schema(table, df.schema, declared)
     text_cols = [f.name for f in declared.fields if isinstance(f.dataType, T.StringType)]
-    blanks = sum((F.col(c) == F.lit("")).cast("long") for c in text_cols) if text_cols else F.lit(0)
+    blanks = sum(F.coalesce((F.col(c) == F.lit("")).cast("long"), F.lit(0)) for c in text_cols) if text_cols \
+        else F.lit(0)
     return df.agg(
         F.lit(table).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),

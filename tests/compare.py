@@ -32,7 +32,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6) if abs(f) < 1e6 else float(f"{f:.9g}")
+        return float(f"{f:.12g}")
     if isinstance(v, int):
         return float(v) if abs(v) < 2 ** 53 else v
     if isinstance(v, dt.datetime):
@@ -46,6 +46,27 @@ def normalised(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _pair_close(missing: Counter, extra: Counter) -> bool:
+    """Rows left over after exact matching agree up to floating-point rounding."""
+    left = sorted(missing.elements(), key=repr)
+    right = sorted(extra.elements(), key=repr)
+    if len(left) != len(right):
+        return False
+    remaining = list(right)
+    for row in left:
+        match = next((r for r in remaining if len(r) == len(row) and all(_close(a, b) for a, b in zip(row, r))), None)
+        if match is None:
+            return False
+        remaining.remove(match)
+    return True
+
+
 def assert_same_rows(spark_df, sql: str, source_dir: str) -> None:
     cols, expected = duckdb_rows(sql, source_dir)
     assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
@@ -53,6 +74,8 @@ def assert_same_rows(spark_df, sql: str, source_dir: str) -> None:
     want = normalised(expected)
     missing = want - got
     extra = got - want
+    if missing and _pair_close(missing, extra):
+        return
     assert not missing and not extra, (
         f"{sum(missing.values())} expected rows missing, {sum(extra.values())} unexpected; "
         f"missing e.g. {list(missing)[:3]}; unexpected e.g. {list(extra)[:3]}")
