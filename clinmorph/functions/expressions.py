@@ -25,8 +25,14 @@ def empty_to_null(c: str | Column) -> Column:
 
 
 def hhmm(ts: str | Column) -> Column:
-    """Time of day of a date-time as 24-hour ``HH:mm`` text."""
-    return F.date_format(col_(ts), "HH:mm")
+    """Time of day of a zone-less date-time as 24-hour ``HH:mm`` text.
+
+    Read from the value's own text (``yyyy-MM-dd HH:mm:ss``), so no session
+    time zone is involved and wall times in a daylight-saving gap stay as
+    written.
+    """
+    text = col_(ts).cast("timestamp_ntz").cast("string")
+    return F.substring(text, 12, 5)
 
 
 def shift_date(ts: str | Column, offset: str | Column) -> Column:

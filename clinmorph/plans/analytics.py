@@ -130,10 +130,9 @@ def lab_value_quantiles(lab_result: DataFrame, accuracy: int = 10_000) -> DataFr
 
 def frequent_cpt_codes(procedures: DataFrame, share: float = 0.005) -> DataFrame:
     """Procedure codes making up at least ``share`` of all procedure rows, with their counts."""
+    total = procedures.count()
     per_px = procedures.groupBy("px").agg(_count().alias("rows_est"))
-    total = F.sum("rows_est").over(Window.partitionBy())
-    return per_px.withColumn("__total", total).where(
-        F.col("px").isNotNull() & (F.col("rows_est") >= F.lit(share) * F.col("__total"))).select("px", "rows_est")
+    return per_px.where(F.col("px").isNotNull() & (F.col("rows_est") >= F.lit(share * total)))
 
 
 # --- per-patient profiles and cohorts -------------------------------------------------

@@ -1,16 +1,16 @@
 """Jobs that build the ten research tables from the raw extract.
 
 Every job takes DataFrames and returns a DataFrame conformed to its research
-schema. Facts reach the research keys through the *encounter hub*: the
-encounter table joined once to the encounter and patient crosswalks, keyed by
-the source visit key and carrying the patient's date offset. Fact tables then
-need one equi-join each.
+schema. Facts reach the research keys through the *encounter hub*: encounter
+rows kept, when the encounter table is built, with their source visit key and
+the patient's date offset. Fact tables then need one equi-join each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinmorph.functions import expressions as X
 from clinmorph.functions import rules
@@ -83,9 +83,22 @@ def death(patient: DataFrame, pxw: DataFrame) -> DataFrame:
 
 # --- encounters ------------------------------------------------------------------
 
-def encounter(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: DataFrame, prw: DataFrame,
-              site_id: str) -> DataFrame:
-    """One row per visit with a known patient and a provider."""
+HUB_COLUMNS = ["pat_enc_csn_id", "encounterid", "patid", "enc_type", "admit_date", "admit_time", "providerid",
+               "date_shift"]
+ENCOUNTER_CONSTANTS = {"discharge_disposition": "NI", "discharge_status": "NI", "drg_type": "NI",
+                       "admitting_source": "NI"}
+ENCOUNTER_WITH_KEYS = T.StructType(CDM["encounter"].fields + [T.StructField("pat_enc_csn_id", T.LongType()),
+                                                             T.StructField("date_shift", T.IntegerType())])
+
+
+def encounter_with_keys(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: DataFrame, prw: DataFrame,
+                        site_id: str) -> DataFrame:
+    """Encounter rows plus the source visit key and the patient's date offset.
+
+    Both the research ``encounter`` table and the encounter hub are
+    projections of this one result, so visits are joined to the crosswalks
+    once. It holds a source key and must be stored apart from research tables.
+    """
     v = visit.where(F.col("visit_provider_id").isNotNull()).select(
         "pat_enc_csn_id", "pat_id", "contact_date", "checkin_time", "visit_provider_id", "enc_type_c")
     joined = (
@@ -102,22 +115,25 @@ def encounter(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: DataFrame,
         F.coalesce(X.hhmm("checkin_time"), F.lit("00:00")).alias("admit_time"),
         X.shift_date("contact_date", "date_shift").alias("discharge_date"),
         X.hhmm("contact_date").alias("discharge_time"),
-        "providerid", "enc_type",
+        "providerid", "enc_type", "pat_enc_csn_id", "date_shift",
     )
-    return conform_columns(out, CDM["encounter"], {
-        "facilityid": site_id, "discharge_disposition": "NI", "discharge_status": "NI",
-        "drg_type": "NI", "admitting_source": "NI"})
+    return conform_columns(out, ENCOUNTER_WITH_KEYS, {"facilityid": site_id, **ENCOUNTER_CONSTANTS})
+
+
+def encounter(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: DataFrame, prw: DataFrame,
+              site_id: str) -> DataFrame:
+    """One row per visit with a known patient and a provider."""
+    return research_encounter(encounter_with_keys(visit, maps, pxw, exw, prw, site_id))
 
 
-def encounter_hub(encounter_table: DataFrame, exw: DataFrame, pxw: DataFrame) -> DataFrame:
+def research_encounter(with_keys: DataFrame) -> DataFrame:
+    """The research encounter table: ``encounter_with_keys`` without source keys."""
+    return with_keys.select(*CDM["encounter"].fieldNames())
+
+
+def encounter_hub(with_keys: DataFrame) -> DataFrame:
     """Encounter attributes keyed by the source visit key, with the patient's offset."""
-    e = encounter_table.select("encounterid", "patid", "enc_type", "admit_date", "admit_time", "providerid")
-    return (
-        e.join(exw, "encounterid")
-        .join(pxw.select("patid", "date_shift"), "patid")
-        .select(F.col("encounterid_ide").alias("pat_enc_csn_id"), "encounterid", "patid", "enc_type",
-                "admit_date", "admit_time", "providerid", "date_shift")
-    )
+    return with_keys.select(*HUB_COLUMNS)
 
 
 def attach_encounter(facts: DataFrame, hub: DataFrame, visit_key: str = "pat_enc_csn_id") -> DataFrame:

@@ -70,14 +70,17 @@ class CdmLoad:
         return self._store("provider_crosswalk",
                            lambda: crosswalks.provider_crosswalk(self.raw["visit"], self.secret), self.crosswalk_dir)
 
-    def encounter(self) -> DataFrame:
-        return self._store("encounter", lambda: cdm.encounter(
+    def encounter_with_keys(self) -> DataFrame:
+        """Encounters with their source visit key and offset, stored once; holds source keys."""
+        return self._store("encounter_with_keys", lambda: cdm.encounter_with_keys(
             self.raw["visit"], self.maps, self.patient_crosswalk(), self.encounter_crosswalk(),
             self.provider_crosswalk(), self.site_id))
 
+    def encounter(self) -> DataFrame:
+        return cdm.research_encounter(self.encounter_with_keys())
+
     def hub(self) -> DataFrame:
-        return self._store("encounter_hub", lambda: cdm.encounter_hub(
-            self.encounter(), self.encounter_crosswalk(), self.patient_crosswalk()))
+        return cdm.encounter_hub(self.encounter_with_keys())
 
     # -- research tables ------------------------------------------------------------
 

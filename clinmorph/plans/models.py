@@ -61,15 +61,14 @@ def abnormal_flag_features(lab_component: DataFrame, code_map: DataFrame) -> Dat
         F.coalesce("lab_loinc", F.lit("unmapped")).alias("test"),
         F.coalesce(X.normalize_unit("reference_unit"), F.lit("none")).alias("unit"),
         value.alias("value"), low.alias("low"), high.alias("high"), label.alias("label"))
-    per_test = Window.partitionBy("test")
-    return feats.withColumns({
+    per_test = feats.groupBy("test").agg(F.avg("value").alias("__mean"), F.stddev("value").alias("__sd"))
+    return feats.join(per_test, "test").withColumns({
         "below_low": F.coalesce((F.col("value") < F.col("low")).cast("double"), F.lit(0.0)),
         "above_high": F.coalesce((F.col("value") > F.col("high")).cast("double"), F.lit(0.0)),
         "has_bounds": (F.col("low").isNotNull() | F.col("high").isNotNull()).cast("double"),
-        "z_value": F.coalesce((F.col("value") - F.avg("value").over(per_test))
-                              / F.stddev("value").over(per_test), F.lit(0.0)),
+        "z_value": F.coalesce((F.col("value") - F.col("__mean")) / F.col("__sd"), F.lit(0.0)),
         "split": _split("order_proc_id"),
-    })
+    }).drop("__mean", "__sd")
 
 
 def abnormal_flag_model(features: DataFrame) -> DataFrame:

@@ -104,3 +104,14 @@ def test_empty_text_is_null(spark):
     got = [r[0] for r in _one_col(spark, ["", " ", "a", None], "string").select(X.empty_to_null("x")).collect()]
     assert got == [None, " ", "a", None]
     assert F is not None
+
+
+def test_time_of_day_ignores_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.datetime(2020, 3, 8, 2, 30),)], "ts timestamp_ntz")
+        row = df.select(X.hhmm("ts").alias("t"), X.shift_date("ts", F.lit(0)).alias("d")).first()
+        assert (row.t, row.d) == ("02:30", dt.date(2020, 3, 8))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
