@@ -50,7 +50,7 @@ def abnormal_flag_features(lab_component: DataFrame, code_map: DataFrame) -> Dat
         F.col("code").alias("__code"), F.col("cdm_code").alias("lab_loinc")).dropDuplicates(["__code"])
     sentinel = F.lit(rules.QUALITATIVE_SENTINEL).cast("decimal(18,4)")
     rows = lab_component.where(F.col("ord_num_value").isNotNull() & (F.col("ord_num_value") != sentinel))
-    rows = rows.join(F.broadcast(tests), X.as_code_text("component_id") == F.col("__code"), "left")
+    rows = rows.join(tests, X.as_code_text("component_id") == F.col("__code"), "left")
     value = F.col("ord_num_value").cast("double")
     low = X.range_low_value("reference_low").try_cast("double")
     high = X.range_high_value("reference_high").try_cast("double")

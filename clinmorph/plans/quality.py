@@ -217,12 +217,23 @@ def implausible_dates(raw: dict[str, DataFrame], extract_date: str = EXTRACT_DAT
     parts.append(reversed_rows("med_order", "order_end_time", raw["med_order"], "order_end_time",
                                "order_start_time"))
     parts.append(reversed_rows("visit", "contact_date", raw["visit"], "contact_date", "checkin_time"))
+    def weighted_reversed(table: str, column: str, per_value: DataFrame, later: str, earlier: str) -> DataFrame:
+        n = per_value.agg(F.coalesce(F.sum(F.when(F.col(later) < F.col(earlier), F.col("__n"))), F.lit(0))
+                          .alias(f"{column}__reversed"))
+        return _rule_rows(table, n, [(column, "reversed")])
+
+    # Cross-table rules compare against the partner row after reducing each side to
+    # (key, timestamp, rows), so a hot patient or order reaches the join once per timestamp.
     births = raw["patient"].select("pat_id", F.col("birth_date").alias("__birth"))
-    visit_births = raw["visit"].select("pat_id", "contact_date").join(births, "pat_id")
-    parts.append(reversed_rows("visit", "contact_date", visit_births, "contact_date", "__birth"))
+    contacts = raw["visit"].where(F.col("contact_date").isNotNull()).groupBy("pat_id", "contact_date").agg(
+        F.count(F.lit(1)).alias("__n"))
+    parts.append(weighted_reversed("visit", "contact_date", contacts.join(births, "pat_id"), "contact_date",
+                                   "__birth"))
     orders = raw["lab_order"].select("order_proc_id", F.col("ordering_date").alias("__ordered"))
-    lab = raw["lab_component"].select("order_proc_id", "result_date").join(orders, "order_proc_id")
-    parts.append(reversed_rows("lab_component", "result_date", lab, "result_date", "__ordered"))
+    results = raw["lab_component"].where(F.col("result_date").isNotNull()).groupBy(
+        "order_proc_id", "result_date").agg(F.count(F.lit(1)).alias("__n"))
+    parts.append(weighted_reversed("lab_component", "result_date", results.join(orders, "order_proc_id"),
+                                   "result_date", "__ordered"))
     counted = _union(parts).groupBy("table_name", "column_name", "rule").agg(F.sum("rows").cast("long").alias("rows"))
     return counted.where(F.col("rows") > 0)
 
