@@ -103,7 +103,6 @@ def test_recode_labels_are_exact(spark):
 def test_empty_text_is_null(spark):
     got = [r[0] for r in _one_col(spark, ["", " ", "a", None], "string").select(X.empty_to_null("x")).collect()]
     assert got == [None, " ", "a", None]
-    assert F is not None
 
 
 def test_time_of_day_ignores_session_time_zone(spark):
