@@ -21,9 +21,11 @@ from clinmorph.functions import rules
 from clinmorph.functions.expressions import digest_number, keyed_digest, keyed_number
 from clinmorph.sources.sinks import checkpoint_root
 
-# Hex digits of the digest that pick a bucket: 16**3 = 4096 buckets. The
-# bucket table is broadcast, so its size is bounded by this constant.
-BUCKET_HEX_DIGITS = 3
+# Hex digits of the digest that pick a bucket: 16**4 = 65,536 buckets, so the
+# numbering window runs in up to 65,536 tasks. The bucket table is broadcast,
+# so its size is bounded by this constant. Buckets are digest prefixes, so the
+# IDs do not depend on this choice.
+BUCKET_HEX_DIGITS = 4
 # Largest run of IDs that one generated array may hold when identical rows
 # are expanded back; larger runs are split into chunks spread over tasks.
 EXPAND_CHUNK = 100_000
