@@ -52,3 +52,30 @@ def test_critical_alerts_once_per_component(spark, sf0001):
 def test_lab_volume_counts_all_rows(spark, sf0001):
     volume = runs.lab_volume_stream(spark, sf0001)
     assert volume.agg(F.sum("results")).first()[0] == runs.lab_result(spark, sf0001).count()
+
+
+def test_stream_over_a_folder_resumes_after_new_files(spark, sf0001):
+    """Rows split over two files; the second file arrives after a first run."""
+    load = runs.new_load(spark, sf0001)
+    base = tempfile.mkdtemp(prefix="labfolder-")
+    source = os.path.join(base, "extract")
+    folder = os.path.join(source, "lab_component.parquet")
+    comps = source_scan(spark, sf0001, "lab_component")
+    halves = comps.randomSplit([0.5, 0.5], seed=3)
+    halves[0].write.mode("append").parquet(folder)
+    sink, checkpoint = os.path.join(base, "sink"), os.path.join(base, "ck")
+
+    def run():
+        stream = stream_table(spark, source, "lab_component")
+        return jobs.load_lab_results(stream, load.raw["lab_order"], load.maps, load.hub(), load.secret, sink,
+                                     checkpoint)
+
+    first = run().count()
+    halves[1].write.mode("append").parquet(folder)
+    streamed = run()
+    batch = load.table("lab_result")
+    body = [c for c in batch.columns if c != "lab_result_cm_id"]
+    assert first <= streamed.count()
+    assert streamed.select(*body).exceptAll(batch.select(*body)).count() == 0
+    assert batch.select(*body).exceptAll(streamed.select(*body)).count() == 0
+    assert streamed.select("lab_result_cm_id").distinct().count() == streamed.count()
