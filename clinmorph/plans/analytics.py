@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinmorph.operators.cooccurrence import pair_counts
+
 INPATIENT_TYPES = ["IP", "EI"]
 
 
@@ -291,3 +293,21 @@ def concurrent_prescriptions(prescribing: DataFrame) -> DataFrame:
     best = running.groupBy("patid").agg(F.min(F.struct((-F.col("active")).alias("neg"), F.col("day"))).alias("b"))
     return best.select("patid", (-F.col("b.neg")).cast("long").alias("max_active"),
                        F.col("b.day").alias("first_peak_date"))
+
+
+# --- co-occurrence -----------------------------------------------------------------
+
+def comorbidity_pairs(diagnosis: DataFrame, min_patients: int = 5) -> DataFrame:
+    """Pairs of three-character diagnosis categories held together by at least ``min_patients`` patients."""
+    category = F.substring(F.upper(F.trim(F.col("dx"))), 1, 3)
+    held = diagnosis.where(F.col("dx").isNotNull()).select("patid", category.alias("cat")).where(
+        F.length("cat") == 3)
+    pairs = pair_counts(held, "patid", "cat", "cat_a", "cat_b", "patients")
+    return pairs.where(F.col("patients") >= min_patients)
+
+
+def provider_shared_patients(encounter: DataFrame, min_patients: int = 3) -> DataFrame:
+    """Pairs of providers who have seen at least ``min_patients`` of the same patients."""
+    seen = encounter.select("patid", "providerid")
+    pairs = pair_counts(seen, "patid", "providerid", "providerid_a", "providerid_b", "shared_patients")
+    return pairs.where(F.col("shared_patients") >= min_patients)

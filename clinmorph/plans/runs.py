@@ -331,6 +331,14 @@ def enrollment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.enrollment_episodes(new_load(spark, source_dir).encounter())
 
 
+def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.comorbidity_pairs(new_load(spark, source_dir).table("diagnosis", numbered=False))
+
+
+def provider_shared_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.provider_shared_patients(new_load(spark, source_dir).encounter())
+
+
 def concurrent_prescriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.concurrent_prescriptions(new_load(spark, source_dir).table("prescribing", numbered=False))
 
