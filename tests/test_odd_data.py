@@ -54,3 +54,21 @@ def test_quarantine_accounts_for_every_lab_row(spark, sf0001):
     left_out = runs.lab_quarantine(spark, sf0001).agg(F.sum("rows")).first()[0]
     total = spark.read.parquet(os.path.join(sf0001, "lab_component.parquet")).count()
     assert kept + left_out == total
+
+
+def test_audit_catches_unshifted_dates_and_leaked_keys(spark, sf0001):
+    from clinmorph.plans import audit
+    from clinmorph.sources.schemas import CDM_TABLES
+
+    load = runs.new_load(spark, sf0001)
+    tables = {name: load.stored_table(name) for name in CDM_TABLES}
+    xws = {"patient_crosswalk": load.patient_crosswalk(), "encounter_crosswalk": load.encounter_crosswalk(),
+           "provider_crosswalk": load.provider_crosswalk()}
+    leaked_id = load.raw["patient"].select("pat_id").first().pat_id
+    tampered = dict(tables)
+    tampered["encounter"] = tables["encounter"].withColumn("admit_date", F.date_add("admit_date", 1))
+    tampered["death"] = tables["death"].withColumn("death_source", F.lit(leaked_id))
+    got = {r.check_name: r.violations for r in audit.deid_audit(tampered, xws, load.raw, load.hub()).collect()}
+    assert got["date_not_shifted"] == tables["encounter"].where(F.col("admit_date").isNotNull()).count()
+    assert got["source_key_in_output"] == tables["death"].count()
+    assert got["id_out_of_range"] == 0
