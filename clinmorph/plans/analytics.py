@@ -222,27 +222,44 @@ def encounter_intervals(encounter: DataFrame) -> DataFrame:
     """Each encounter with the patient's previous encounter and the days since it.
 
     Order within a patient: admit_date, admit_time, encounterid, NULLs first.
-    Same-day neighbours come from a window over the patient-day; the link
-    across days from a window over one row per patient-day.
+    The order is resolved on three bounded levels: encounters of one patient
+    at the same minute (by ID), minutes within a patient-day (at most 1,440
+    rows), and days within a patient (one row per day). So no window holds all
+    of a patient's encounters, however many there are.
     """
     e = encounter.select("encounterid", "patid", "admit_date", F.coalesce("admit_time", F.lit("")).alias("t"))
-    in_day = Window.partitionBy("patid", "admit_date").orderBy("t", "encounterid")
-    e = e.withColumn("__prev_in_day", F.lag("encounterid").over(in_day)).withColumn(
-        "__pos", F.row_number().over(in_day))
+    same_minute = Window.partitionBy("patid", "admit_date", "t").orderBy("encounterid")
+    e = e.withColumn("__prev_in_minute", F.lag("encounterid").over(same_minute)).withColumn(
+        "__pos_in_minute", F.row_number().over(same_minute))
+
+    minutes = e.groupBy("patid", "admit_date", "t").agg(F.max("encounterid").alias("__last"))
+    in_day = Window.partitionBy("patid", "admit_date").orderBy("t")
+    minutes = minutes.select(
+        F.col("patid").alias("__m_patid"), F.col("admit_date").alias("__m_date"), F.col("t").alias("__m_t"),
+        F.lag("__last").over(in_day).alias("__prev_minute_last"),
+        F.row_number().over(in_day).alias("__minute_pos"))
+
     days = e.groupBy("patid", "admit_date").agg(F.max(F.struct("t", "encounterid")).alias("__last"))
     across = Window.partitionBy("patid").orderBy(F.col("admit_date").asc_nulls_first())
     days = days.select(
         F.col("patid").alias("__d_patid"), F.col("admit_date").alias("__d_date"),
         F.lag(F.col("__last.encounterid")).over(across).alias("__prev_day_last"),
         F.lag("admit_date").over(across).alias("__prev_day"))
+
     same_day = (F.col("patid") == F.col("__d_patid")) & F.col("admit_date").eqNullSafe(F.col("__d_date"))
-    joined = e.join(days, same_day, "left")
-    first_of_day = F.col("__pos") == 1
+    same_min = ((F.col("patid") == F.col("__m_patid")) & F.col("admit_date").eqNullSafe(F.col("__m_date"))
+                & (F.col("t") == F.col("__m_t")))
+    joined = e.join(minutes, same_min, "left").join(days, same_day, "left")
+    first_in_minute = F.col("__pos_in_minute") == 1
+    first_in_day = first_in_minute & (F.col("__minute_pos") == 1)
+    same_day_gap = F.when(F.col("admit_date").isNotNull(), F.lit(0))
     return joined.select(
         "encounterid", "patid", "admit_date",
-        F.when(first_of_day, F.col("__prev_day_last")).otherwise(F.col("__prev_in_day")).alias("prev_encounterid"),
-        F.when(first_of_day, F.datediff("admit_date", "__prev_day")).otherwise(
-            F.when(F.col("admit_date").isNotNull(), F.lit(0))).cast("int").alias("days_since_prev"),
+        F.when(first_in_day, F.col("__prev_day_last"))
+        .when(first_in_minute, F.col("__prev_minute_last"))
+        .otherwise(F.col("__prev_in_minute")).alias("prev_encounterid"),
+        F.when(first_in_day, F.datediff("admit_date", "__prev_day")).otherwise(same_day_gap)
+        .cast("int").alias("days_since_prev"),
     )
 
 

@@ -41,6 +41,7 @@ class CdmLoad:
         self.site_id = site_id
         self.work_dir = work_dir or new_work_dir(spark, "load")
         self.crosswalk_dir = crosswalk_dir or os.path.join(self.work_dir, "crosswalks")
+        self.research_dir = os.path.join(self.work_dir, "research")
         self.raw = raw if raw is not None else load_raw(spark, source_dir)
         self._stored: dict[str, DataFrame] = {}
         self._maps: CodeMaps | None = None
@@ -115,15 +116,20 @@ class CdmLoad:
         raise KeyError(name)
 
     def stored_table(self, name: str) -> DataFrame:
-        """A research table written once to the work folder and read back."""
-        if name == "encounter":
-            return self.encounter()
-        return self._store(f"cdm_{name}", lambda: self.table(name))
-
-    def stored_table_unnumbered(self, name: str) -> DataFrame:
-        """A research table without generated IDs, written once and read back."""
-        if name == "encounter":
-            return self.encounter()
+        """A research table written once to the run's research folder and read back."""
+        return self._store(name, lambda: self.table(name), self.research_dir)
+
+    def rows(self, name: str) -> DataFrame:
+        """A research table for analyses that do not use generated IDs: the stored
+        table when this run has written it, else the rows without numbering."""
+        if name in self._stored:
+            return self._stored[name]
+        return self.table(name, numbered=False)
+
+    def stored_rows(self, name: str) -> DataFrame:
+        """Like ``rows``, but written once when not stored yet, for repeated use."""
+        if name in self._stored:
+            return self._stored[name]
         return self._store(f"rows_{name}", lambda: self.table(name, numbered=False))
 
     def charge_slip_conflicts(self) -> DataFrame:

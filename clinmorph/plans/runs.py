@@ -83,31 +83,31 @@ def provider_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- research tables ---------------------------------------------------------------
 
 def demographic(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("demographic")
+    return new_load(spark, source_dir).stored_table("demographic")
 
 
 def encounter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("encounter")
+    return new_load(spark, source_dir).stored_table("encounter")
 
 
 def enrollment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("enrollment")
+    return new_load(spark, source_dir).stored_table("enrollment")
 
 
 def diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("diagnosis")
+    return new_load(spark, source_dir).stored_table("diagnosis")
 
 
 def vital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("vital")
+    return new_load(spark, source_dir).stored_table("vital")
 
 
 def death(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("death")
+    return new_load(spark, source_dir).stored_table("death")
 
 
 def procedures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("procedures")
+    return new_load(spark, source_dir).stored_table("procedures")
 
 
 def procedures_facility(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,15 +123,15 @@ def charge_slip_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prescribing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("prescribing")
+    return new_load(spark, source_dir).stored_table("prescribing")
 
 
 def lab_result(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("lab_result")
+    return new_load(spark, source_dir).stored_table("lab_result")
 
 
 def condition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return new_load(spark, source_dir).table("condition")
+    return new_load(spark, source_dir).stored_table("condition")
 
 
 def build_cdm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -240,83 +240,83 @@ def encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demographic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.demographic_summary(new_load(spark, source_dir).table("demographic"))
+    return analytics.demographic_summary(new_load(spark, source_dir).rows("demographic"))
 
 
 def top_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.top_diagnoses(new_load(spark, source_dir).table("diagnosis", numbered=False))
+    return analytics.top_diagnoses(new_load(spark, source_dir).rows("diagnosis"))
 
 
 def lab_loinc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.lab_loinc_summary(new_load(spark, source_dir).table("lab_result", numbered=False))
+    return analytics.lab_loinc_summary(new_load(spark, source_dir).rows("lab_result"))
 
 
 def vital_summary_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.vital_summary_by_year(new_load(spark, source_dir).table("vital", numbered=False))
+    return analytics.vital_summary_by_year(new_load(spark, source_dir).rows("vital"))
 
 
 def prescribing_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.prescribing_coverage(new_load(spark, source_dir).table("prescribing", numbered=False))
+    return analytics.prescribing_coverage(new_load(spark, source_dir).rows("prescribing"))
 
 
 def procedure_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.procedure_volume(new_load(spark, source_dir).table("procedures", numbered=False))
+    return analytics.procedure_volume(new_load(spark, source_dir).rows("procedures"))
 
 
 def condition_duration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.condition_duration(new_load(spark, source_dir).table("condition", numbered=False))
+    return analytics.condition_duration(new_load(spark, source_dir).rows("condition"))
 
 
 def lab_unit_variants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.lab_unit_variants(new_load(spark, source_dir).table("lab_result", numbered=False))
+    return analytics.lab_unit_variants(new_load(spark, source_dir).rows("lab_result"))
 
 
 def approx_distinct_patients_by_dx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_distinct_patients_by_dx(new_load(spark, source_dir).table("diagnosis", numbered=False))
+    return analytics.approx_distinct_patients_by_dx(new_load(spark, source_dir).rows("diagnosis"))
 
 
 def lab_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.lab_value_quantiles(new_load(spark, source_dir).table("lab_result", numbered=False))
+    return analytics.lab_value_quantiles(new_load(spark, source_dir).rows("lab_result"))
 
 
 def frequent_cpt_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.frequent_cpt_codes(new_load(spark, source_dir).table("procedures", numbered=False))
+    return analytics.frequent_cpt_codes(new_load(spark, source_dir).rows("procedures"))
 
 
 def patient_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     load = new_load(spark, source_dir)
-    tables = {name: load.table(name, numbered=False) for name in CDM_TABLES}
+    tables = {name: load.rows(name) for name in CDM_TABLES}
     return analytics.patient_profile(tables)
 
 
 def dx_prefix_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.dx_prefix_cohort(new_load(spark, source_dir).table("diagnosis", numbered=False))
+    return analytics.dx_prefix_cohort(new_load(spark, source_dir).rows("diagnosis"))
 
 
 def cohort_lab_followup(spark: SparkSession, source_dir: str) -> DataFrame:
     load = new_load(spark, source_dir)
-    cohort = analytics.dx_prefix_cohort(load.table("diagnosis", numbered=False))
-    labs = load.stored_table_unnumbered("lab_result")
+    cohort = analytics.dx_prefix_cohort(load.rows("diagnosis"))
+    labs = load.stored_rows("lab_result")
     return analytics.cohort_lab_followup(cohort, labs, analytics.most_common_loinc(labs))
 
 
 def cohort_reidentify(spark: SparkSession, source_dir: str) -> DataFrame:
     """Maps a diagnosis cohort back to source patient keys; kept apart like the crosswalk."""
     load = new_load(spark, source_dir)
-    cohort = analytics.dx_prefix_cohort(load.table("diagnosis", numbered=False))
+    cohort = analytics.dx_prefix_cohort(load.rows("diagnosis"))
     found = cohort.select("patid").join(load.patient_crosswalk(), "patid").select(
         "patid", F.col("patid_ide").alias("pat_id"))
     return materialize_table(found, os.path.join(load.crosswalk_dir, "cohort_reidentify"))
 
 
 def lab_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.lab_value_trend(new_load(spark, source_dir).table("lab_result", numbered=False))
+    return analytics.lab_value_trend(new_load(spark, source_dir).rows("lab_result"))
 
 
 def provider_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     load = new_load(spark, source_dir)
-    return analytics.provider_panel(load.encounter(), load.table("diagnosis", numbered=False),
-                                    load.table("procedures", numbered=False))
+    return analytics.provider_panel(load.encounter(), load.rows("diagnosis"),
+                                    load.rows("procedures"))
 
 
 def encounter_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def enrollment_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.comorbidity_pairs(new_load(spark, source_dir).table("diagnosis", numbered=False))
+    return analytics.comorbidity_pairs(new_load(spark, source_dir).rows("diagnosis"))
 
 
 def provider_shared_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,7 +340,7 @@ def provider_shared_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def concurrent_prescriptions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.concurrent_prescriptions(new_load(spark, source_dir).table("prescribing", numbered=False))
+    return analytics.concurrent_prescriptions(new_load(spark, source_dir).rows("prescribing"))
 
 
 # --- continuous loads ------------------------------------------------------------------
@@ -410,14 +410,14 @@ def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     load = new_load(spark, source_dir)
     encounter_table = load.encounter()
     features = models.readmission_features(
-        encounter_table, load.table("diagnosis", numbered=False), load.table("procedures", numbered=False),
-        load.table("prescribing", numbered=False), load.table("lab_result", numbered=False),
-        load.table("demographic"), analytics.readmission_30d(encounter_table))
+        encounter_table, load.rows("diagnosis"), load.rows("procedures"),
+        load.rows("prescribing"), load.rows("lab_result"),
+        load.rows("demographic"), analytics.readmission_30d(encounter_table))
     return models.readmission_risk_model(features.checkpoint())
 
 
 def vitals_patient_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_root(spark)
     load = new_load(spark, source_dir)
-    profiles = models.vital_profiles(load.table("vital", numbered=False)).checkpoint()
+    profiles = models.vital_profiles(load.rows("vital")).checkpoint()
     return models.vitals_patient_clusters(profiles)
