@@ -19,7 +19,7 @@ from clinmorph.functions.expressions import keyed_number
 from clinmorph.operators.keys import date_offsets, row_ids
 from clinmorph.plans import crosswalks
 from clinmorph.sources.schemas import CROSSWALK, RAW
-from clinmorph.sources.sinks import checkpoint_root
+from clinmorph.sources.sinks import checkpoint_root, child_names
 
 MAX_PROBE_ROUNDS = 32
 
@@ -101,8 +101,7 @@ def merge_current_state(current: DataFrame | None, batch: DataFrame) -> DataFram
 def apply_lab_batch(state_dir: str, batch: DataFrame) -> DataFrame:
     """Merges a batch into the stored current-state table as a new version folder."""
     spark = batch.sparkSession
-    versions = sorted(int(n.split("=", 1)[1]) for n in os.listdir(state_dir) if n.startswith("v=")) \
-        if os.path.isdir(state_dir) else []
+    versions = sorted(int(n.split("=", 1)[1]) for n in child_names(spark, state_dir) if n.startswith("v="))
     current = spark.read.parquet(os.path.join(state_dir, f"v={versions[-1]}")) if versions else None
     nxt = (versions[-1] + 1) if versions else 1
     location = os.path.join(state_dir, f"v={nxt}")

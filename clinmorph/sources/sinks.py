@@ -47,3 +47,23 @@ def materialize_table(df: DataFrame, location: str) -> DataFrame:
 def append_table(df: DataFrame, location: str, schema: T.StructType) -> None:
     """Appends rows to a target table, binding columns by name."""
     write_table(df, location, schema, mode="append")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any file system the session can reach."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder; empty when it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
