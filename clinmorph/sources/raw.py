@@ -57,8 +57,12 @@ def source_scan(spark: SparkSession, location: str, table: str, blank_to_null: b
     so Parquet scans read only the columns a job uses. The empty string
     becomes NULL in every text column; strings of spaces are kept.
     """
+    return typed_scan(spark.read.parquet(table_path(location, table)), table, blank_to_null)
+
+
+def typed_scan(df: DataFrame, table: str, blank_to_null: bool = True) -> DataFrame:
+    """Projects a read of raw table ``table`` onto its declared schema (see ``source_scan``)."""
     declared = RAW[table]
-    df = spark.read.parquet(table_path(location, table))
     _check_schema(table, df.schema, declared)
     cols = []
     for field in declared.fields:
