@@ -20,7 +20,7 @@ from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import load_raw, source_scan, table_path
 from clinmorph.sources.schemas import CDM_TABLES, RAW_TABLES
-from clinmorph.sources.sinks import checkpoint_root, materialize_table, new_work_dir
+from clinmorph.sources.sinks import checkpoint_root, file_stamp, materialize_table, new_work_dir
 from clinmorph.streaming import jobs as stream_jobs
 from clinmorph.streaming.runner import stream_table
 
@@ -39,17 +39,9 @@ def run_site(spark: SparkSession) -> str:
 _LOADS: dict[tuple, CdmLoad] = {}
 
 
-def _fingerprint(source_dir: str) -> tuple:
+def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
     """Sizes and modification times of the raw files, so a changed extract gets a new load."""
-    stats = []
-    for table in RAW_TABLES:
-        path = table_path(source_dir, table)
-        try:
-            st = os.stat(path)
-            stats.append((table, st.st_size, st.st_mtime_ns))
-        except OSError:
-            stats.append((table, None, None))
-    return tuple(stats)
+    return tuple((table, file_stamp(spark, table_path(source_dir, table))) for table in RAW_TABLES)
 
 
 def new_load(spark: SparkSession, source_dir: str) -> CdmLoad:
@@ -60,7 +52,7 @@ def new_load(spark: SparkSession, source_dir: str) -> CdmLoad:
     unchanged.
     """
     key = (id(spark.sparkContext), os.path.abspath(source_dir), run_secret(spark), run_site(spark),
-           _fingerprint(source_dir))
+           _fingerprint(spark, source_dir))
     if key not in _LOADS:
         _LOADS[key] = CdmLoad(spark, source_dir, run_secret(spark), run_site(spark))
     return _LOADS[key]

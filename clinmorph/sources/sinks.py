@@ -67,3 +67,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(length, modification time) of a file or folder, or None when it does not exist."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    return int(status.getLen()), int(status.getModificationTime())
