@@ -13,7 +13,8 @@ from clinmorph.plans import runs
 JOBS = sorted(
     name for name, fn in vars(runs).items()
     if inspect.isfunction(fn) and fn.__module__ == runs.__name__
-    and list(inspect.signature(fn).parameters) == ["spark", "source_dir"] and name != "new_load"
+    and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+    and not name.startswith("_") and name != "new_load"
 )
 
 KEYS = {
