@@ -14,7 +14,7 @@ spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from clinmorph.functions import rules
@@ -46,15 +46,14 @@ def date_offsets(df: DataFrame, key: str, secret: str, max_days: int = rules.MAX
 
 
 def _bucket_offsets(numbered: DataFrame, start: int) -> DataFrame:
-    """Per bucket: its first ID, the overall row total and the largest
-    multiplicity. One row per bucket, so at most 16**BUCKET_HEX_DIGITS rows."""
-    sizes = numbered.groupBy(_B).agg(F.sum(_M).alias("__size"), F.max(_M).alias("__max_mult"))
+    """Per bucket: its first ID and the overall row total. One row per bucket,
+    so at most 16**BUCKET_HEX_DIGITS rows."""
+    sizes = numbered.groupBy(_B).agg(F.sum(_M).alias("__size"))
     before = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     return sizes.select(
         _B,
         (F.lit(start) + F.coalesce(F.sum("__size").over(before), F.lit(0))).cast("long").alias(_OFF),
         F.sum("__size").over(Window.partitionBy()).cast("long").alias(_TOT),
-        "__max_mult",
     )
 
 
@@ -79,15 +78,18 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
         base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_M))
     digest = keyed_digest(secret, tag or id_col, keys)
     numbered = base.withColumn(_D, digest).withColumn(_B, digest_number(F.col(_D), BUCKET_HEX_DIGITS).cast("int"))
+    largest = 1
     if not unique:
         checkpoint_root(df.sparkSession)
-        numbered = numbered.checkpoint(eager=True)
+        observation = Observation()
+        numbered = numbered.observe(observation, F.max(_M).alias("largest")).checkpoint(eager=True)
+        largest = observation.get.get("largest") or 0
     offsets = _bucket_offsets(numbered, start)
     within = Window.partitionBy(_B).orderBy(F.col(_D), *[F.col(c).asc_nulls_first() for c in keys]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     first = F.col(_OFF) + F.coalesce(F.sum(_M).over(within), F.lit(0))
-    ranked = numbered.join(F.broadcast(offsets.drop("__max_mult")), _B).withColumn(_FIRST, first.cast("long"))
+    ranked = numbered.join(F.broadcast(offsets), _B).withColumn(_FIRST, first.cast("long"))
     if max_value is not None:
         last = F.col(_FIRST) + F.col(_M) - 1
         ranked = ranked.withColumn(
@@ -98,7 +100,6 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
     extra = [F.col(_TOT).alias("__row_total")] if keep_total else []
     if unique:
         return ranked.select(F.col(_FIRST).alias(id_col), *cols, *extra)
-    largest = offsets.agg(F.max("__max_mult")).first()[0] or 0
     return _expand(ranked, id_col, cols, extra, spread=largest > EXPAND_CHUNK)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clinmorph.plans import cdm, crosswalks
@@ -161,9 +161,9 @@ def build_cdm(spark: SparkSession, source_dir: str, output_dir: str, crosswalk_d
         df = getattr(load, name)()
         counts.append((name, df.count()))
     for name in CDM_TABLES:
-        location = os.path.join(output_dir, name)
-        write_table(load.table(name), location)
-        counts.append((name, spark.read.parquet(location).count()))
+        written = Observation(f"written_{name}")
+        write_table(load.table(name).observe(written, F.count(F.lit(1)).alias("rows")), os.path.join(output_dir, name))
+        counts.append((name, int(written.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
