@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinmorph.functions import expressions as X
 from clinmorph.functions import rules
 from clinmorph.plans.codemaps import CodeMaps, multi_mapped_codes
-from clinmorph.sources.raw import table_path, typed_scan
+from clinmorph.sources.raw import blank_counts, table_path, typed_scan
 from clinmorph.sources.schemas import RAW, RAW_TABLES
 
 
@@ -34,24 +34,15 @@ def load_sources(spark: SparkSession, source_dir: str, staging_dir: str, tables=
     """Reads every raw table with its declared schema and writes a typed staging copy.
 
     Returns one row per table with its row count and the number of empty
-    text cells that became NULL. The counts are observed while the staging
-    copy is written, so each table is read once. A missing or mistyped column
-    fails the job.
+    text cells that became NULL (counted on the raw text columns only). A
+    missing or mistyped column fails the job.
     """
     reports = []
     for table in tables:
-        raw_df = spark.read.parquet(table_path(source_dir, table))
-        text_cols = [f.name for f in RAW[table].fields if isinstance(f.dataType, T.StringType)]
-        blanks = sum(F.coalesce((F.col(c) == F.lit("")).cast("long"), F.lit(0)) for c in text_cols) \
-            if text_cols else F.lit(0).cast("long")
-        observation = Observation(f"staging_{table}")
-        observed = raw_df.observe(observation, F.count(F.lit(1)).alias("row_count"),
-                                  F.coalesce(F.sum(blanks), F.lit(0)).cast("long").alias("empty_strings"))
-        typed = typed_scan(observed, table)
-        typed.write.mode("overwrite").parquet(os.path.join(staging_dir, f"{table}.parquet"))
-        seen = observation.get
-        reports.append((table, int(seen["row_count"]), int(seen["empty_strings"])))
-    return spark.createDataFrame(reports, "table_name string, row_count bigint, empty_strings bigint")
+        typed_scan(spark.read.parquet(table_path(source_dir, table)), table).write.mode("overwrite").parquet(
+            os.path.join(staging_dir, f"{table}.parquet"))
+        reports.append(blank_counts(spark, source_dir, table))
+    return _union(reports)
 
 
 def lookup_map_check(code_map: DataFrame) -> DataFrame:
