@@ -25,3 +25,24 @@ def test_vital_clusters_cover_patients_once(spark, sf001):
     clusters = runs.vitals_patient_clusters(spark, sf001)
     assert clusters.select("patid").distinct().count() == clusters.count()
     assert clusters.select("cluster").distinct().count() <= 5
+
+
+def test_lab_quantiles_within_rank_bound(spark, sf001):
+    """Each estimate equals a value whose rank is within q*n +/- max(1, 0.01*n) of the sorted values."""
+    from collections import defaultdict
+
+    estimates = {r.lab_loinc: r for r in runs.lab_value_quantiles(spark, sf001).collect()}
+    values = defaultdict(list)
+    for r in runs.lab_result(spark, sf001).where(F.col("result_num").isNotNull()).select(
+            "lab_loinc", F.col("result_num").cast("double").alias("v")).collect():
+        values[r.lab_loinc].append(r.v)
+    assert set(estimates) == set(values)
+    for loinc, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        est = estimates[loinc]
+        assert est.n == n
+        slack = max(1.0, 0.01 * n)
+        for q, got in ((0.05, est.p05), (0.5, est.p50), (0.95, est.p95)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and any(abs(rank - q * n) <= slack for rank in ranks), (loinc, q, got)
