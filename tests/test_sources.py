@@ -51,3 +51,16 @@ def test_append_binds_columns_by_name(spark):
     back = spark.read.parquet(target)
     assert back.columns == CDM["death"].fieldNames()
     assert sorted((r.patid, r.death_match_confidence) for r in back.collect()) == [(5, None), (6, "E")]
+
+
+def test_staging_twice_finds_no_more_empty_text(spark, sf0001):
+    from clinmorph.plans import quality
+
+    first_dir, second_dir = tempfile.mkdtemp(prefix="stage1-"), tempfile.mkdtemp(prefix="stage2-")
+    first = {r.table_name: (r.row_count, r.empty_strings)
+             for r in quality.load_sources(spark, sf0001, first_dir).collect()}
+    second = {r.table_name: (r.row_count, r.empty_strings)
+              for r in quality.load_sources(spark, first_dir, second_dir).collect()}
+    assert {t: c[0] for t, c in first.items()} == {t: c[0] for t, c in second.items()}
+    assert all(c[1] == 0 for c in second.values())
+    assert sum(c[1] for c in first.values()) > 0
