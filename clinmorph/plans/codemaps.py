@@ -24,8 +24,22 @@ class CodeMaps:
         self.counts = counts
 
     @classmethod
-    def snapshot(cls, code_map: DataFrame, location: str | None = None) -> CodeMaps:
-        table = materialize_table(code_map, location) if location else code_map
+    def snapshot(cls, code_map: DataFrame, location: str | None = None,
+                 external: dict[str, DataFrame] | None = None) -> CodeMaps:
+        """Reads the code map once, replacing the domains given in ``external``.
+
+        ``external`` maps a domain to a mapping table kept outside the extract
+        (columns ``code``, ``name``, ``cdm_code``; see ``external_lookup_scan``),
+        for maps that live in another system, such as encounter types or
+        medication frequencies.
+        """
+        combined = code_map
+        for domain, rows in (external or {}).items():
+            replacement = rows.select(F.lit(domain).alias("domain"), F.col("code").cast("string").alias("code"),
+                                      F.col("name").cast("string").alias("name"),
+                                      F.col("cdm_code").cast("string").alias("cdm_code"))
+            combined = combined.where(F.col("domain") != F.lit(domain)).unionByName(replacement)
+        table = materialize_table(combined, location) if location else combined
         counts = {r["domain"]: r["n"] for r in table.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
         return cls(table, counts)
 

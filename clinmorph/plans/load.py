@@ -27,12 +27,13 @@ class CdmLoad:
     ``secret`` keys every pseudonym and date offset; ``site_id`` fills
     ``facilityid``. Crosswalks go to ``crosswalk_dir``; intermediate tables
     to ``work_dir`` (by default a new folder under the session's checkpoint
-    folder).
+    folder). ``external_maps`` replaces code map domains with mapping tables
+    kept elsewhere.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, secret: str, site_id: str,
                  crosswalk_dir: str | None = None, work_dir: str | None = None,
-                 raw: dict[str, DataFrame] | None = None):
+                 raw: dict[str, DataFrame] | None = None, external_maps: dict[str, DataFrame] | None = None):
         if not secret:
             raise ValueError("a secret is required")
         self.spark = spark
@@ -43,6 +44,7 @@ class CdmLoad:
         self.crosswalk_dir = crosswalk_dir or os.path.join(self.work_dir, "crosswalks")
         self.research_dir = os.path.join(self.work_dir, "research")
         self.raw = raw if raw is not None else load_raw(spark, source_dir)
+        self.external_maps = external_maps or {}
         self._stored: dict[str, DataFrame] = {}
         self._maps: CodeMaps | None = None
 
@@ -56,7 +58,8 @@ class CdmLoad:
     @property
     def maps(self) -> CodeMaps:
         if self._maps is None:
-            self._maps = CodeMaps.snapshot(self.raw["code_map"], os.path.join(self.work_dir, "code_map"))
+            self._maps = CodeMaps.snapshot(self.raw["code_map"], os.path.join(self.work_dir, "code_map"),
+                                           self.external_maps)
         return self._maps
 
     def patient_crosswalk(self) -> DataFrame:

@@ -64,3 +64,17 @@ def test_staging_twice_finds_no_more_empty_text(spark, sf0001):
     assert {t: c[0] for t, c in first.items()} == {t: c[0] for t, c in second.items()}
     assert all(c[1] == 0 for c in second.values())
     assert sum(c[1] for c in first.values()) > 0
+
+
+def test_external_map_replaces_a_code_map_domain(spark, sf0001):
+    from clinmorph.plans.load import CdmLoad
+
+    folder = tempfile.mkdtemp(prefix="extmap-")
+    path = os.path.join(folder, "enc_type.csv")
+    with open(path, "w") as f:
+        f.write("code,name,cdm_code\n1,Office,ZZ\n")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("code", "name", "cdm_code")])
+    external = raw.external_lookup_scan(spark, path, "csv", schema, {"header": "true"})
+    load = CdmLoad(spark, sf0001, "test-secret", "SITE1", external_maps={"enc_type": external})  # made-up secret
+    types = {r.enc_type for r in load.encounter().select("enc_type").distinct().collect()}
+    assert types <= {"ZZ", None} and "ZZ" in types
