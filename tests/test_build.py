@@ -51,3 +51,11 @@ def test_command_line_build_requires_and_reads_a_secret_file(spark, sf0001):
     assert sorted(os.listdir(os.path.join(base, "research"))) == sorted(CDM_TABLES)
     with pytest.raises(SystemExit):
         cli.main(args[:-4] + ["--site-id", "SITE1"])
+
+
+def test_command_line_runs_one_job(spark, sf0001):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-run-"), "lab_units")
+    assert cli.main(["run", "lab_units", "--source", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).columns == ["reference_unit", "result_unit"]
+    with pytest.raises(SystemExit):
+        cli.main(["run", "no_such_job", "--source", sf0001, "--output", out])
