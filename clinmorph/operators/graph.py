@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmorph.sources.sinks import checkpoint_root
-
-MAX_ROUNDS = 64
+from clinmorph.sources.sinks import materialize_table, new_work_dir
 
 
 def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -20,31 +18,45 @@ def star_edges(memberships: DataFrame, group: str, member: str) -> DataFrame:
     return edges.select(F.col(member).alias("src"), F.col("__centre").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Links every larger neighbour of a node to the smallest node around it."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.min("dst").alias("__near")).select(
+        "src", F.least("src", "__near").alias("__root"))
+    return both.where(F.col("dst") > F.col("src")).join(smallest, "src").select(
+        F.col("dst").alias("src"), F.col("__root").alias("dst")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("__root"))
+    moved = links.join(smallest, "src").where(F.col("dst") != F.col("__root")).select(
+        F.col("dst").alias("src"), F.col("__root").alias("dst"))
+    return smallest.select("src", F.col("__root").alias("dst")).unionByName(moved).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; the component
     is the smallest node of its connected set.
 
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps every label to its own label's label, which halves chain lengths.
-    Labels are checkpointed each round so lineage stays short and a lost
-    executor recomputes one round only. The loop ends when no label changes.
+    Alternates large-star and small-star steps until the links form stars
+    around the smallest nodes, which takes about log(n) rounds for a chain of
+    n nodes. Each round is written and read back, so plans and size estimates
+    stay small and a lost executor repeats one round only. Edges with a NULL
+    end and self-links name no link and are ignored.
     """
-    checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
-            F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        spread = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    spark = edges.sparkSession
+    work = new_work_dir(spark, "components")
+    links = materialize_table(
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"), (
+            F.col("src") != F.col("dst")).alias("__link")).where("__link").drop("__link").distinct(), f"{work}/0")
+    before, step = None, 0
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before:
+            break
+        before, step = state, step + 1
+        links = materialize_table(_small_star(_large_star(links)), f"{work}/{step}")
+    members = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = links.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return members.unionByName(roots)

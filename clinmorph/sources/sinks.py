@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,22 +11,42 @@ from pyspark.sql import types as T
 from clinmorph.operators.relational import conform_columns
 
 
+#: Work folders made in this run.
+_MADE: set[str] = set()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    When the session names none (a local run or a test), a fresh local folder
-    is made and set as the session's checkpoint folder.
+    When the session names none, checkpoints go under its warehouse folder,
+    which executors share as well, and that becomes the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="clinmorph-")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run."""
-    return os.path.join(checkpoint_root(spark), "clinmorph", f"{purpose}-{uuid.uuid4().hex}")
+    """Makes a new, unique folder for one run's intermediate tables under the
+    checkpoint root. It is removed when the application ends, because such
+    tables can hold source keys."""
+    path = os.path.join(checkpoint_root(spark), "clinmorph", f"{purpose}-{uuid.uuid4().hex}")
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+    fs.deleteOnExit(hpath)
+    _MADE.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Removes a folder made by ``new_work_dir`` in this run, before the application ends."""
+    if path not in _MADE:
+        raise ValueError(f"not a work folder of this run: {path}")
+    hpath, fs = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+    _MADE.remove(path)
 
 
 def write_table(df: DataFrame, location: str, schema: T.StructType | None = None, mode: str = "overwrite") -> None:

@@ -39,3 +39,27 @@ def test_star_edges_link_members_of_a_group(spark):
     df = spark.createDataFrame(rows, "slip string, owner string")
     comps = {r.node: r.component for r in connected_components(star_edges(df, "slip", "owner")).collect()}
     assert comps == {"A": "A", "B": "A", "C": "A", "D": "A"}
+
+
+def _components(spark, edges):
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(edges, "src long, dst long")).collect()}
+    return got
+
+
+def test_long_shuffled_chain_and_large_hub(spark):
+    rnd = random.Random(11)
+    order = list(range(10_000))
+    rnd.shuffle(order)
+    chain = list(zip(order, order[1:]))
+    hub = [(20_000, 20_001 + i) for i in range(5_000)]
+    edges = chain + hub
+    rnd.shuffle(edges)
+    got = _components(spark, edges)
+    assert got == _union_find(edges)
+    assert set(got.values()) == {0, 20_000}
+
+
+def test_empty_null_and_self_links(spark):
+    assert _components(spark, []) == {}
+    assert _components(spark, [(1, None), (2, 2), (None, None)]) == {}
