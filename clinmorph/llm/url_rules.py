@@ -80,9 +80,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", id_col:
     most pages is not one task.
     """
     nested = _nested_rules(rules)
-    deepest = F.broadcast(rules.agg(F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(0)).alias("__deepest")))
+    deepest = F.coalesce(rules.agg(F.max(F.size(F.split("host", r"\.")))).scalar(), F.lit(0))
     pages = urls.select(F.col(id_col).alias("__id"), url_host(F.col(url_col)).alias("__host"),
-                        url_path(F.col(url_col)).alias("__path")).crossJoin(deepest)
+                        url_path(F.col(url_col)).alias("__path"), deepest.alias("__deepest"))
     labels = F.split("__host", r"\.")
     top = F.element_at(labels, -1)
     # One key per host suffix that a rule could name; the first always stands, to keep the row.
