@@ -124,38 +124,40 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     """
     chosen = target.select(F.col(id_col).alias("__target")).where("__target IS NOT NULL").distinct()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    rows = rows.join(chosen, rows["id"] == chosen["__target"], "left").select(
-        "id", "text", F.col("__target").isNotNull().cast("int").alias("target"))
-    model = docs.sparkSession.sparkContext.broadcast(train(rows))  # 4 * CELLS counts: 32 MB whatever the input
+    # The same join at every size: ids of the target can outgrow a broadcast.
+    counted = rows.join(chosen.hint("merge"), rows["id"] == chosen["__target"], "left").select(
+        "text", F.col("__target").isNotNull().cast("int").alias("target"))
+    model = docs.sparkSession.sparkContext.broadcast(train(counted))  # 4 * CELLS counts: 32 MB whatever the input
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Losses under both models, for a document that the background counted and for one that the target counted."""
         counts, texts = model.value
         for batch in batches:
-            target = np.array(batch.column("target").to_pylist(), np.int64)
-            out = np.full((3, batch.num_rows), np.nan)
+            lengths, out = np.zeros(batch.num_rows, np.int64), np.full((4, batch.num_rows), np.nan)
             for first, ends, data in chunks(batch.column("text")):
                 single, pair, starts = _cells(ends, data)
                 n = np.diff(starts)
-                out[0, first:first + len(n)] = n
+                lengths[first:first + len(n)] = n
                 if not len(single):
                     continue
                 rows = np.repeat(np.arange(len(n)), n)
                 before, opens = _before(single, starts)
                 own = (_own_counts(rows, single, single), _own_counts(rows, pair, pair),
                        _own_counts(rows, single, np.where(opens, single, before)))
-                member = target[first:first + len(n)][rows]
                 filled = n > 0
-                for k in (1, 0):
-                    loss = _losses(counts[k], texts[k], own, single, pair, before, opens, n[rows], member == k)
-                    out[2 - k, first:first + len(n)][filled] = np.add.reduceat(loss, starts[:-1][filled]) / n[filled]
-            missing = np.isnan(out[1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(target == 1), pa.array(out[0].astype(np.int64)),
-                 *[pa.array(x, mask=missing) for x in (out[1], out[2], out[1] - out[2])]],
-                ["id", "is_target", "n_words", "target_loss", "background_loss", "loss_difference"])
-
-    return rows.mapInArrow(scored, f"id {dict(rows.dtypes)['id']}, is_target boolean, n_words long, target_loss double, "
-                                   "background_loss double, loss_difference double").withColumnRenamed("id", id_col)
+                for member in (0, 1):
+                    for k in (0, 1):
+                        loss = _losses(counts[k], texts[k], own, single, pair, before, opens, n[rows], np.full(len(rows), member == k))
+                        out[2 * member + k, first:first + len(n)][filled] = np.add.reduceat(loss, starts[:-1][filled]) / n[filled]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(lengths), *[pa.array(x, mask=lengths == 0) for x in out]],
+                                             ["id", "n_words", "b0", "t0", "b1", "t1"])
+
+    scores = rows.mapInArrow(scored, f"id {dict(rows.dtypes)['id']}, n_words long, b0 double, t0 double, b1 double, t1 double")
+    scores = scores.join(chosen, scores["id"] == chosen["__target"], "left").withColumn("is_target", F.col("__target").isNotNull())
+    scores = scores.withColumn("target_loss", F.when(F.col("is_target"), F.col("t1")).otherwise(F.col("t0"))).withColumn(
+        "background_loss", F.when(F.col("is_target"), F.col("b1")).otherwise(F.col("b0")))
+    return scores.select(F.col("id").alias(id_col), "is_target", "n_words", "target_loss", "background_loss",
+                         (F.col("target_loss") - F.col("background_loss")).alias("loss_difference"))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
