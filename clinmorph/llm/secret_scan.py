@@ -127,18 +127,18 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = A
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """Replaces every secret in the text by ``mark``; rows without secrets stay as they are."""
+    """Replaces every secret in the text by ``mark``; other columns, and texts without secrets, stay as they are."""
+    found = find_secrets(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
     spans = F.array_sort(F.concat("known_secrets", "random_strings"))
     done = F.aggregate(
         spans, F.struct(F.lit(1).alias("at"), F.lit("").alias("out")),
         lambda acc, s: F.struct(
             F.greatest(acc["at"], s["end"] + 1).alias("at"),
             F.when(s["start"] + 1 < acc["at"], acc["out"]).otherwise(F.concat(
-                acc["out"], F.substring(F.col(text_col), acc["at"], s["start"] + 1 - acc["at"]), F.lit(mark))).alias("out")),
-        lambda acc: F.concat(acc["out"], F.substring(F.col(text_col), acc["at"], F.length(text_col))))
-    found = find_secrets(docs, text_col)
-    clean = F.when(F.size(F.concat("known_secrets", "random_strings")) > 0, done).otherwise(F.col(text_col))
-    return found.withColumn(text_col, clean).select(*docs.columns)
+                acc["out"], F.substring("text", acc["at"], s["start"] + 1 - acc["at"]), F.lit(mark))).alias("out")),
+        lambda acc: F.concat(acc["out"], F.substring("text", acc["at"], F.length("text"))))
+    clean = F.when(F.size(F.concat("known_secrets", "random_strings")) > 0, done).otherwise(F.col("text"))
+    return found.select(*[clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
