@@ -16,7 +16,7 @@ from clinmorph.sources.raw import table_path
 from clinmorph.sources.sinks import materialize_table, new_work_dir
 
 #: Texts whose best language scores lower are in none of the known languages.
-LEAST_LANGUAGE_SCORE = 0.2
+LEAST_LANGUAGE_SCORE = 0.1
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
