@@ -8,10 +8,13 @@ content) is a signature. Since similar sets share not one but many signatures,
 every set can do without its most widespread ones: common passages then bring
 no unrelated documents together.
 
-Sets that still share a signature are compared in two steps. First each set
-meets a few others, which joins large groups of copies into one. Then only
-sets that are still apart are compared, so a group of copies is never expanded
-into all its pairs, yet no link between groups is missed.
+Sets that still share a signature are compared step by step. First each set
+meets a few others, which joins large groups of copies into one. Then all sets
+that are still apart are compared, so a group of copies is never expanded into
+its pairs, yet no link between groups is missed. A sketch of each set, the
+parities of its elements in ``SKETCH_BITS`` bins, differs from another's in at
+most as many bits as the sets differ in elements, so most pairs that are not
+similar are ruled out without their sets.
 """
 
 from __future__ import annotations
@@ -33,8 +36,12 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Shingles whose signatures meet in one task.
 PART_SHINGLES = 4_000_000
-#: Others that each set meets in the first step.
-FIRST_MEETINGS = 2
+#: Others that each set meets first, and then, if it is still apart from sets around it.
+MEETINGS = (2, 8)
+#: Bits of a set's sketch.
+SKETCH_BITS = 1024
+#: Signatures that a task packs together.
+PACKED_SIGNATURES = 500_000
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -85,10 +92,25 @@ def signatures(shingle_set: np.ndarray, similarity: int = SIMILARITY) -> list[tu
 def _signature_parts(docs: DataFrame, parts: int, n: int, similarity: int) -> DataFrame:
     """Signatures of every different set, packed per batch and part. Copies met by the same task are signed once."""
 
+    def packed(keys: list[int], spares: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        owner = np.repeat(np.arange(len(keys)), [len(f) for f in found])
+        found = np.concatenate(found)
+        part = (found % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        owner, found, part = owner[order], found[order], part[order]
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        keys, spares = np.array(keys, np.int64), np.array(spares, np.int32)
+        rows = []
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            who, lengths = np.unique(owner[cuts[p]:cuts[p + 1]], return_counts=True)
+            rows.append({"part": p, "keys": keys[who].tobytes(), "spares": spares[who].tobytes(),
+                         "lengths": lengths.astype(np.int32).tobytes(), "found": found[cuts[p]:cuts[p + 1]].tobytes()})
+        return pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("keys", "spares", "lengths", "found")]))
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        keys, spares, found, held = [], [], [], 0
         for batch in batches:
-            keys, spares, found = [], [], []
             for _, own in _sets(batch.column("text"), n):
                 key = _set_key(own)
                 if len(own) and key not in seen:
@@ -97,21 +119,12 @@ def _signature_parts(docs: DataFrame, parts: int, n: int, similarity: int) -> Da
                         keys.append(key)
                         spares.append(2 * spare + slot)
                         found.append(values)
-            if not found:
-                continue
-            owner = np.repeat(np.arange(len(keys)), [len(f) for f in found])
-            found = np.concatenate(found)
-            part = (found % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            owner, found, part = owner[order], found[order], part[order]
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            keys, spares = np.array(keys, np.int64), np.array(spares, np.int32)
-            rows = []
-            for p in np.flatnonzero(np.diff(cuts)).tolist():
-                who, lengths = np.unique(owner[cuts[p]:cuts[p + 1]], return_counts=True)
-                rows.append({"part": p, "keys": keys[who].tobytes(), "spares": spares[who].tobytes(),
-                             "lengths": lengths.astype(np.int32).tobytes(), "found": found[cuts[p]:cuts[p + 1]].tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("keys", "spares", "lengths", "found")]))
+                        held += len(values)
+                if held >= PACKED_SIGNATURES:
+                    yield packed(keys, spares, found)
+                    keys, spares, found, held = [], [], [], 0
+        if found:
+            yield packed(keys, spares, found)
 
     return docs.select("text").mapInArrow(signed, "part int, keys binary, spares binary, lengths binary, found binary")
 
@@ -134,6 +147,70 @@ def _shared(rows: pa.Table) -> pa.Table:
                      "spare": spare[kept] // 2, "sharing": sharing[kept].astype(np.int64)})
 
 
+def sketch(shingle_set: np.ndarray) -> bytes:
+    """Parity of the number of elements in each of ``SKETCH_BITS`` bins."""
+    odd = np.bincount((mixed(shingle_set + np.uint64(77)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, similarity: int) -> np.ndarray:
+    """False only for sets that sizes or sketches (rows of 64-bit words) prove to differ in too many elements."""
+    differ = np.maximum(np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64), np.abs(size_a - size_b))
+    return differ * (100 + similarity) <= (100 - similarity) * (size_a + size_b)
+
+
+def _words(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs ``(a, b)`` that sizes and sketches do not rule out."""
+    one = lambda side: sets.select(F.col("key").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            may = _may_be_similar(_words(batch.column("sketch_a")), _words(batch.column("sketch_b")),
+                                  batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy(), similarity)
+            yield batch.select(["a", "b"]).filter(pa.array(may))
+
+    return pairs.join(one("a"), "a").join(one("b"), "b").mapInArrow(kept, "a long, b long")
+
+
+def _apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs that share a signature, belong to different components and may be similar.
+
+    The sets of one signature meet in one task, as sketches; only what these cannot rule out leaves it.
+    """
+    rows = placed.join(sets.select("key", "size", "sketch"), "key").select("signature", "key", "component", "size", "sketch")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
+            signature = table.column("signature").to_numpy()
+            cut = int(np.searchsorted(signature == signature[-1], True))  # the last signature may go on
+            yield from pairs(table.slice(0, cut))
+            rest = table.slice(cut)
+        if rest is not None:
+            yield from pairs(rest)
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not len(table):
+            return
+        signature, key, component, size = (table.column(c).to_numpy() for c in ("signature", "key", "component", "size"))
+        words, found = _words(table.column("sketch")), []
+        cuts = [0, *(np.flatnonzero(signature[1:] != signature[:-1]) + 1).tolist(), len(key)]
+        for first, end in zip(cuts, cuts[1:]):
+            for i in range(first, end - 1):
+                later = np.arange(i + 1, end)[component[i + 1:end] != component[i]]
+                later = later[_may_be_similar(words[later], words[i], size[later], size[i], similarity)]
+                found.append(np.stack([np.minimum(key[later], key[i]), np.maximum(key[later], key[i])], axis=1))
+        found = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
+
+    return rows.repartition("signature").sortWithinPartitions("signature").mapInArrow(compared, "a long, b long").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar."""
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
@@ -199,24 +276,27 @@ def group_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, similarity: i
             batch = batch.filter(pa.array(bits.value[place >> 3] >> (place & 7) & 1 == 1))
             ids, made = batch.column("id"), [(row, own) for row, own in _sets(batch.column("text"), n) if len(own)]
             yield pa.RecordBatch.from_arrays([ids.take(pa.array([row for row, _ in made], pa.int64())), pa.array([_set_key(own) for _, own in made], pa.int64()),
-                                              pa.array([own.tobytes() for _, own in made], pa.binary())], ["id", "key", "shingles"])
+                                              pa.array([len(own) for _, own in made], pa.int64()), pa.array([sketch(own) for _, own in made], pa.binary()),
+                                              pa.array([own.tobytes() for _, own in made], pa.binary())], ["id", "key", "size", "sketch", "shingles"])
 
-    sets = texts.where("id IS NOT NULL").withColumn("place", wanted).select("id", "place", "text").mapInArrow(rebuilt, "id long, key long, shingles binary")
+    sets = texts.where("id IS NOT NULL").withColumn("place", wanted).select("id", "place", "text").mapInArrow(rebuilt, "id long, key long, size long, sketch binary, shingles binary")
     sets = materialize_table(sets.join(owners.hint("merge"), ["id", "key"]).dropDuplicates(["key"]), f"{work}/sets")
 
-    meeting = members.groupBy("signature").agg(F.min_by("key", F.xxhash64("key", "signature")).alias("b"))
-    turn = Window.partitionBy("key").orderBy("signature")
-    pairs = members.join(meeting, "signature").where("key <> b").withColumn("turn", F.row_number().over(turn)).where(
-        F.col("turn") <= FIRST_MEETINGS).select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
-    links = materialize_table(_linked(pairs, sets, similarity), f"{work}/links-1")
-    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    placed = members.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("signature")
-    placed = materialize_table(placed.join(apart, "signature"), f"{work}/apart")
-    other = placed.select("signature", F.col("key").alias("b"), F.col("component").alias("other"))
-    rest = placed.join(other, "signature").where("component < other").select(
-        F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct()
-    links = links.unionByName(materialize_table(_linked(rest, sets, similarity), f"{work}/links-2"))
+    placed, links = members.withColumn("component", F.col("key")), None
+    for step, meetings in enumerate(MEETINGS):
+        centre = placed.groupBy("signature").agg(F.min_by(F.struct("key", "component"), F.xxhash64("key", "signature")).alias("centre"))
+        turn = Window.partitionBy("key").orderBy("signature")
+        pairs = placed.join(centre, "signature").where(F.col("component") != F.col("centre.component")).withColumn(
+            "turn", F.row_number().over(turn)).where(F.col("turn") <= meetings).select(
+            F.least("key", "centre.key").alias("a"), F.greatest("key", "centre.key").alias("b")).distinct()
+        found = materialize_table(_linked(_plausible(pairs, sets, similarity), sets, similarity), f"{work}/links-{step}")
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        placed = placed.drop("component").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+            "component", F.coalesce("component", "key"))
+        apart = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        placed = materialize_table(placed.join(apart.select("signature"), "signature"), f"{work}/apart-{step}")
+    links = links.unionByName(materialize_table(_linked(_apart(placed, sets, similarity), sets, similarity), f"{work}/links"))
 
     smallest = materialize_table(sizes.where("size > 0").groupBy("key").agg(F.min("id").alias("first")), f"{work}/first")
     edges = links.join(smallest.select(F.col("key").alias("a"), F.col("first").alias("src")), "a").join(
