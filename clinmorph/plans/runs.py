@@ -2,10 +2,9 @@
 
 These are the entry points a scheduler or notebook calls. The secret and site
 come from the session configuration (``spark.clinmorph.secret`` and
-``spark.clinmorph.site_id``). When the session sets no secret, the fixed
-``DEMO_SECRET`` is used so that demonstration runs are repeatable; a real
-load must always set its own secret (``build_cdm`` on the command line
-requires one).
+``spark.clinmorph.site_id``), the secret else from the environment variable
+``CLINMORPH_SECRET``. There is no default secret: whoever knows it can compute
+the research keys of known patients.
 """
 
 from __future__ import annotations
@@ -24,12 +23,14 @@ from clinmorph.sources.sinks import checkpoint_root, file_stamp, materialize_tab
 from clinmorph.streaming import jobs as stream_jobs
 from clinmorph.streaming.runner import stream_table
 
-DEMO_SECRET = "clinmorph-demo-secret"
 DEFAULT_SITE_ID = "SITE1"
 
 
 def run_secret(spark: SparkSession) -> str:
-    return spark.conf.get("spark.clinmorph.secret", None) or DEMO_SECRET
+    secret = spark.conf.get("spark.clinmorph.secret", None) or os.environ.get("CLINMORPH_SECRET")
+    if not secret:
+        raise ValueError("research keys need a secret: set spark.clinmorph.secret or CLINMORPH_SECRET")
+    return secret
 
 
 def run_site(spark: SparkSession) -> str:
