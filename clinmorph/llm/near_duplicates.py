@@ -40,6 +40,8 @@ PART_SHINGLES = 4_000_000
 MEETINGS = (2, 8)
 #: Bits of a set's sketch.
 SKETCH_BITS = 1024
+#: A set's smallest signatures that travel with it to every other one.
+FIRST_SIGNATURES = 32
 #: Signatures that a task packs together.
 PACKED_SIGNATURES = 500_000
 
@@ -179,9 +181,15 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def _apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Pairs that share a signature, belong to different components and may be similar.
 
-    The sets of one signature meet in one task, as sketches; only what these cannot rule out leaves it.
+    The sets of one signature meet in one task, as sketches; only what these cannot rule out leaves it. A pair that
+    shares many signatures need not leave at each: it stays back where both sets name a smaller signature that they
+    share. At the smallest that they share there is none, so every pair leaves at least once.
     """
-    rows = placed.join(sets.select("key", "size", "sketch"), "key").select("signature", "key", "component", "size", "sketch")
+    order = Window.partitionBy("key").orderBy("signature")
+    firsts = placed.select("key", "signature", F.row_number().over(order).alias("place")).where(
+        F.col("place") <= FIRST_SIGNATURES).groupBy("key").agg(F.collect_list("signature").alias("firsts"))
+    rows = placed.join(sets.select("key", "size", "sketch").join(firsts, "key"), "key").select(
+        "signature", "key", "component", "size", "sketch", "firsts")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -199,11 +207,16 @@ def _apart(placed: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             return
         signature, key, component, size = (table.column(c).to_numpy() for c in ("signature", "key", "component", "size"))
         words, found = _words(table.column("sketch")), []
+        lists = table.column("firsts").combine_chunks()
+        firsts = np.full((len(key), FIRST_SIGNATURES), np.iinfo(np.int64).max)
+        firsts[np.arange(FIRST_SIGNATURES) < lists.value_lengths().to_numpy()[:, None]] = lists.flatten().to_numpy()
         cuts = [0, *(np.flatnonzero(signature[1:] != signature[:-1]) + 1).tolist(), len(key)]
         for first, end in zip(cuts, cuts[1:]):
             for i in range(first, end - 1):
                 later = np.arange(i + 1, end)[component[i + 1:end] != component[i]]
                 later = later[_may_be_similar(words[later], words[i], size[later], size[i], similarity)]
+                if len(later):
+                    later = later[~np.isin(firsts[later], firsts[i][firsts[i] < signature[i]]).any(axis=1)]
                 found.append(np.stack([np.minimum(key[later], key[i]), np.maximum(key[later], key[i])], axis=1))
         found = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
