@@ -4,21 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Dictionaries larger than this many rows are joined with a shuffle instead of
-# being broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def maybe_broadcast(df: DataFrame, row_count: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the side's row count is known and small."""
-    if row_count is not None and row_count <= limit:
-        return F.broadcast(df)
-    return df
-
 
 def conform_columns(df: DataFrame, schema: T.StructType, constants: Mapping[str, object] | None = None) -> DataFrame:
     """Projects ``df`` onto a target schema by name.
@@ -42,7 +31,7 @@ def conform_columns(df: DataFrame, schema: T.StructType, constants: Mapping[str,
 
 
 def lookup_null_safe(df: DataFrame, mapping: DataFrame, df_key: Column, map_key: str, value: str,
-                     out: str, mapping_rows: int | None = None) -> DataFrame:
+                     out: str) -> DataFrame:
     """Scalar lookup where a NULL key matches the NULL-key mapping row.
 
     A miss gives NULL; a key with several mapping rows fails the job, as a
@@ -51,7 +40,6 @@ def lookup_null_safe(df: DataFrame, mapping: DataFrame, df_key: Column, map_key:
     per_key = mapping.groupBy(F.col(map_key).alias("__map_key")).agg(
         F.count(F.lit(1)).alias("__n_map"), F.first(value, ignorenulls=False).alias("__map_value")
     )
-    per_key = maybe_broadcast(per_key, mapping_rows)
     joined = df.withColumn("__lookup_key", df_key).join(
         per_key, F.col("__lookup_key").eqNullSafe(per_key["__map_key"]), "left"
     )
@@ -78,14 +66,6 @@ def exclude_keys(df: DataFrame, bad: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).join(bad.select(key), key, "left_anti")
 
 
-def dedupe_rows(df: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
-    """One row per key. Without an order, the keys must determine the kept columns."""
-    if order is None:
-        return df.dropDuplicates(keys)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
 def activity_spans(df: DataFrame, key: str, start: str, end: str, min_days: int,
                    start_out: str = "span_start", end_out: str = "span_end") -> DataFrame:
     """First start and last end per key, kept when strictly more than ``min_days`` apart."""

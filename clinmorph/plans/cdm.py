@@ -107,8 +107,7 @@ def encounter_with_keys(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: D
         .join(exw, F.col("pat_enc_csn_id") == F.col("encounterid_ide"))
     )
     enc_types = maps.domain("enc_type").select("code", "cdm_code")
-    typed = lookup_null_safe(joined, enc_types, X.as_code_text("enc_type_c"), "code", "cdm_code", "enc_type",
-                             mapping_rows=maps.rows("enc_type"))
+    typed = lookup_null_safe(joined, enc_types, X.as_code_text("enc_type_c"), "code", "cdm_code", "enc_type")
     out = typed.select(
         "encounterid", "patid",
         X.shift_date("contact_date", "date_shift").alias("admit_date"),
@@ -167,12 +166,6 @@ def tobacco_history(social_history: DataFrame, maps: CodeMaps) -> DataFrame:
     return named.select("pat_enc_csn_id", *[v.alias(k) for k, v in codes.items()])
 
 
-def body_measures(visit: DataFrame) -> DataFrame:
-    """Height text as inches and weight in ounces as pounds, per visit."""
-    return visit.select("pat_enc_csn_id", X.height_inches("height").alias("ht"),
-                        X.ounces_to_pounds("weight").alias("wt"))
-
-
 def vital(visit: DataFrame, social_history: DataFrame, maps: CodeMaps, hub: DataFrame, secret: str,
           numbered: bool = True) -> DataFrame:
     """One row per loaded encounter and tobacco history row (one row when it has none)."""
@@ -217,8 +210,7 @@ def procedures_facility(charge_txn: DataFrame, hub: DataFrame, conflicts: DataFr
     if conflicts is None:
         conflicts = charge_slip_conflicts(charge_txn)
     clean = exclude_keys(hb.where(F.col("cpt_code").isNotNull()), conflicts, "charge_slip_number")
-    loaded = require_match(clean, hub.select("pat_enc_csn_id"), "pat_enc_csn_id")
-    distinct = loaded.select("pat_enc_csn_id", "cpt_code", "orig_service_date").distinct()
+    distinct = clean.select("pat_enc_csn_id", "cpt_code", "orig_service_date").distinct()
     typed = distinct.withColumn("px_type", X.procedure_code_type("cpt_code")).where(
         F.col("px_type") != F.lit(rules.PROCEDURE_CODE_ERROR))
     return _procedure_rows(typed.drop("orig_service_date"), hub)
@@ -266,15 +258,18 @@ def prescribing(med_order: DataFrame, med_order_link: DataFrame, maps: CodeMaps,
 
 # --- lab results ---------------------------------------------------------------
 
-def lab_candidates(lab_component: DataFrame, lab_order: DataFrame, maps: CodeMaps) -> DataFrame:
-    """Final results of lab and conversion orders for mapped tests, with their order's visit."""
+def lab_candidates(lab_component: DataFrame, lab_order: DataFrame, maps: CodeMaps, hub: DataFrame) -> DataFrame:
+    """Final results of lab and conversion orders for mapped tests, with their order's encounter.
+
+    Orders meet their encounters first, so the far larger components are shuffled once, by order.
+    """
     final = lab_component.where(F.col("result_status_c") == F.lit(rules.FINAL_RESULT_STATUS))
     orders = lab_order.where(F.col("order_type_c").isin(*rules.LAB_ORDER_TYPES)).select(
         "order_proc_id", "pat_enc_csn_id", F.col("ordering_date").alias("lab_ordering_date"))
     tests = maps.domain("lab_test").select(F.col("code").alias("test_code"), F.col("name").alias("lab_name"),
                                            F.col("cdm_code").alias("lab_loinc"))
     return (
-        final.join(orders, "order_proc_id")
+        final.join(attach_encounter(orders, hub), "order_proc_id")
         .join(tests, X.as_code_text("component_id") == F.col("test_code"))
     )
 
@@ -306,9 +301,7 @@ LAB_CONSTANTS = {"specimen_source": "NI", "priority": "NI", "result_loc": "NI",
 
 def lab_result_rows(lab_component: DataFrame, lab_order: DataFrame, maps: CodeMaps, hub: DataFrame) -> DataFrame:
     """Loadable lab rows in research columns, before numbering."""
-    candidates = lab_candidates(lab_component, lab_order, maps).where(
-        X.result_usable("ord_num_value", "ord_value"))
-    joined = attach_encounter(candidates, hub)
+    joined = lab_candidates(lab_component, lab_order, maps, hub).where(X.result_usable("ord_num_value", "ord_value"))
     body_schema = type(CDM["lab_result"])([f for f in CDM["lab_result"].fields if f.name != "lab_result_cm_id"])
     return conform_columns(joined.select(*lab_result_columns(joined)), body_schema, LAB_CONSTANTS)
 

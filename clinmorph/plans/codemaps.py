@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmorph.operators.relational import maybe_broadcast
 from clinmorph.sources.sinks import materialize_table
 
 # Domains whose codes must map to one row each.
@@ -13,15 +12,12 @@ SINGLE_VALUED_DOMAINS = ["sex", "ethnic_group", "race", "tobacco_user", "enc_typ
 
 
 class CodeMaps:
-    """The code map, read once per run, with the row count of every domain.
-
-    Knowing the counts lets joins broadcast a domain only when it is proven
-    small, and shuffle it otherwise.
+    """The code map, read once per run and stored, so that Spark knows its size
+    when it chooses how to join it.
     """
 
-    def __init__(self, code_map: DataFrame, counts: dict[str, int]):
+    def __init__(self, code_map: DataFrame):
         self.table = code_map
-        self.counts = counts
 
     @classmethod
     def snapshot(cls, code_map: DataFrame, location: str | None = None,
@@ -39,16 +35,13 @@ class CodeMaps:
                                       F.col("name").cast("string").alias("name"),
                                       F.col("cdm_code").cast("string").alias("cdm_code"))
             combined = combined.where(F.col("domain") != F.lit(domain)).unionByName(replacement)
-        table = materialize_table(combined, location) if location else combined
-        counts = {r["domain"]: r["n"] for r in table.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return cls(table, counts)
+        return cls(materialize_table(combined, location) if location else combined)
 
     def domain(self, name: str) -> DataFrame:
+        """The rows of one domain. Repeated rows of a single-valued domain count once,
+        so they multiply no patient or order."""
         rows = self.table.where(F.col("domain") == F.lit(name)).select("code", "name", "cdm_code")
-        return maybe_broadcast(rows, self.counts.get(name, 0))
-
-    def rows(self, name: str) -> int:
-        return self.counts.get(name, 0)
+        return rows.distinct() if name in SINGLE_VALUED_DOMAINS and name != "enc_type" else rows
 
 
 def multi_mapped_codes(code_map: DataFrame, domains=SINGLE_VALUED_DOMAINS) -> DataFrame:
@@ -64,7 +57,8 @@ class MultiMappedCode(RuntimeError):
 
 def require_single_valued(code_map: DataFrame, domains=("enc_type",)) -> None:
     """Stops the load when a code of the given domains maps to several rows."""
-    bad = multi_mapped_codes(code_map, list(domains)).limit(20).collect()
-    if bad:
-        listed = ", ".join(f"{r['domain']}:{r['code']}({r['n_rows']})" for r in bad)
-        raise MultiMappedCode(f"code map has multi-mapped codes: {listed}")
+    bad = multi_mapped_codes(code_map, list(domains))
+    shown = bad.limit(20).collect()
+    if shown:
+        listed = ", ".join(f"{r['domain']}:{r['code']}({r['n_rows']})" for r in shown)
+        raise MultiMappedCode(f"code map has {bad.count()} multi-mapped codes, such as {listed}")

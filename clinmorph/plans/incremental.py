@@ -10,6 +10,7 @@ result does not depend on batch boundaries, arrival order or replays.
 from __future__ import annotations
 
 import os
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,6 @@ from clinmorph.plans import crosswalks
 from clinmorph.sources.schemas import CROSSWALK, RAW
 from clinmorph.sources.sinks import checkpoint_root, child_names
 
-MAX_PROBE_ROUNDS = 32
-
 
 def extend_patient_crosswalk(existing: DataFrame | None, patient: DataFrame, secret: str) -> DataFrame:
     """New crosswalk rows for patients absent from ``existing``.
@@ -33,7 +32,8 @@ def extend_patient_crosswalk(existing: DataFrame | None, patient: DataFrame, sec
     existing patient or by another new patient of the same round (all but
     the smallest key) moves to the next round. Collisions are rare (the range
     holds 10**10 values), so this ends in one or two rounds, and the result
-    depends only on the inputs and the secret.
+    depends only on the inputs and the secret. It fails only when the range
+    cannot hold all patients.
     """
     if existing is None:
         return crosswalks.patient_crosswalk(patient, secret)
@@ -43,7 +43,9 @@ def extend_patient_crosswalk(existing: DataFrame | None, patient: DataFrame, sec
     accepted: DataFrame | None = None
     checkpoint_root(patient.sparkSession)
     span = rules.PATID_HIGH - rules.PATID_LOW
-    for k in range(MAX_PROBE_ROUNDS):
+    if existing.count() + pending.count() > span:
+        raise ValueError("more patients than research IDs")
+    for k in count():
         proposal = pending.withColumn(
             "patid", (F.lit(rules.PATID_LOW) + F.pmod(keyed_number(secret, f"patid#{k}", ["patid_ide"]),
                                                       F.lit(span))).cast("long"))
@@ -55,19 +57,29 @@ def extend_patient_crosswalk(existing: DataFrame | None, patient: DataFrame, sec
         if pending.limit(1).count() == 0:
             out = date_offsets(accepted, "patid_ide", secret)
             return out.select(*CROSSWALK["patient_crosswalk"].fieldNames())
-    raise RuntimeError("could not place new patient IDs")
+
+
+def _numbered_after(existing: DataFrame | None, keys: DataFrame, key: str, id_col: str, secret: str) -> DataFrame:
+    """Numbers the keys absent from ``existing``, after its largest ID; NULL is a key."""
+    start, maximum = rules.ID_RANGES[id_col]
+    if existing is not None:
+        known = existing.select(F.col(key).alias("__known"))
+        keys = keys.join(known, F.col(key).eqNullSafe(F.col("__known")), "left_anti")
+        top = existing.agg(F.max(id_col)).first()[0]
+        start = start if top is None else top + 1
+    return row_ids(keys, id_col, secret, start, maximum, key_cols=[key], unique=True).select(key, id_col)
 
 
 def extend_encounter_crosswalk(existing: DataFrame | None, visit: DataFrame, secret: str) -> DataFrame:
     """New crosswalk rows for visits absent from ``existing``, numbered after its largest ID."""
-    start, maximum = rules.ID_RANGES["encounterid"]
     keys = visit.select(F.col("pat_enc_csn_id").alias("encounterid_ide")).where(F.col("encounterid_ide").isNotNull())
-    if existing is not None:
-        keys = keys.join(existing.select("encounterid_ide"), "encounterid_ide", "left_anti")
-        top = existing.agg(F.max("encounterid")).first()[0]
-        start = start if top is None else top + 1
-    numbered = row_ids(keys, "encounterid", secret, start, maximum, key_cols=["encounterid_ide"], unique=True)
-    return numbered.select("encounterid_ide", "encounterid")
+    return _numbered_after(existing, keys, "encounterid_ide", "encounterid", secret)
+
+
+def extend_provider_crosswalk(existing: DataFrame | None, visit: DataFrame, secret: str) -> DataFrame:
+    """New crosswalk rows for provider texts absent from ``existing``, the missing provider included."""
+    keys = visit.select(F.col("visit_provider_id").alias("providerid_ide")).distinct()
+    return _numbered_after(existing, keys, "providerid_ide", "providerid", secret)
 
 
 def append_rows(new_rows: DataFrame, location: str) -> DataFrame:
@@ -99,10 +111,14 @@ def merge_current_state(current: DataFrame | None, batch: DataFrame) -> DataFram
 
 
 def apply_lab_batch(state_dir: str, batch: DataFrame) -> DataFrame:
-    """Merges a batch into the stored current-state table as a new version folder."""
+    """Merges a batch into the stored current-state table as a new version folder.
+
+    Only versions whose write ended are read; one that stopped part way is passed over.
+    """
     spark = batch.sparkSession
     versions = sorted(int(n.split("=", 1)[1]) for n in child_names(spark, state_dir) if n.startswith("v="))
-    current = spark.read.parquet(os.path.join(state_dir, f"v={versions[-1]}")) if versions else None
+    complete = [v for v in versions if "_SUCCESS" in child_names(spark, os.path.join(state_dir, f"v={v}"))]
+    current = spark.read.parquet(os.path.join(state_dir, f"v={complete[-1]}")) if complete else None
     nxt = (versions[-1] + 1) if versions else 1
     location = os.path.join(state_dir, f"v={nxt}")
     merge_current_state(current, batch).write.mode("overwrite").parquet(location)

@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.plans import cdm, crosswalks
+from clinmorph.plans import cdm, crosswalks, incremental
 from clinmorph.plans.codemaps import CodeMaps, require_single_valued
+from clinmorph.plans.quality import load_sources
 from clinmorph.sources.raw import load_raw
 from clinmorph.sources.schemas import CDM_TABLES, CROSSWALK
 from clinmorph.sources.sinks import materialize_table, new_work_dir, write_table
@@ -28,12 +29,16 @@ class CdmLoad:
     ``facilityid``. Crosswalks go to ``crosswalk_dir``; intermediate tables
     to ``work_dir`` (by default a new folder under the session's checkpoint
     folder). ``external_maps`` replaces code map domains with mapping tables
-    kept elsewhere.
+    kept elsewhere. ``earlier_crosswalks`` is the crosswalk folder of an
+    earlier load: its rows are kept as they are and only new patients, visits
+    and providers get keys, so research IDs and date offsets stay the same
+    from load to load.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, secret: str, site_id: str,
                  crosswalk_dir: str | None = None, work_dir: str | None = None,
-                 raw: dict[str, DataFrame] | None = None, external_maps: dict[str, DataFrame] | None = None):
+                 raw: dict[str, DataFrame] | None = None, external_maps: dict[str, DataFrame] | None = None,
+                 earlier_crosswalks: str | None = None):
         if not secret:
             raise ValueError("a secret is required")
         self.spark = spark
@@ -43,6 +48,9 @@ class CdmLoad:
         self.work_dir = work_dir or new_work_dir(spark, "load")
         self.crosswalk_dir = crosswalk_dir or os.path.join(self.work_dir, "crosswalks")
         self.research_dir = os.path.join(self.work_dir, "research")
+        self.earlier_crosswalks = earlier_crosswalks
+        if earlier_crosswalks and os.path.normpath(earlier_crosswalks) == os.path.normpath(self.crosswalk_dir):
+            raise ValueError("extended crosswalks need a folder of their own")
         self.raw = raw if raw is not None else load_raw(spark, source_dir)
         self.external_maps = external_maps or {}
         self._stored: dict[str, DataFrame] = {}
@@ -62,17 +70,26 @@ class CdmLoad:
                                            self.external_maps)
         return self._maps
 
+    def _crosswalk(self, name: str, source: DataFrame, new, extend) -> DataFrame:
+        def build() -> DataFrame:
+            if not self.earlier_crosswalks:
+                return new(source, self.secret)
+            earlier = self.spark.read.parquet(os.path.join(self.earlier_crosswalks, name))
+            return earlier.unionByName(extend(earlier, source, self.secret))
+
+        return self._store(name, build, self.crosswalk_dir)
+
     def patient_crosswalk(self) -> DataFrame:
-        return self._store("patient_crosswalk",
-                           lambda: crosswalks.patient_crosswalk(self.raw["patient"], self.secret), self.crosswalk_dir)
+        return self._crosswalk("patient_crosswalk", self.raw["patient"], crosswalks.patient_crosswalk,
+                               incremental.extend_patient_crosswalk)
 
     def encounter_crosswalk(self) -> DataFrame:
-        return self._store("encounter_crosswalk",
-                           lambda: crosswalks.encounter_crosswalk(self.raw["visit"], self.secret), self.crosswalk_dir)
+        return self._crosswalk("encounter_crosswalk", self.raw["visit"], crosswalks.encounter_crosswalk,
+                               incremental.extend_encounter_crosswalk)
 
     def provider_crosswalk(self) -> DataFrame:
-        return self._store("provider_crosswalk",
-                           lambda: crosswalks.provider_crosswalk(self.raw["visit"], self.secret), self.crosswalk_dir)
+        return self._crosswalk("provider_crosswalk", self.raw["visit"], crosswalks.provider_crosswalk,
+                               incremental.extend_provider_crosswalk)
 
     def encounter_with_keys(self) -> DataFrame:
         """Encounters with their source visit key and offset, stored once; holds source keys."""
@@ -146,18 +163,25 @@ class CdmLoad:
 
 
 def build_cdm(spark: SparkSession, source_dir: str, output_dir: str, crosswalk_dir: str, secret: str,
-              site_id: str, work_dir: str | None = None) -> DataFrame:
+              site_id: str, work_dir: str | None = None, external_maps: dict[str, DataFrame] | None = None,
+              earlier_crosswalks: str | None = None) -> DataFrame:
     """Whole load: crosswalks and all ten research tables, replacing any earlier output set.
 
-    The code maps are validated before anything is written. Every step is
+    The raw tables are staged with their declared types, and the code maps
+    validated, before any result is written. Every step is
     deterministic given the inputs and the secret and each table is written
     with overwrite, so a run stopped part way and started again ends with the
-    same tables, and repeating a finished run changes nothing. Returns
+    same tables, and repeating a finished run changes nothing. See ``CdmLoad``
+    for ``external_maps`` and ``earlier_crosswalks``. Returns
     ``(table_name, row_count)`` for every written table.
     """
     if os.path.abspath(output_dir) == os.path.abspath(crosswalk_dir):
         raise ValueError("crosswalks must be stored apart from the research tables")
-    load = CdmLoad(spark, source_dir, secret, site_id, crosswalk_dir=crosswalk_dir, work_dir=work_dir)
+    work_dir = work_dir or new_work_dir(spark, "load")
+    staging = os.path.join(work_dir, "staging")
+    load_sources(spark, source_dir, staging)
+    load = CdmLoad(spark, staging, secret, site_id, crosswalk_dir=crosswalk_dir, work_dir=work_dir,
+                   external_maps=external_maps, earlier_crosswalks=earlier_crosswalks)
     require_single_valued(load.maps.table, ("enc_type",))
     counts: list[tuple[str, int]] = []
     for name in CROSSWALK:
@@ -168,17 +192,3 @@ def build_cdm(spark: SparkSession, source_dir: str, output_dir: str, crosswalk_d
         write_table(load.table(name), location)
         counts.append((name, spark.read.parquet(location).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def research_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
-    """The research tables of a finished load."""
-    return {name: spark.read.parquet(os.path.join(output_dir, name)) for name in CDM_TABLES}
-
-
-def row_count_report(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -7,6 +7,8 @@ import pytest
 
 from clinmorph import cli
 from clinmorph.plans import load
+from clinmorph.plans.codemaps import MultiMappedCode
+from clinmorph.sources.raw import load_raw
 from clinmorph.sources.schemas import CDM_TABLES, CROSSWALK
 
 SECRET = "test-secret"  # made up for the test
@@ -59,3 +61,35 @@ def test_command_line_runs_one_job(spark, sf0001):
     assert spark.read.parquet(out).columns == ["reference_unit", "result_unit"]
     with pytest.raises(SystemExit):
         cli.main(["run", "no_such_job", "--source", sf0001, "--output", out])
+
+
+def test_later_load_keeps_keys_of_known_patients(spark, sf0001):
+    raw = load_raw(spark, sf0001)
+    fewer = raw | {"patient": raw["patient"].where("crc32(pat_id) % 3 <> 0"), "visit": raw["visit"].where("pat_enc_csn_id % 3 <> 0")}
+    first = load.CdmLoad(spark, sf0001, SECRET, "SITE1", raw=fewer)
+    second = load.CdmLoad(spark, sf0001, SECRET, "SITE1", earlier_crosswalks=first.crosswalk_dir)
+    for name, source, key in (("patient_crosswalk", "patient", "pat_id"), ("encounter_crosswalk", "visit", "pat_enc_csn_id"),
+                              ("provider_crosswalk", "visit", "visit_provider_id")):
+        before, after = getattr(first, name)(), getattr(second, name)()
+        assert before.exceptAll(after).count() == 0, name
+        assert after.count() == raw[source].select(key).distinct().count() == after.select(after.columns[1]).distinct().count()
+    assert second.patient_crosswalk().count() > first.patient_crosswalk().count()
+    with pytest.raises(ValueError, match="folder of their own"):
+        load.CdmLoad(spark, sf0001, SECRET, "SITE1", crosswalk_dir="/x/keys", earlier_crosswalks="/x/keys/")
+
+
+def test_load_stops_on_multi_mapped_encounter_type_before_writing(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="build-")
+    twice = spark.createDataFrame([("1", "a", "AV"), ("1", "b", "IP")], "code string, name string, cdm_code string")
+    with pytest.raises(MultiMappedCode, match="1 multi-mapped"):
+        load.build_cdm(spark, sf0001, os.path.join(base, "out"), os.path.join(base, "keys"), SECRET, "SITE1",
+                       external_maps={"enc_type": twice})
+    assert not os.listdir(base)
+
+
+def test_repeated_dictionary_rows_multiply_nothing(spark, sf0001):
+    raw = load_raw(spark, sf0001)
+    again = raw | {"code_map": raw["code_map"].unionByName(raw["code_map"].where("domain IN ('sex', 'race', 'tobacco_user', 'frequency')"))}
+    once, twice = load.CdmLoad(spark, sf0001, SECRET, "SITE1"), load.CdmLoad(spark, sf0001, SECRET, "SITE1", raw=again)
+    for name in ("demographic", "vital", "prescribing"):
+        assert twice.table(name, numbered=False).count() == once.table(name, numbered=False).count() > 0

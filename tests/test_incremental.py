@@ -70,3 +70,12 @@ def test_encounter_crosswalk_extension_is_dense_and_after_existing(spark):
     assert ids == list(range(9_999_999, 9_999_999 + 300))
     assert min(r.encounterid for r in added.collect()) > max(r.encounterid for r in xw1.collect())
     assert incremental.extend_encounter_crosswalk(xw1.unionByName(added), visits, SECRET).count() == 0
+
+
+def test_lab_state_passes_over_a_version_that_was_not_finished(spark, tmp_path):
+    schema, rows = RAW["lab_component"], _lab_rows()
+    incremental.apply_lab_batch(str(tmp_path), spark.createDataFrame(rows[:200], schema))
+    (tmp_path / "v=2").mkdir()
+    got = incremental.apply_lab_batch(str(tmp_path), spark.createDataFrame(rows[200:], schema))
+    want = incremental.merge_current_state(None, spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
