@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from clinmorph.plans import load, runs
 from clinmorph.sources.raw import external_lookup_scan
+from clinmorph.sources.schemas import PATIENT_MERGE
 
 
 def _secret(path: str) -> str:
@@ -52,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--site-id", required=True)
     build.add_argument("--earlier-crosswalks")
     build.add_argument("--external-map", action="append", default=[], type=_external_map)
+    build.add_argument("--patient-merges", help="folder of merged patient identifiers")
     one = sub.add_parser("run", help="run one job and write its result as Parquet")
     one.add_argument("job")
     one.add_argument("--source", required=True)
@@ -64,8 +66,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build":
         columns = T.StructType([T.StructField(c, T.StringType()) for c in ("code", "name", "cdm_code")])
         maps = {domain: external_lookup_scan(spark, location, "parquet", columns) for domain, location in args.external_map}
+        merges = external_lookup_scan(spark, args.patient_merges, "parquet", PATIENT_MERGE) if args.patient_merges else None
         report = load.build_cdm(spark, args.source, args.output, args.crosswalks, _secret(args.secret_file),
-                                args.site_id, external_maps=maps, earlier_crosswalks=args.earlier_crosswalks)
+                                args.site_id, external_maps=maps, earlier_crosswalks=args.earlier_crosswalks,
+                                patient_merge=merges)
         report.show(truncate=False)
         return 0
     if args.secret_file:

@@ -328,3 +328,37 @@ def provider_shared_patients(encounter: DataFrame, min_patients: int = 3) -> Dat
     seen = encounter.select("patid", "providerid")
     pairs = pair_counts(seen, "patid", "providerid", "providerid_a", "providerid_b", "shared_patients")
     return pairs.where(F.col("shared_patients") >= min_patients)
+
+
+def _ranked(people: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Numbers the people of each stratum 0, 1, ... in an order that only their IDs decide.
+
+    Counts per hash bucket give each bucket its first number, so a stratum
+    that holds most people is still numbered by many tasks.
+    """
+    spread = people.withColumn("__order", F.xxhash64("patid")).withColumn("__bucket", F.pmod("__order", F.lit(buckets)))
+    before = Window.partitionBy("sex", "born").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = spread.groupBy("sex", "born", "__bucket").agg(_count().alias("__n")).select(
+        "sex", "born", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__first"))
+    within = Window.partitionBy("sex", "born", "__bucket").orderBy("__order", "patid")
+    return spread.join(firsts, ["sex", "born", "__bucket"]).withColumn(
+        "rank", F.col("__first") + F.row_number().over(within) - 1).drop("__order", "__bucket", "__first")
+
+
+def matched_controls(cohort: DataFrame, demographic: DataFrame, encounter: DataFrame, per_case: int = 4) -> DataFrame:
+    """Up to ``per_case`` patients outside the cohort for each cohort patient, of the same sex and birth year.
+
+    Candidates have a demographic row and an encounter. Within a sex and year
+    they are dealt to the cases in turn, so no candidate serves two cases and
+    the cases' shares differ by at most one. Patients without a birth year
+    take no part.
+    """
+    people = demographic.groupBy("patid").agg(F.min("sex").alias("sex"), F.min(F.year("birth_date")).alias("born")).where(
+        F.col("born").isNotNull())
+    cases = _ranked(people.join(cohort.select("patid", F.col("first_dx_date").alias("index_date")), "patid"))
+    seen = encounter.select("patid").distinct()
+    candidates = _ranked(people.join(cohort, "patid", "left_anti").join(seen, "patid", "left_semi"))
+    sizes = cases.groupBy("sex", "born").agg(_count().alias("__cases"))
+    dealt = candidates.join(sizes, ["sex", "born"]).where(F.col("rank") < F.col("__cases") * per_case).select(
+        F.col("patid").alias("control_patid"), "sex", "born", (F.col("rank") % F.col("__cases")).alias("rank"))
+    return dealt.join(cases, ["sex", "born", "rank"]).select("control_patid", F.col("patid").alias("case_patid"), "index_date")

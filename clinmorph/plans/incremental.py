@@ -9,7 +9,6 @@ result does not depend on batch boundaries, arrival order or replays.
 
 from __future__ import annotations
 
-import os
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,9 +17,10 @@ from pyspark.sql import functions as F
 from clinmorph.functions import rules
 from clinmorph.functions.expressions import keyed_number
 from clinmorph.operators.keys import date_offsets, row_ids
+from clinmorph.operators.versions import latest_version
 from clinmorph.plans import crosswalks
 from clinmorph.sources.schemas import CROSSWALK, RAW
-from clinmorph.sources.sinks import checkpoint_root, child_names
+from clinmorph.sources.sinks import checkpoint_root
 
 
 def extend_patient_crosswalk(existing: DataFrame | None, patient: DataFrame, secret: str) -> DataFrame:
@@ -116,10 +116,7 @@ def apply_lab_batch(state_dir: str, batch: DataFrame) -> DataFrame:
     Only versions whose write ended are read; one that stopped part way is passed over.
     """
     spark = batch.sparkSession
-    versions = sorted(int(n.split("=", 1)[1]) for n in child_names(spark, state_dir) if n.startswith("v="))
-    complete = [v for v in versions if "_SUCCESS" in child_names(spark, os.path.join(state_dir, f"v={v}"))]
-    current = spark.read.parquet(os.path.join(state_dir, f"v={complete[-1]}")) if complete else None
-    nxt = (versions[-1] + 1) if versions else 1
-    location = os.path.join(state_dir, f"v={nxt}")
+    newest, location = latest_version(spark, state_dir)
+    current = spark.read.parquet(newest) if newest else None
     merge_current_state(current, batch).write.mode("overwrite").parquet(location)
     return spark.read.parquet(location)

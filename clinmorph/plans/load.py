@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clinmorph.plans import cdm, crosswalks, incremental
 from clinmorph.plans.codemaps import CodeMaps, require_single_valued
+from clinmorph.plans.identity import current_patients, reattached_tables
 from clinmorph.plans.quality import load_sources
 from clinmorph.sources.raw import load_raw
 from clinmorph.sources.schemas import CDM_TABLES, CROSSWALK
@@ -164,7 +165,7 @@ class CdmLoad:
 
 def build_cdm(spark: SparkSession, source_dir: str, output_dir: str, crosswalk_dir: str, secret: str,
               site_id: str, work_dir: str | None = None, external_maps: dict[str, DataFrame] | None = None,
-              earlier_crosswalks: str | None = None) -> DataFrame:
+              earlier_crosswalks: str | None = None, patient_merge: DataFrame | None = None) -> DataFrame:
     """Whole load: crosswalks and all ten research tables, replacing any earlier output set.
 
     The raw tables are staged with their declared types, and the code maps
@@ -172,7 +173,8 @@ def build_cdm(spark: SparkSession, source_dir: str, output_dir: str, crosswalk_d
     deterministic given the inputs and the secret and each table is written
     with overwrite, so a run stopped part way and started again ends with the
     same tables, and repeating a finished run changes nothing. See ``CdmLoad``
-    for ``external_maps`` and ``earlier_crosswalks``. Returns
+    for ``external_maps`` and ``earlier_crosswalks``. With ``patient_merge``, rows
+    filed under merged patient identifiers load for the surviving patient. Returns
     ``(table_name, row_count)`` for every written table.
     """
     if os.path.abspath(output_dir) == os.path.abspath(crosswalk_dir):
@@ -180,7 +182,10 @@ def build_cdm(spark: SparkSession, source_dir: str, output_dir: str, crosswalk_d
     work_dir = work_dir or new_work_dir(spark, "load")
     staging = os.path.join(work_dir, "staging")
     load_sources(spark, source_dir, staging)
-    load = CdmLoad(spark, staging, secret, site_id, crosswalk_dir=crosswalk_dir, work_dir=work_dir,
+    raw = load_raw(spark, staging)
+    if patient_merge is not None:
+        raw |= reattached_tables(raw, current_patients(patient_merge, raw["patient"]), os.path.join(work_dir, "reattached"))
+    load = CdmLoad(spark, staging, secret, site_id, crosswalk_dir=crosswalk_dir, work_dir=work_dir, raw=raw,
                    external_maps=external_maps, earlier_crosswalks=earlier_crosswalks)
     require_single_valued(load.maps.table, ("enc_type",))
     counts: list[tuple[str, int]] = []

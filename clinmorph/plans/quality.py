@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 
 from clinmorph.functions import expressions as X
 from clinmorph.functions import rules
+from clinmorph.operators.versions import ADDED, MATCHED, REMOVED, compare_rows, total
 from clinmorph.plans.codemaps import CodeMaps, multi_mapped_codes
 from clinmorph.sources.raw import blank_counts, table_path, typed_scan
 from clinmorph.sources.schemas import RAW, RAW_TABLES
+from clinmorph.sources.sinks import materialize_table, write_table
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -286,3 +288,22 @@ def lab_quarantine_rows(lab_component: DataFrame, lab_order: DataFrame, maps: Co
 
 def lab_quarantine(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- streamed against batch lab results -----------------------------------------
+
+def lab_result_drift(streamed: DataFrame, batch: DataFrame, differences_dir: str) -> DataFrame:
+    """Per lab test code, how the streamed and the batch lab result table agree, row numbers aside.
+
+    ``matched_rows`` are in both, ``missing_rows`` only in the batch table and
+    ``extra_rows`` only in the streamed one; copies count. The differing rows
+    are written to ``differences_dir`` with their side and number of copies.
+    """
+    compared = compare_rows(batch, streamed, ignore=("lab_result_cm_id",))
+    compared = materialize_table(compared, os.path.join(differences_dir, "compared"))
+    differing = compared.where("before_rows <> after_rows").select(
+        F.expr("IF(before_rows > after_rows, 'batch', 'stream')").alias("side"),
+        F.expr("abs(before_rows - after_rows)").alias("copies"), *[c for c in batch.columns if c != "lab_result_cm_id"])
+    write_table(differing, os.path.join(differences_dir, "differences"))
+    return compared.groupBy("lab_loinc").agg(
+        total(MATCHED).alias("matched_rows"), total(REMOVED).alias("missing_rows"), total(ADDED).alias("extra_rows"))

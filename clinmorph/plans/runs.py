@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.plans import analytics, audit, harmonize, identity, incremental, models, quality
+from clinmorph.plans import analytics, audit, harmonize, identity, incremental, models, quality, release
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
-from clinmorph.sources.raw import load_raw, source_scan, table_path
-from clinmorph.sources.schemas import CDM_TABLES, RAW_TABLES
+from clinmorph.sources.raw import external_lookup_scan, load_raw, source_scan, table_path
+from clinmorph.sources.schemas import CDM_TABLES, CROSSWALK, PATIENT_MERGE, RAW_TABLES
 from clinmorph.sources.sinks import checkpoint_root, file_stamp, materialize_table, new_work_dir
 from clinmorph.streaming import jobs as stream_jobs
 from clinmorph.streaming.runner import stream_table
@@ -226,6 +226,41 @@ def slip_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.slip_identity_clusters(charges)
 
 
+def reattach_merged_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Patient identifiers that the patient table lacks and where their rows go; writes the re-attached tables."""
+    raw = load_raw(spark, source_dir, ("patient", *identity.PATIENT_TABLES))
+    merges = external_lookup_scan(spark, table_path(source_dir, "patient_merge"), "parquet", PATIENT_MERGE)
+    work = new_work_dir(spark, "reattach")
+    current = identity.current_patients(merges, raw["patient"])
+    identity.reattached_tables(raw, current, work)
+    return identity.merged_patient_report(raw, current)
+
+
+# --- release of the research tables ------------------------------------------------
+
+def research_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return release.research_table_profile({name: load.stored_table(name) for name in CDM_TABLES})
+
+
+def disclosure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group sizes per source patient; kept apart like the crosswalk."""
+    load = new_load(spark, source_dir)
+    found = release.disclosure_risk(load.raw["patient"], load.stored_table("demographic"), load.patient_crosswalk())
+    return materialize_table(found, os.path.join(load.crosswalk_dir, "disclosure_risk"))
+
+
+def crosswalk_rotation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New research patient IDs under ``spark.clinmorph.new_secret`` or ``CLINMORPH_NEW_SECRET``."""
+    secret = spark.conf.get("spark.clinmorph.new_secret", None) or os.environ.get("CLINMORPH_NEW_SECRET")
+    if not secret or secret == run_secret(spark):
+        raise ValueError("new patient IDs need a new secret: set spark.clinmorph.new_secret or CLINMORPH_NEW_SECRET")
+    load, work = new_load(spark, source_dir), new_work_dir(spark, "rotation")
+    return release.rotate_patient_ids(
+        {name: load.stored_table(name) for name in CDM_TABLES}, {name: getattr(load, name)() for name in CROSSWALK},
+        secret, os.path.join(work, "research"), os.path.join(work, "crosswalks"))
+
+
 # --- analyses of the research tables -----------------------------------------------
 
 def encounter_volume(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -286,6 +321,12 @@ def dx_prefix_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.dx_prefix_cohort(new_load(spark, source_dir).rows("diagnosis"))
 
 
+def matched_controls(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    cohort = analytics.dx_prefix_cohort(load.rows("diagnosis"))
+    return analytics.matched_controls(cohort, load.stored_table("demographic"), load.encounter())
+
+
 def cohort_lab_followup(spark: SparkSession, source_dir: str) -> DataFrame:
     load = new_load(spark, source_dir)
     cohort = analytics.dx_prefix_cohort(load.rows("diagnosis"))

@@ -69,6 +69,9 @@ RAW = {
 
 RAW_TABLES = list(RAW)
 
+# Patient identifiers retired by a merge; kept by the registry office, apart from the extract's own tables.
+PATIENT_MERGE = _schema("retired_pat_id string, surviving_pat_id string")
+
 # Crosswalks between source keys and research keys; stored apart from the
 # research tables because together with the secret they re-identify patients.
 CROSSWALK = {
