@@ -39,6 +39,20 @@ def test_losses_match_plain_counts(spark):
             assert r.loss_difference == pytest.approx(want[0] - want[1])
 
 
+def test_each_of_very_many_words_has_its_own_count(spark):
+    say = lambda i: " ".join(f"w{i // 2 * 5000 + j}" for j in range(5000))  # each text twice, 1.5 million words and pairs
+    docs = spark.range(600).rdd.map(lambda r: (r.id, say(r.id))).toDF("doc_id long, text string")
+    got = score_documents(docs, spark.createDataFrame([(0,)], "doc_id long")).where("doc_id IN (0, 1, 2, 3)").collect()
+    alone = lambda count, total: (1 - PAIR_WEIGHT) * (count + 1) / (total + CELLS)
+    seen = -math.log(PAIR_WEIGHT + alone(1, 598 * 5000))
+    for r in got:
+        if r.doc_id in (2, 3):  # the first pair of a text follows the start of all texts
+            first = -math.log(PAIR_WEIGHT / 598 + alone(1, 598 * 5000))
+            assert r.background_loss == pytest.approx((first + 4999 * seen) / 5000)
+            assert r.target_loss == pytest.approx(-math.log(alone(0, 5000)))
+    assert len(got) == 4
+
+
 def test_unlabelled_documents_separate(spark):
     rnd = random.Random(8)
     say = lambda letters: " ".join("".join(rnd.choice(letters) for _ in range(2)) for _ in range(200))
