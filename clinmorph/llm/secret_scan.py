@@ -99,31 +99,24 @@ def _looks_random(value: Column, allowed: list[str]) -> Column:
     return verdict
 
 
-def secret_spans(text: Column, allowed: list[str] = ALLOWED) -> tuple[Column, Column]:
-    """Spans with a known shape, and random-looking strings outside of them.
+def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED) -> DataFrame:
+    """Adds ``known_secrets`` (spans with a known shape) and ``random_strings`` to every row.
 
     Each is an array of ``(start, order, end, kind, value)`` in code points,
-    ``end`` exclusive. The allow-list holds for random-looking strings only.
+    ``end`` exclusive. Random-looking strings are looked for in what the known
+    secrets leave of the text, so a key joined to one of them is found too. The
+    allow-list holds for random-looking strings only. NULL and empty texts have
+    no spans. Columns of these two names are replaced; rows are never dropped,
+    merged or shuffled.
     """
-    text = F.coalesce(text, F.lit(""))
+    text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.array_sort(F.concat(*[
         _matches(text, pattern, group, least, kind, k) for k, (kind, pattern, group, least) in enumerate(KNOWN_SHAPES)]))
-    loose = F.filter(_matches(text, CANDIDATE, 0, WINDOW, "entropy", len(KNOWN_SHAPES)),
-                     lambda s: _looks_random(s["value"], allowed))
-    return known, loose
-
-
-def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED) -> DataFrame:
-    """Adds ``known_secrets`` and ``random_strings`` (arrays of spans) to every row.
-
-    A random-looking string that touches a known secret is part of it and is
-    left out. NULL and empty texts have no spans. Columns of these two names
-    are replaced; rows are never dropped, merged or shuffled.
-    """
-    known, loose = secret_spans(F.col(text_col), allowed)
-    found = docs.withColumns({"known_secrets": known, "random_strings": loose})
-    return found.withColumn("random_strings", F.filter("random_strings", lambda s: ~F.exists(
-        "known_secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))
+    rest = F.aggregate("known_secrets", text, lambda left, s: F.overlay(
+        left, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1))
+    found = docs.withColumn("known_secrets", known).withColumn("__rest", rest)
+    loose = lambda pattern: _matches(F.col("__rest"), pattern, 0, WINDOW, "entropy", len(KNOWN_SHAPES))
+    return found.withColumn("random_strings", F.filter(loose(CANDIDATE), lambda s: _looks_random(s["value"], allowed))).drop("__rest")
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
