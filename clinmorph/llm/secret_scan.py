@@ -24,20 +24,30 @@ KNOWN_SHAPES = [
 ]
 #: A long run of the characters that encoded keys are made of.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+#: A part of such a run between the characters that also join words, judged by its own characters.
+PART = r"[A-Za-z0-9+]{20,}"
 WINDOW = 20
 #: (characters, least entropy in bits of some window), the first class that holds all characters applies.
+#: Of random keys of 20 characters, the shortest that count, at most about 3% stay below, of longer ones fewer.
+#: Letters of one case are mostly long words, as varied as random letters, so their bound is higher and misses more.
 CLASSES = [
     (string.digits, math.inf),
-    (string.digits + "abcdef", 3.0),
-    (string.digits + "ABCDEF", 3.0),
-    (string.ascii_letters, 4.1),
+    (string.digits + "abcdef", 2.9),
+    (string.digits + "ABCDEF", 2.9),
+    (string.ascii_lowercase, 4.1),
+    (string.ascii_uppercase, 4.1),
+    (string.ascii_uppercase + string.digits, 3.2),
+    (string.ascii_lowercase + string.digits, 3.35),
+    (string.ascii_letters, 3.5),
+    (string.ascii_letters + string.digits + "+", 3.6),
     (string.ascii_letters + string.digits + "+/_-", 3.7),
 ]
-#: Strings that look random but are public: UUIDs, alphabets, placeholders, file paths of plain words.
+#: Strings that look random but are public: UUIDs, alphabets, placeholders, file paths of plain words, words joined by capitals.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefghij|0123456789|example|placeholder",
     r"^/?[a-z]+([/_-][a-z]+)+/?$",
+    r"^([A-Z]|[a-z]{2,}[A-Z])[a-z]{2,}([A-Z][a-z]{2,}|As|At|By|Id|If|In|Is|Of|On|Or|To)*$",
 ]
 
 
@@ -104,10 +114,11 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = A
 
     Each is an array of ``(start, order, end, kind, value)`` in code points,
     ``end`` exclusive. Random-looking strings are looked for in what the known
-    secrets leave of the text, so a key joined to one of them is found too. The
-    allow-list holds for random-looking strings only. NULL and empty texts have
-    no spans. Columns of these two names are replaced; rows are never dropped,
-    merged or shuffled.
+    secrets leave of the text, so a key joined to one of them is found too. A run
+    joined by ``/``, ``_`` or ``-`` is judged as a whole, and if it does not look
+    random, each long part of it by itself. The allow-list holds for
+    random-looking strings only. NULL and empty texts have no spans. Columns of
+    these two names are replaced; rows are never dropped, merged or shuffled.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.array_sort(F.concat(*[
@@ -115,8 +126,13 @@ def find_secrets(docs: DataFrame, text_col: str = "text", allowed: list[str] = A
     rest = F.aggregate("known_secrets", text, lambda left, s: F.overlay(
         left, F.repeat(F.lit(" "), s["end"] - s["start"]), s["start"] + 1))
     found = docs.withColumn("known_secrets", known).withColumn("__rest", rest)
-    loose = lambda pattern: _matches(F.col("__rest"), pattern, 0, WINDOW, "entropy", len(KNOWN_SHAPES))
-    return found.withColumn("random_strings", F.filter(loose(CANDIDATE), lambda s: _looks_random(s["value"], allowed))).drop("__rest")
+    loose = lambda pattern, only="": F.filter(
+        _matches(F.col("__rest"), pattern, 0, WINDOW, "entropy", len(KNOWN_SHAPES)),
+        lambda s: s["value"].rlike(only) & _looks_random(s["value"], allowed))
+    found = found.withColumns({"__joined": loose(CANDIDATE, "[/_-]"), "random_strings": loose(PART)})
+    parts = F.filter("random_strings", lambda s: ~F.exists(
+        "__joined", lambda j: (j["start"] <= s["start"]) & (s["end"] <= j["end"])))
+    return found.withColumn("random_strings", F.array_sort(F.concat("__joined", parts))).drop("__rest", "__joined")
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[SECRET]") -> DataFrame:
