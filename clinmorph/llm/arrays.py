@@ -14,6 +14,7 @@ _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
 _BASE = int(_RANDOM.integers(1, 2**62)) * 2 + 1
 _PLACES = _RANDOM.integers(1, 2**62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 SEPARATOR = np.zeros(256, bool)
@@ -54,15 +55,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def words(ends: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words(ends: np.ndarray, data: np.ndarray, separator: np.ndarray = SEPARATOR) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, A-Z as a-z, and each text's offsets into them.
 
-    Words are runs of bytes other than space and ``\\t \\n \\v \\f \\r``. A
-    word's hash is a difference of prefix sums, divided by the power at its start.
+    Words are runs of bytes other than ``separator``, which by default are
+    space and ``\\t \\n \\v \\f \\r``. A word's hash is a difference of prefix sums, divided by the power at its start.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    inside = ~SEPARATOR[data]
+    inside = ~separator[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -93,3 +94,17 @@ def shingles(hashes: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray
         runs[starts[k]] = (own * _PLACES[:len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
     at = np.arange(offsets[-1]) + np.repeat(starts[:-1] - offsets[:-1], made)
     return mixed(runs[at]), offsets
+
+
+def part_hashes(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from each of the ascending places ``at`` on; letter case counts."""
+    out, most = np.zeros(len(at), np.uint64), CHUNK_BYTES // 2
+    for first in range(0, len(data), most):
+        a, b = np.searchsorted(at, (first, first + most)).tolist()
+        if a < b:
+            part, begin = data[first:first + most + width], at[a:b] - first
+            up, down = _power_tables(len(part))
+            sums = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(_EXACT_VALUES[part] * up, out=sums[1:])
+            out[a:b] = mixed((sums[begin + width] - sums[begin]) * down[begin])
+    return out
