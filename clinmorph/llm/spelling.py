@@ -90,20 +90,27 @@ def near_words(words: DataFrame) -> DataFrame:
     names = materialize_table(words.select("word").mapInArrow(_named, "id long, back long, word string"), f"{work}/names")
     edges = materialize_table(places.select("node", "letter", "child").distinct(), f"{work}/edges")
 
-    # An inserted letter is a deleted one seen from the other word.
+    # A step leads on by one letter or, at the end of a word, stays there. The edit and the first step are one
+    # join, because most replaced letters are a dead end right behind. An inserted letter is a deleted one seen
+    # from the other word.
+    ends = names.select(F.explode(F.array("id", "back")).alias("node"), F.col("id").alias("found"))
+    steps = materialize_table(edges.unionByName(ends.select(
+        "node", F.lit("").alias("letter"), F.col("node").alias("child"))), f"{work}/steps")
+    after = steps.select(F.col("node").alias("child"), F.col("letter").alias("next"), F.col("child").alias("reached"))
+    branches = edges.withColumnRenamed("letter", "other").join(after, "child").select("node", "other", "next", "reached")
+    branches = branches.unionByName(steps.select("node", F.lit("").alias("other"), F.col("letter").alias("next"), F.col("child").alias("reached")))
     state = ["word", "ahead", "left", "far"]
-    branches = edges.select("node", F.col("letter").alias("other"), F.col("child").alias("reached"))
-    replaced = places.join(branches, "node").where("other <> letter").select(*state, F.col("reached").alias("node"))
-    states = materialize_table(replaced.unionByName(places.select(*state, "node")), f"{work}/0")
-    ended = states.where(F.col("left") == 0).select("word", "node")
-    for level in range(1, LEVELS + 1):
+    states = places.withColumn("next", F.substring("ahead", 1, 1)).join(branches, ["node", "next"]).where("other <> letter").select(
+        *state, F.col("reached").alias("node"))
+    states = materialize_table(states, f"{work}/1")
+    ended = states.where(F.col("left") <= 1).select("word", "node")
+    for level in range(2, LEVELS + 1):
         going = states.where(F.col("left") >= level).withColumn("letter", F.substring("ahead", level, 1))
         states = materialize_table(going.join(edges, ["node", "letter"]).select(*state, F.col("child").alias("node")), f"{work}/{level}")
         ended = ended.unionByName(states.where(F.col("left") == level).select("word", "node"))
     tails = places.where("rest <> 0").select("node", F.col("rest").alias("far"), F.col("word").alias("found"))
     by_tail = states.where(F.col("left") > LEVELS).join(tails, ["node", "far"]).select("word", "found")
 
-    ends = names.select(F.explode(F.array("id", "back")).alias("node"), F.col("id").alias("found"))
     pairs = ended.join(ends, "node").select("word", "found").unionByName(by_tail).select(
         F.least("word", "found").alias("a"), F.greatest("word", "found").alias("b")).where("a <> b").distinct()
     spelled = lambda side, text: names.select(F.col("id").alias(side), F.col("word").alias(text))
