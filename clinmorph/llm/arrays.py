@@ -108,3 +108,17 @@ def part_hashes(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
             np.cumsum(_EXACT_VALUES[part] * up, out=sums[1:])
             out[a:b] = mixed((sums[begin + width] - sums[begin]) * down[begin])
     return out
+
+
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes, equal ones by place. Their leading bits and places
+    are sorted together as single numbers, which takes a fraction of the time of ``argsort``."""
+    if not len(values):
+        return np.zeros(0, np.int64)
+    bits, least = np.uint64(len(values).bit_length()), values.min()
+    unused = np.uint64(64 - int(values.max() - least).bit_length())
+    both = ((values - least) << min(unused, np.uint64(63)) >> bits << bits) | np.arange(len(values), dtype=np.uint64)
+    both.sort()
+    order = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    found = values[order]
+    return order[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else order

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.llm.arrays import mixed, part_hashes
+from clinmorph.llm.arrays import ascending, mixed, part_hashes
 from clinmorph.sources.raw import table_path
 from clinmorph.sources.sinks import materialize_table, new_work_dir
 
@@ -40,7 +40,7 @@ SLAB_TEXTS = 1 << 17
 #: Names that one task sorts at once, on average.
 PART_NAMES = 1 << 21
 MODULUS = 31
-COVER = np.isin(np.arange(MODULUS), (1, 5, 11, 24, 25, 27))
+COVER = np.array([1, 5, 11, 24, 25, 27])
 #: Bits kept of a name, by step. Names only narrow the search; first bytes decide it.
 STEP_BITS = (48, 48, 64)
 
@@ -101,8 +101,12 @@ class _Names:
 
     def __init__(self, hashes: np.ndarray, step: int):
         self.bits = STEP_BITS[step]
-        self.values, self.first, self.which, self.times = np.unique(
-            hashes >> np.uint64(64 - self.bits), return_index=True, return_inverse=True, return_counts=True)
+        order = ascending(hashes)
+        found = hashes[order] >> np.uint64(64 - self.bits)
+        new = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+        self.values, self.first, self.times = found[new], order[new], np.diff(np.append(new, len(found)))
+        self.which = np.empty(len(found), np.int64)
+        self.which[order] = np.repeat(np.arange(len(new)), self.times)
 
     def parts(self, slab: int, step: int, parts: int) -> Iterator[dict]:
         """The names by the ranges that the tasks own."""
@@ -129,6 +133,7 @@ class _Slab:
 
     def _inside(self, at: np.ndarray, width: int) -> np.ndarray:
         """The places from which on ``width`` bytes belong to one text."""
+        at = at[:np.searchsorted(at, len(self.data))]
         return at[at + width <= self.ends[np.searchsorted(self.ends, at, "right")]]
 
     def _answer(self, step: int, names: _Names) -> np.ndarray:
@@ -138,7 +143,7 @@ class _Slab:
         """The places and names of a step, from the answers to the steps before it."""
         width = self.length - 2 * MODULUS + 1
         if step == 0:
-            at = self._inside(np.flatnonzero(np.resize(COVER, len(self.data))), width)
+            at = self._inside((np.arange(0, len(self.data), MODULUS)[:, None] + COVER).ravel(), width)
             self.hashes = part_hashes(self.data, at, width)
             return at, _Names(self.hashes, 0)
         before, names = self.names(step - 1)
@@ -175,7 +180,7 @@ def _answers(step: int):
         rows = rows.sort_by("slab")
         lengths = rows.column("size").to_numpy()
         values = np.concatenate([_unpack(b) for b in rows.column("body")])
-        order = np.argsort(values, kind="stable")
+        order = ascending(values)
         same = values[order[1:]] == values[order[:-1]]
         marked = np.zeros(len(values), bool)
         marked[order[1:][same]] = True
@@ -235,7 +240,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, id_co
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     kind = texts.limit(0).toArrow().schema.field("id").type
     slabs = materialize_table(_slabs(texts), f"{work}/slabs")
-    names = (slabs.agg(F.sum("size")).first()[0] or 0) * int(COVER.sum()) // MODULUS
+    names = (slabs.agg(F.sum("size")).first()[0] or 0) * len(COVER) // MODULUS
     answers: list[DataFrame] = []
     with_answers = lambda: reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), answers, slabs).groupBy("slab")
     for step in range(3):

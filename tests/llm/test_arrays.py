@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from clinmorph.llm.arrays import chunks, shingles, words
+from clinmorph.llm.arrays import ascending, chunks, part_hashes, shingles, words
 
 
 def _lower(b):
@@ -44,3 +44,17 @@ def test_sliced_and_empty_columns():
     assert (first, ends.tolist(), bytes(data)) == (0, [0, 3, 5], b"b cdd")
     assert list(chunks(pa.array([], pa.binary()))) == []
     assert words(np.array([0, 0]), np.zeros(0, np.uint8))[1].tolist() == [0, 0]
+
+
+def test_ascending_keeps_equal_hashes_in_place():
+    rnd = np.random.default_rng(3)
+    for most in (1, 5, 2**40, 2**64 - 1):
+        for size in (0, 1, 1000):
+            values = rnd.integers(0, most, size, dtype=np.uint64, endpoint=True)
+            assert ascending(values).tolist() == np.argsort(values, kind="stable").tolist()
+
+
+def test_part_hashes_tell_letter_case_apart():
+    data = np.frombuffer(b"abcABCabc", np.uint8)
+    a, upper, b = part_hashes(data, np.array([0, 3, 6]), 3).tolist()
+    assert a == b != upper
