@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinmorph.operators.asof import last_known
 from clinmorph.operators.cooccurrence import pair_counts
 
 INPATIENT_TYPES = ["IP", "EI"]
@@ -362,3 +363,27 @@ def matched_controls(cohort: DataFrame, demographic: DataFrame, encounter: DataF
     dealt = candidates.join(sizes, ["sex", "born"]).where(F.col("rank") < F.col("__cases") * per_case).select(
         F.col("patid").alias("control_patid"), "sex", "born", (F.col("rank") % F.col("__cases")).alias("rank"))
     return dealt.join(cases, ["sex", "born", "rank"]).select("control_patid", F.col("patid").alias("case_patid"), "index_date")
+
+
+# --- treatment in context ----------------------------------------------------------------
+
+def _minute(day: str, time: str) -> F.Column:
+    """Whole minutes since 1970 of a research date and its ``HH:mm`` time."""
+    return F.unix_date(day) * F.lit(1440).cast("long") + F.substring(time, 1, 2).cast("int") * 60 + F.substring(time, 4, 2).cast("int")
+
+
+def lab_before_prescription(prescribing: DataFrame, lab_result: DataFrame) -> DataFrame:
+    """For every prescription, the patient's latest numeric result of each lab test when it was ordered.
+
+    Shows what the prescriber could know, for example the kidney function
+    before a drug that needs it. A result of the same minute is known, the
+    largest if there are several. Prescriptions of one patient and minute look
+    up the same results, so these are found once.
+    """
+    orders = prescribing.select("prescribingid", "patid", "order_date", _minute("order_date", "order_time").alias("at"))
+    results = lab_result.select("patid", "lab_loinc", _minute("result_date", "result_time").alias("at"),
+                                F.col("result_num").cast("double").alias("value"))
+    known = last_known(orders, results, "patid", "lab_loinc", "at", "value")
+    return orders.join(known, ["patid", "at"]).select(
+        "prescribingid", "lab_loinc", "value",
+        (F.unix_date("order_date") - F.floor(F.col("known_at") / 1440)).cast("int").alias("days_before"))

@@ -3,11 +3,13 @@
 Each ``sql/<job>.sql`` file computes the job's result independently of the
 Spark code, over the raw tables registered as views under their own names.
 ``${research_keys}`` stands for the shared crosswalk and encounter
-definitions; ``${secret}`` and ``${site_id}`` for the run parameters.
+definitions, ``${rows of <job>}`` for the result of another job, and
+``${secret}`` and ``${site_id}`` for the run parameters.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
@@ -23,7 +25,7 @@ def reference_sql(name: str, secret: str, site_id: str) -> str | None:
     path = SQL_DIR / f"{name}.sql"
     if name == SHARED or not path.exists():
         return None
-    text = path.read_text()
+    text = re.sub(r"\$\{rows of (\w+)\}", lambda m: f"({(SQL_DIR / f'{m[1]}.sql').read_text()})", path.read_text())
     if "${research_keys}" in text:
         shared = (SQL_DIR / f"{SHARED}.sql").read_text()
         shared = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))

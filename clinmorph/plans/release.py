@@ -1,16 +1,20 @@
-"""Jobs around the release of research tables: profile, disclosure risk and new patient IDs."""
+"""Jobs around the release of research tables: profile, disclosure risk, coarsened tables and new patient IDs."""
 
 from __future__ import annotations
 
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinmorph.operators.keys import pseudonym_ids
-from clinmorph.sources.sinks import materialize_table
+from clinmorph.sources.sinks import materialize_table, new_work_dir
+
+#: Patients who share all released values, at least.
+LEAST_GROUP = 11
+_NO_YEAR = -(1 << 31)
 
 
 def research_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -63,6 +67,58 @@ def disclosure_risk(patient: DataFrame, demographic: DataFrame, patient_crosswal
     return facts.join(sizes, "facts").select("pat_id", "group_size")
 
 
+def _cut_groups(facts: DataFrame, least: int) -> DataFrame:
+    """Cuts each group of ``facts(group, year, sexes, hispanics, races, n, open)`` in two, where one
+    fact allows it: between two years, or one text from all others. The most even cut is taken."""
+    texts = ["sexes", "hispanics", "races"]
+    none = F.lit(None)
+    values = facts.where("open").select("group", "n", F.inline(F.array(
+        F.struct(F.lit("").alias("fact"), F.col("year").alias("number"), none.cast("string").alias("text")),
+        *[F.struct(F.lit(c).alias("fact"), none.cast("int").alias("number"), F.col(c).alias("text")) for c in texts])))
+    sides = values.groupBy("group", "fact", "number", "text").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy("group", "fact")
+    up_to = whole.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sides = sides.withColumn("total", F.sum("n").over(whole)).withColumn("side", F.when(F.col("fact") == "", F.sum("n").over(up_to)).otherwise(F.col("n")))
+    smaller = F.least("side", F.col("total") - F.col("side"))
+    cuts = sides.where(smaller >= least).groupBy("group").agg(F.min(F.struct((-smaller).alias("order"), "fact", "number", "text")).alias("cut"))
+    inside = F.when(F.col("cut.fact") == "", F.col("year") <= F.col("cut.number"))
+    for c in texts:
+        inside = inside.when(F.col("cut.fact") == c, F.col(c) == F.col("cut.text"))
+    cut = facts.join(cuts, "group", "left")
+    return cut.select(F.concat("group", F.when(inside, "0").when(~inside, "1").otherwise("")).alias("group"),
+                      "year", *texts, "n", F.col("cut").isNotNull().alias("open"))
+
+
+def demographic_release(demographic: DataFrame, least: int = LEAST_GROUP) -> DataFrame:
+    """The demographic table in groups of at least ``least`` patients who share all released values.
+
+    A patient's facts are the year of birth and the sets of sex, ethnicity and
+    race values. All patients start as one group, and groups are cut in two
+    until no single fact can cut one with ``least`` patients on both sides.
+    Each round cuts all groups at once, over the counts of each combination of
+    facts; how many there are depends on the codes and not on the patients.
+    With fewer than ``least`` patients in all there are no rows.
+    """
+    texts = {"sexes": "sex", "hispanics": "hispanic", "races": "race"}
+    facts = ["year", *texts]
+    patients = demographic.groupBy("patid").agg(
+        F.coalesce(F.year(F.min("birth_date")), F.lit(_NO_YEAR)).alias("year"),
+        *[F.array_join(F.sort_array(F.collect_set(c)), "+").alias(name) for name, c in texts.items()])
+    work, rounds = new_work_dir(demographic.sparkSession, "release"), 0
+    patients = materialize_table(patients, f"{work}/patients")
+    groups = patients.groupBy(*facts).agg(F.count(F.lit(1)).alias("n")).select(F.lit("").alias("group"), *facts, "n", F.lit(True).alias("open"))
+    while True:
+        groups, rounds = materialize_table(_cut_groups(groups, least).coalesce(1), f"{work}/{rounds}"), rounds + 1
+        if groups.where("open").isEmpty():
+            break
+    year = lambda c: F.nullif(c, F.lit(_NO_YEAR))
+    released = groups.groupBy("group").agg(
+        F.sum("n").alias("n"), year(F.min("year")).alias("birth_year_from"), year(F.max("year")).alias("birth_year_to"),
+        *[F.sort_array(F.collect_set(c)).alias(f"all_{c}") for c in texts]).where(F.col("n") >= least).drop("n")
+    return patients.join(groups.select(*facts, "group"), facts).join(released, "group").select(
+        "patid", "birth_year_from", "birth_year_to", *[F.col(f"all_{c}").alias(c) for c in texts])
+
+
 def rotate_patient_ids(tables: dict[str, DataFrame], crosswalks: dict[str, DataFrame], new_secret: str,
                        research_dir: str, crosswalk_dir: str) -> DataFrame:
     """Gives every patient a new research ID, fixed by ``new_secret``, in all tables.

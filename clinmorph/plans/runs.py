@@ -243,6 +243,10 @@ def research_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return release.research_table_profile({name: load.stored_table(name) for name in CDM_TABLES})
 
 
+def demographic_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    return release.demographic_release(new_load(spark, source_dir).rows("demographic"))
+
+
 def disclosure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group sizes per source patient; kept apart like the crosswalk."""
     load = new_load(spark, source_dir)
@@ -343,6 +347,11 @@ def cohort_reidentify(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize_table(found, os.path.join(load.crosswalk_dir, "cohort_reidentify"))
 
 
+def lab_before_prescription(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return analytics.lab_before_prescription(load.stored_table("prescribing"), load.rows("lab_result"))
+
+
 def lab_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.lab_value_trend(new_load(spark, source_dir).rows("lab_result"))
 
@@ -414,6 +423,13 @@ def critical_lab_alerts_stream(spark: SparkSession, source_dir: str) -> DataFram
                                             os.path.join(base, "checkpoint"))
 
 
+def critical_lab_followup_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = new_work_dir(spark, "critical_lab_followup_stream")
+    return stream_jobs.load_missing_followups(
+        stream_table(spark, source_dir, "lab_component"), source_scan(spark, source_dir, "lab_order"),
+        source_scan(spark, source_dir, "visit"), os.path.join(base, "alerts"), os.path.join(base, "checkpoint"))
+
+
 # --- current state and audit -----------------------------------------------------------
 
 def lab_component_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

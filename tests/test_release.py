@@ -99,3 +99,31 @@ def test_drift_counts_copies_and_keeps_differing_rows(spark):
     assert {tuple(r) for r in report.collect()} == {("a", 1, 0, 2), ("b", 0, 1, 0), (None, 1, 0, 0), ("s", 0, 0, 1)}
     kept = spark.read.parquet(os.path.join(place, "differences")).select("side", "lab_loinc", "copies").collect()
     assert {tuple(r) for r in kept} == {("stream", "a", 2), ("batch", "b", 1), ("stream", "s", 1)}
+
+
+def test_released_groups_are_large_and_cannot_be_cut(spark):
+    rnd = random.Random(12)
+    rows, people = [], {}
+    for i in range(400):
+        born = None if i % 29 == 0 else dt.date(rnd.choice([1930, 1950, 1951, 1952, 1990]) + rnd.randrange(3), 5, 5)
+        races = sorted({rnd.choice(["05", "05", "05", "02", "03", "NI"]) for _ in range(rnd.choice([1, 1, 1, 2]))})
+        sex, hispanic = rnd.choice("FFMM") if i % 40 else None, rnd.choice("NNNNY")
+        people[i] = (born.year if born else -1, sex or "", hispanic, "+".join(races))
+        rows += [(i, born, sex, hispanic, r) for r in races * rnd.choice([1, 2])]
+    table = spark.createDataFrame(rows, "patid long, birth_date date, sex string, hispanic string, race string")
+    got = release.demographic_release(table).collect()
+    assert sorted(r.patid for r in got) == sorted(people)
+    groups = {}
+    for r in got:
+        groups.setdefault((r.birth_year_from, r.birth_year_to, tuple(r.sexes), tuple(r.hispanics), tuple(r.races)), []).append(people[r.patid])
+    assert len(groups) > 12
+    for values, members in groups.items():
+        years = sorted(m[0] for m in members)
+        assert len(members) >= 11 and (values[0] or -1, values[1] or -1) == (years[0], years[-1])
+        assert values[2:] == tuple(tuple(sorted({m[k] for m in members})) for k in (1, 2, 3))
+        sides = [sum(y <= cut for y in years) for cut in set(years)]
+        sides += [n for k in (1, 2, 3) for n in Counter(m[k] for m in members).values()]
+        assert all(min(n, len(members) - n) < 11 for n in sides)
+    again = release.demographic_release(table.repartition(7)).collect()
+    assert sorted(again, key=lambda r: r.patid) == sorted(got, key=lambda r: r.patid)
+    assert release.demographic_release(table.where("patid < 10")).collect() == []

@@ -1,5 +1,6 @@
 """Continuous loads agree with the batch jobs and survive a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from clinmorph.plans import runs
 from clinmorph.streaming import jobs
 from clinmorph.streaming.runner import stream_table
 from clinmorph.sources.raw import source_scan
+from clinmorph.sources.schemas import RAW
 
 
 def test_lab_stream_equals_batch_table_and_restart_adds_nothing(spark, sf0001):
@@ -79,3 +81,33 @@ def test_stream_over_a_folder_resumes_after_new_files(spark, sf0001):
     assert streamed.select(*body).exceptAll(batch.select(*body)).count() == 0
     assert batch.select(*body).exceptAll(streamed.select(*body)).count() == 0
     assert streamed.select("lab_result_cm_id").distinct().count() == streamed.count()
+
+
+def test_followup_alerts_are_raised_once_and_withdrawn(spark):
+    base = tempfile.mkdtemp(prefix="followups-")
+    at = lambda hour: dt.datetime(2024, 1, 1) + dt.timedelta(hours=hour)
+    orders = spark.createDataFrame([(n, n) for n in range(1, 7)], "order_proc_id long, pat_enc_csn_id long")
+    visits = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, None)], "pat_enc_csn_id long, pat_id string")
+
+    def arrive(*results):
+        rows = [{"order_proc_id": order, "component_id": 7, "result_status_c": status, "result_date": at(hour), "result_flag_c": flag,
+                 "update_date": at(updated)} for order, hour, flag, status, updated in results]
+        names = RAW["lab_component"].fieldNames()
+        table = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], RAW["lab_component"])
+        table.coalesce(1).write.mode("append").parquet(os.path.join(base, "lab_component.parquet"))
+
+    def run():
+        stand = jobs.load_missing_followups(stream_table(spark, base, "lab_component"), orders, visits, f"{base}/sink", f"{base}/checkpoint")
+        changes = spark.read.parquet(f"{base}/sink").select("order_proc_id", "raised").collect()
+        return {(r.order_proc_id, r.critical_time) for r in stand.collect()}, sorted((c.order_proc_id, c.raised) for c in changes)
+
+    arrive((1, 0, 6, 3, 0), (3, 0, 7, 3, 0), (4, 20, 1, 3, 20), (5, 1, 6, 3, 20), (6, 2, 1, 3, 20))
+    assert run() == (set(), [])  # nothing is due, or it was followed up
+    arrive((6, 3, 6, 1, 24))  # moves the clock to the moment at which the first alert is due
+    raised = [(1, True)]
+    assert run() == ({(1, at(0))}, raised)
+    assert run() == ({(1, at(0))}, raised)  # a restart repeats nothing
+    arrive((6, 4, 1, 3, 60))
+    assert run() == ({(1, at(0)), (5, at(1))}, [(1, True), (5, True)])
+    arrive((2, 23, 1, 3, 30))  # a late follow-up of the first
+    assert run() == ({(5, at(1))}, [(1, False), (1, True), (5, True)])
