@@ -19,6 +19,9 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
+#: Separates runs of ASCII letters and digits and of all characters beyond ASCII.
+PUNCTUATION = np.ones(256, bool)
+PUNCTUATION[48:58] = PUNCTUATION[65:91] = PUNCTUATION[97:123] = PUNCTUATION[128:] = False
 
 
 def chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -1,56 +1,49 @@
-"""Finding benchmark items in documents, small edits included.
+"""Finding benchmark items in documents, also where a few words were changed.
 
-A passage within k edits of an item leaves at least one of k + 1 pieces of
-the item untouched. So each item is cut into that many pieces, a rolling hash
-finds exact piece hits anywhere in a text, and only around hits is the edit
-distance computed, with Myers' bit-parallel method. Case, white space and
-ASCII punctuation are set aside on both sides.
+Texts are compared word by word, without case and ASCII punctuation. A passage
+within k edits of an item leaves at least one of k + 1 pieces of the item
+untouched. So each item is cut into that many pieces, hashes find exact piece
+hits anywhere in a text, and only around hits is the edit distance computed,
+with Myers' bit-parallel method.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.llm.arrays import _BYTE_VALUES, _power_tables, chunks, mixed
+from clinmorph.llm.arrays import _PLACES, PUNCTUATION, chunks, mixed, words
+from clinmorph.llm.files import locate
 from clinmorph.sources.raw import table_path
+from clinmorph.sources.sinks import child_names, new_work_dir
 
-#: Edits allowed as a share of an item's letters and digits.
-TOLERANCE = 0.04
-#: Items with fewer letters and digits (as bytes) say too little to be told from ordinary text.
-LEAST_BYTES = 20
-#: Items are matched in blocks of at most this many bytes, so what is broadcast at once is bounded.
+#: One word in this many may be replaced, dropped or added. Shorter items match word for word.
+WORDS_PER_EDIT = 8
+#: Words of a piece that are looked up.
+PIECE_WORDS = 8
+#: Items are matched in blocks of about this many bytes. A task holds one block at a time.
 BLOCK_BYTES = 4 << 20
 
-_KEPT = np.zeros(256, bool)
-_KEPT[48:58] = _KEPT[65:91] = _KEPT[97:123] = _KEPT[128:] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
+def edit_distance(masks: dict[int, int], length: int, text: list[int]) -> int:
+    """Fewest edits between an item of ``length`` words and any part of ``text``.
 
-def canonical(text: bytes) -> bytes:
-    """Letters, digits and non-ASCII bytes of a text, A-Z in lower case."""
-    data = np.frombuffer(text, np.uint8)
-    return _LOWER[data[_KEPT[data]]].tobytes()
-
-
-def edit_distance(masks: dict[int, int], length: int, text: bytes) -> int:
-    """Fewest edits between an item of ``length`` bytes and any part of ``text``.
-
-    ``masks`` has, for each byte value, a bit for each of its places in the
-    item. One column of the distance table is held as two bit vectors of its
-    vertical steps up and down, and updated for each byte of the text.
+    ``masks`` has, for each word, a bit for each of its places in the item. One
+    column of the distance table is held as two bit vectors of its vertical
+    steps up and down, and updated for each word of the text.
     """
     every, last = (1 << length) - 1, 1 << (length - 1)
     up, down, score = every, 0, length
     best = score
-    for byte in text:
-        same = masks.get(byte, 0)
+    for word in text:
+        same = masks.get(word, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right_up = down | (every & ~(diagonal | up))
         right_down = up & diagonal
@@ -65,104 +58,109 @@ def edit_distance(masks: dict[int, int], length: int, text: bytes) -> int:
     return best
 
 
+def _runs(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width`` successive words."""
+    n = max(len(hashes) - width + 1, 0)
+    return mixed(sum((hashes[j:j + n] * _PLACES[j] for j in range(width)), np.zeros(n, np.uint64)))
+
+
 class ItemBlock:
-    """Items of one block with the hashes of their pieces."""
+    """Items of one block, given as hashes of their words, with the hashes of their pieces by length."""
 
-    def __init__(self, items: list[tuple[int, bytes]], tolerance: float):
-        self.items = [(i, t, int(len(t) * tolerance)) for i, t in items]
-        self.width = min([len(t) // (k + 1) for _, t, k in self.items])
+    def __init__(self, items: list[tuple[int, np.ndarray]], words_per_edit: int):
+        self.items = [(i, own, len(own) // words_per_edit) for i, own in items]
         self.masks: dict[int, dict[int, int]] = {}
-        pieces = [(n, len(t) * j // (k + 1)) for n, (_, t, k) in enumerate(self.items) for j in range(k + 1)]
-        data = np.frombuffer(b"".join(self.items[n][1][a:a + self.width] for n, a in pieces), np.uint8)
-        hashes = _window_hashes(data, self.width)[::self.width]
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.pieces = hashes[order], np.array(pieces)[order]
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[hashes >> np.uint64(44)] = True
-
-    def distance(self, n: int, text: bytes) -> int:
-        item = self.items[n][1]
-        if item in text:
+        pieces: dict[int, list[tuple]] = defaultdict(list)
+        for n, (_, own, k) in enumerate(self.items):
+            width = min(len(own) // (k + 1), PIECE_WORDS)
+            runs = _runs(own, width)
+            pieces[width] += [(runs[at], n, at) for at in (len(own) * j // (k + 1) for j in range(k + 1))]
+        self.pieces = {}
+        for width, found in pieces.items():
+            hashes, *where = zip(*found)
+            hashes = np.array(hashes, np.uint64)
+            order, seen = np.argsort(hashes, kind="stable"), np.zeros(1 << 20, bool)
+            seen[hashes >> np.uint64(44)] = True
+            self.pieces[width] = hashes[order], np.array(where)[:, order], seen
+
+    def edits(self, n: int, at: int, first: int, end: int, text: np.ndarray) -> int:
+        """Fewest edits between item ``n`` and the words around place ``at`` of the text from ``first`` to ``end``."""
+        _, own, k = self.items[n]
+        if at >= first and at + len(own) <= end and np.array_equal(text[at:at + len(own)], own):
             return 0
+        near = text[max(first, at - k):min(end, at + len(own) + k)]
+        if k == 0 or np.isin(own, near).sum() < len(own) - k:
+            return k + 1
         if n not in self.masks:
             masks: dict[int, int] = defaultdict(int)
-            for place, byte in enumerate(item):
-                masks[byte] |= 1 << place
+            for place, word in enumerate(own.tolist()):
+                masks[word] |= 1 << place
             self.masks[n] = dict(masks)
-        return edit_distance(self.masks[n], len(item), text)
+        return edit_distance(self.masks[n], len(own), near.tolist())
 
-    def matches(self, ends: np.ndarray, data: np.ndarray) -> dict[int, dict[int, int]]:
-        """For texts given as canonical bytes: row -> item number -> fewest edits, within each item's tolerance."""
+    def matches(self, text: np.ndarray, starts: np.ndarray) -> dict[int, dict[int, int]]:
+        """For texts given as hashes of their words: row -> item number -> fewest edits, where that is within the item's budget."""
         found: dict[int, dict[int, int]] = defaultdict(dict)
-        hashes = _window_hashes(data, self.width)
-        at = np.flatnonzero(self.seen[hashes >> np.uint64(44)])
-        first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
-        hit = last > first
-        checked = set()
-        for start, a, b in zip(at[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
-            row = int(np.searchsorted(ends, start, "right")) - 1
-            for n, offset in self.pieces[a:b].tolist():
-                _, item, k = self.items[n]
-                if (row, n, start - offset) in checked or found[row].get(n) == 0:
-                    continue
-                checked.add((row, n, start - offset))
-                begin = max(int(ends[row]), start - offset - k)
-                edits = self.distance(n, data[begin:min(int(ends[row + 1]), start - offset + len(item) + k)].tobytes())
-                if edits <= min(k, found[row].get(n, k)):
-                    found[row][n] = edits
+        for width, (hashes, where, seen) in self.pieces.items():
+            runs = _runs(text, width)
+            at = np.flatnonzero(seen[runs >> np.uint64(44)])
+            first, last = (np.searchsorted(hashes, runs[at], side) for side in ("left", "right"))
+            hits = last - first
+            which = np.repeat(first - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+            at, (item, offset) = np.repeat(at, hits), where[:, which]
+            row = np.searchsorted(starts, at, "right") - 1
+            inside = at + width <= starts[row + 1]
+            for r, n, begin in np.unique(np.stack([row, item, at - offset])[:, inside], axis=1).T.tolist():
+                best = found[r].get(n, self.items[n][2] + 1)
+                edits = self.edits(n, begin, int(starts[r]), int(starts[r + 1]), text) if best else best
+                if edits < best:
+                    found[r][n] = edits
         return found
 
 
-def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    if len(data) < width:
-        return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up, out=sums[1:])
-    return mixed((sums[width:] - sums[:-width]) * down[:len(data) - width + 1])
-
-
-def _item_blocks(benchmark: DataFrame, item_col: str, text_col: str, tolerance: float) -> Iterator[ItemBlock]:
-    block, held = [], 0
-    rows = benchmark.where(F.col(text_col).isNotNull()).select(item_col, F.col(text_col).cast("binary"))
-    for item, text in rows.toLocalIterator():
-        text = canonical(text)
-        if len(text) < LEAST_BYTES:
-            continue
-        if held + len(text) > BLOCK_BYTES and block:
-            yield ItemBlock(block, tolerance)
-            block, held = [], 0
-        block.append((item, text))
-        held += len(text)
-    if block:
-        yield ItemBlock(block, tolerance)
-
-
-def match_benchmark(docs: DataFrame, benchmark: DataFrame, tolerance: float = TOLERANCE, text_col: str = "text",
+def _store_blocks(benchmark: DataFrame, item_col: str, text_col: str) -> list[str]:
+    """Writes the items as files of about ``BLOCK_BYTES`` and returns their paths."""
+    spark = benchmark.sparkSession
+    items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(text_col).cast("binary").alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    place = f"{new_work_dir(spark, 'benchmark')}/blocks"
+    items.repartition(1 + size // BLOCK_BYTES).write.parquet(place)
+    return [f"{place}/{name}" for name in sorted(child_names(spark, place)) if name.endswith(".parquet")]
+
+
+@lru_cache(maxsize=1)
+def _load_block(path: str, words_per_edit: int) -> ItemBlock:
+    store, place = locate(path)
+    rows = pq.read_table(place, filesystem=store)
+    split = [words(np.array([0, len(t)]), np.frombuffer(t, np.uint8), PUNCTUATION)[0] for t in rows.column("text").to_pylist()]
+    return ItemBlock([(i, own) for i, own in zip(rows.column("item").to_pylist(), split) if len(own)], words_per_edit)
+
+
+def match_benchmark(docs: DataFrame, benchmark: DataFrame, words_per_edit: int = WORDS_PER_EDIT, text_col: str = "text",
                     item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Adds ``benchmark_items``: an array of ``(item, edits)`` for the items that occur in the text.
 
-    An item occurs when some passage is within ``tolerance`` times its length
-    in edits. Whole texts are searched. NULL and empty texts, and items with
-    fewer than ``LEAST_BYTES`` letters and digits, match nothing. Rows are kept
-    as they are, repeated ones too, and are not shuffled; a column that is
-    already called ``benchmark_items`` is replaced.
+    An item occurs when some passage turns into it by replacing, dropping or
+    adding at most one word in ``words_per_edit``; one with fewer words has to
+    occur word for word. Words are runs of letters and digits, whatever their
+    case. Whole texts are searched for items of any length. NULL texts and
+    texts without words match nothing, on both sides. Rows are kept as they
+    are, repeated ones too, and are not shuffled; a column that is already
+    called ``benchmark_items`` is replaced.
     """
-    context = docs.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in _item_blocks(benchmark, item_col, item_text_col, tolerance)]
+    blocks = _store_blocks(benchmark, item_col, item_text_col)
     docs = docs.drop("benchmark_items")
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("item", pa.int64()), ("edits", pa.int64())]))
         for batch in batches:
             out: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for first, ends, data in chunks(batch.column(batch.num_columns - 1)):
-                kept = _KEPT[data]
-                ends = np.concatenate([[0], np.cumsum(kept)])[ends]
-                data = _LOWER[data[kept]]
-                for block in blocks:
-                    for row, items in block.value.matches(ends, data).items():
-                        out[first + row] += [{"item": block.value.items[n][0], "edits": k} for n, k in sorted(items.items())]
+            split = [(first, *words(ends, data, PUNCTUATION)) for first, ends, data in chunks(batch.column(batch.num_columns - 1))]
+            for path in blocks:
+                block = _load_block(path, words_per_edit)
+                for first, text, starts in split:
+                    for row, items in block.matches(text, starts).items():
+                        out[first + row] += [{"item": block.items[n][0], "edits": k} for n, k in sorted(items.items())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out, kind)],
                                              [*batch.schema.names[:-1], "benchmark_items"])
 
@@ -172,7 +170,7 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, tolerance: float = TO
 
 
 def leaked_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each benchmark item found in each document, with its number of edits."""
+    """Each benchmark item found in each document, with the number of words changed."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text")
     found = match_benchmark(docs, spark.read.parquet(table_path(source_dir, "benchmark")))
     return found.select("doc_id", F.explode("benchmark_items").alias("m")).select(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinmorph.llm.arrays import chunks, words
+from clinmorph.llm.arrays import PUNCTUATION, chunks, words
 from clinmorph.sources.raw import table_path
 from clinmorph.sources.sinks import materialize_table, new_work_dir
 
@@ -33,17 +33,13 @@ DOCUMENT_NODES = (16, 128)
 #: Terms whose products are summed as doubles, which stay exact for so many.
 EXACT_TERMS = 1 << 17
 
-#: Terms are runs of ASCII letters and digits and of all other characters beyond ASCII.
-_NO_TERM = np.ones(256, bool)
-_NO_TERM[48:58] = _NO_TERM[65:91] = _NO_TERM[97:123] = _NO_TERM[128:] = False
-
 
 def _blocks(queries: DataFrame, id_col: str, text_col: str) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """``(ids, distinct terms)`` of the queries, block by block."""
     ids, terms, held = [], [], 0
     rows = queries.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
     for row in rows.distinct().toLocalIterator():
-        own = np.unique(words(np.array([0, len(row.text)]), np.frombuffer(row.text, np.uint8), _NO_TERM)[0])
+        own = np.unique(words(np.array([0, len(row.text)]), np.frombuffer(row.text, np.uint8), PUNCTUATION)[0])
         if ids and held + len(own) > BLOCK_TERMS:
             yield ids, terms
             ids, terms, held = [], [], 0
@@ -61,7 +57,7 @@ def _vectors(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, ends, data in chunks(batch.column("text")):
-                found, starts = words(ends, data, _NO_TERM)
+                found, starts = words(ends, data, PUNCTUATION)
                 place = np.minimum(np.searchsorted(vocabulary, found), len(vocabulary) - 1)
                 owner = np.repeat(np.arange(len(ends) - 1), np.diff(starts))
                 known = vocabulary[place] == found
