@@ -23,6 +23,8 @@ SOURCE_WEIGHTS = (5, 2, 1)
 #: A document is repeated at most this often.
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
+#: A source has as many hash shards as leave each at least this many blocks, but at most ``SHARDS``, a power of two.
+SHARD_BLOCKS = 64
 SHARDS = 1024
 SEED = 20
 
@@ -93,16 +95,24 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_
     sized = materialize_table(sized, new_work_dir(spark, "mixture")).withColumn(
         "key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).withColumn(
         "place", F.xxhash64(F.lit(seed), "id")).withColumn("shard", F.pmod(F.col("place"), F.lit(shards)))
-    cells = sized.groupBy("key", "shard").agg(F.first("source").alias("source"), F.sum("size").alias("shard_size"))
+    cells = sized.groupBy("key", "shard").agg(F.first("source").alias("source"), F.sum("size").alias("cell_size"))
     sources = source_targets(cells.groupBy("key").agg(
-        F.first("source").alias("source"), F.sum("shard_size").alias("source_size")), weights, max_repeats)
+        F.first("source").alias("source"), F.sum("cell_size").alias("source_size")), weights, max_repeats)
     sources = sources.withColumn("blocks", F.round(F.sum("source_size").over(Window.partitionBy()) / block_words))
     quotas = apportion(sources, "target", "blocks", "source").drop("blocks", "source").withColumnRenamed("quota", "blocks")
-    quotas = apportion(cells.drop("source").join(quotas, "key"), "shard_size", "blocks", "shard", ("key",))
+    # Every cell belongs to one of the source's own shards, which are fewer for a small source.
+    fitting = F.greatest(F.lit(1), F.floor(F.col("source_size") / (SHARD_BLOCKS * block_words)))
+    own_shards = F.least(F.lit(shards), F.pow(F.lit(2), F.floor(F.log2(fitting)))).cast("long")
+    cells = materialize_table(cells.drop("source").join(quotas, "key").withColumn("cell", F.col("shard")).withColumn(
+        "shard", F.col("cell") % own_shards), new_work_dir(spark, "mixture-cells"))
+    per_shard = cells.groupBy("key", "shard", "source_size", "target", "blocks").agg(F.sum("cell_size").alias("shard_size"))
+    quotas = apportion(per_shard, "shard_size", "blocks", "shard", ("key",)).join(cells.select("key", "shard", "cell"), ["key", "shard"])
+    sized = sized.withColumnRenamed("shard", "cell")
     in_shard = Window.partitionBy("key", "shard").orderBy("place", "id", "size").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    placed = sized.join(quotas, ["key", "shard"]).withColumn("end", F.sum("size").over(in_shard)).withColumn(
-        "filled", F.least(F.col("quota") * block_words, max_repeats * F.col("shard_size")).cast("long"))
+    most = max_repeats * F.col("shard_size")
+    filled = F.when(F.col("target") < max_repeats * F.col("source_size"), F.least(F.col("quota") * block_words, most)).otherwise(most)
+    placed = sized.join(quotas, ["key", "cell"]).withColumn("end", F.sum("size").over(in_shard)).withColumn("filled", filled.cast("long"))
     rounds = F.coalesce(F.floor(F.try_divide("filled", "shard_size")), F.lit(0))
     rest = F.col("filled") - rounds * F.col("shard_size")
     part = F.greatest(F.lit(0), F.least(F.col("end"), rest) - (F.col("end") - F.col("size")))

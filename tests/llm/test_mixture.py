@@ -78,3 +78,13 @@ def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     only_empty = mix_sources(spark.createDataFrame([(1, None, None, None)], SCHEMA)).collect()
     assert [(r.size, r.target, r.taken) for r in only_empty] == [(0, 0.0, 0)]
+
+
+def test_small_sources_meet_their_targets_with_default_settings(spark):
+    sources = {"big": (20_000, 30), "limit50": (50, 10), "limit600": (600, 10), "limit2000": (2_000, 20), "small": (2_500, 10)}
+    rows = [(f"{s}{i}", "w " * words, s, "x") for s, (n, words) in sources.items() for i in range(n)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id string, text string, source string, size string")).groupBy("source").agg(
+        {"taken": "sum", "target": "max"}).collect()
+    for _, taken, target in sorted(got):
+        assert abs(taken - target) <= max(64, 0.02 * target), (sorted(got))
+    assert {s for s, taken, _ in got if taken == 3 * sources[s][0] * sources[s][1]} >= {"limit50", "limit600"}
