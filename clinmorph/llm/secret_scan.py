@@ -42,11 +42,13 @@ CLASSES = [
     (string.ascii_letters + string.digits + "+", 3.6),
     (string.ascii_letters + string.digits + "+/_-", 3.7),
 ]
-#: Strings that look random but are public: UUIDs, alphabets, placeholders, file paths of plain words, words joined by capitals.
+#: A part of a path, title or file name: words joined by capitals, abbreviations, years, dates, numbers with a few letters.
+PLAIN = r"(?:[0-9]{0,4}(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*[A-Z]{0,3}|[A-Z]+)[0-9]{0,4}|[A-Za-z]{0,3}[0-9]{1,8}|[A-Za-z0-9]{1,4})"
+#: Strings that look random but are public: UUIDs, alphabets, placeholders, plain parts joined in any way, words joined by capitals.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefghij|0123456789|example|placeholder",
-    r"^/?[a-z]+([/_-][a-z]+)+/?$",
+    rf"^[+/_-]*{PLAIN}(?:[+/_-]+{PLAIN})+[+/_-]*$",
     r"^([A-Z]|[a-z]{2,}[A-Z])[a-z]{2,}([A-Z][a-z]{2,}|As|At|By|Id|If|In|Is|Of|On|Or|To)*$",
 ]
 

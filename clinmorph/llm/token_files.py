@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinmorph.llm.files import locate
+from clinmorph.sources.sinks import child_names
 
 BLOCK_BYTES = 32 << 20
 
@@ -39,9 +40,12 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, dtype: str = "<u
     ``position`` numbers a file's documents from 0; ``n_tokens`` leaves out the
     separator, so two separators in a row enclose a document of 0 tokens.
     Tokens after the last separator are one more document, with ``closed``
-    false. Empty files have no documents. A file whose size is not a multiple
+    false. Empty files, and folders that are empty or missing, have no documents. A file whose size is not a multiple
     of the token width stops the job, as it is damaged or of another type.
     """
+    columns = "path string, position long, first_token long, n_tokens long, closed boolean"
+    if not child_names(spark, folder):
+        return spark.createDataFrame([], columns)
     width = np.dtype(dtype).itemsize
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "length")
     whole = F.when(F.col("length") % width == 0, F.col("length") / width).otherwise(
@@ -79,5 +83,4 @@ def count_tokens(spark: SparkSession, folder: str, end_id: int, dtype: str = "<u
                      pa.array(begins.astype(np.int64)), pa.array((stops - begins).astype(np.int64)), pa.array(closed)],
                     ["path", "position", "first_token", "n_tokens", "closed"])
 
-    return placed.repartition("path", "first").mapInArrow(
-        listed, "path string, position long, first_token long, n_tokens long, closed boolean")
+    return placed.repartition("path", "first").mapInArrow(listed, columns)

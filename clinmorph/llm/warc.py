@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clinmorph.llm.files import locate, write_whole
 from clinmorph.sources.raw import table_path
-from clinmorph.sources.sinks import materialize_table, new_work_dir
+from clinmorph.sources.sinks import child_names, materialize_table, new_work_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
@@ -96,6 +96,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                    archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Plans one record per page, payload the page's HTML in UTF-8; returns ``(archive, records)`` once run.
 
+    Only the archives that it names belong to the result: a task that ran twice may leave others in the folder.
+
     Of pages with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, the
     one with the largest id holds the payload and the others revisit it (rows
     that repeat that id hold it too). NULL HTML is an empty payload. Other
@@ -114,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         task = TaskContext.get()
         pages = (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
         for n, (archive, records) in enumerate(_archives((_record(p, date) for p in pages), archive_bytes)):
-            name = f"pages-{task.partitionId():06d}-{n:04d}.warc.zst"
+            name = f"pages-{task.partitionId():06d}-{task.taskAttemptId()}-{n:04d}.warc.zst"
             write_whole(f"{folder}/{name}", task.taskAttemptId(), archive)
             yield pa.RecordBatch.from_pydict({"archive": [name], "records": pa.array([records], pa.int64())})
 
@@ -194,18 +196,25 @@ def _parsed(record: bytes) -> dict:
             "payload_bytes": None if length is None else int(length), "payload": None if kind == "revisit" else payload}
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of every ``.warc.zst`` file in ``folder``: ``record_id``, ``record_type``,
+def read_archives(spark: SparkSession, folder: str, listed: DataFrame | None = None) -> DataFrame:
+    """One row per record of every ``.warc.zst`` file in ``folder``, or of those that ``listed(archive)`` names: ``record_id``, ``record_type``,
     ``target_uri``, ``refers_to``, ``payload_digest`` (SHA-1, hexadecimal), ``payload_bytes`` and
     ``payload`` (NULL for revisits).
 
     Archives are read record by record, so a task holds one record at a time.
     A damaged frame, header, length or digest stops the job with the file's
-    name; an archive without records, or a folder without archives, gives none.
+    name; an archive without records, or a folder that is missing or has no archives, gives none.
     """
+    columns = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, "
+               "payload binary")
+    if not child_names(spark, folder):
+        return spark.createDataFrame([], columns)
     schema = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("target_uri", pa.string()), ("refers_to", pa.string()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("path").repartition("path")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("path")
+    if listed is not None:
+        files = files.join(listed.select("archive"), F.element_at(F.split("path", "/"), -1) == F.col("archive"), "left_semi")
+    files = files.repartition("path")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
@@ -223,14 +232,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     raise DamagedArchive(f"{path}: {error}") from error
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.mapInArrow(read, "record_id string, record_type string, target_uri string, refers_to string, "
-                                  "payload_digest string, payload_bytes long, payload binary")
+    return files.mapInArrow(read, columns)
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archives every crawled page and returns the archives' index, as read back from them."""
     work = new_work_dir(spark, "warc")
-    materialize_table(write_archives(spark.read.parquet(table_path(source_dir, "pages")), f"{work}/archives"), f"{work}/list")
+    listed = materialize_table(write_archives(spark.read.parquet(table_path(source_dir, "pages")), f"{work}/archives"), f"{work}/list")
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d*)>$", 1).try_cast("long")
-    return read_archives(spark, f"{work}/archives").select(
+    return read_archives(spark, f"{work}/archives", listed).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

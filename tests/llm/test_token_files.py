@@ -37,3 +37,8 @@ def test_damaged_file_stops_the_job(spark, tmp_path):
     (tmp_path / "odd").write_bytes(b"abc")
     with pytest.raises(Exception, match="whole number of tokens"):
         count_tokens(spark, str(tmp_path), 9).collect()
+
+
+def test_folders_without_files_have_no_documents(spark, tmp_path):
+    assert count_tokens(spark, str(tmp_path), 9).collect() == []
+    assert count_tokens(spark, f"{tmp_path}/missing", 9).collect() == []

@@ -48,3 +48,16 @@ def test_pages_table(spark, sf0001):
     want = pages.selectExpr("page_id", "cast(octet_length(coalesce(html, '')) as bigint)", "sha1(cast(coalesce(html, '') as binary))")
     found = got.select("page_id", "payload_bytes", "payload_digest")
     assert found.exceptAll(want).count() == 0 and want.exceptAll(found).count() == 0
+
+
+def test_only_listed_archives_are_read(spark, tmp_path):
+    page = lambda i: spark.createDataFrame([(i, "u", "page", "x")], "page_id long, url string, html string, archive string")
+    write_archives(page(1), f"{tmp_path}/w").collect()  # stands for an attempt that was lost
+    listed = spark.createDataFrame(write_archives(page(2), f"{tmp_path}/w").collect(), "archive string, records long")
+    assert [r.record_id for r in read_archives(spark, f"{tmp_path}/w", listed).collect()] == ["<urn:page:2>"]
+    assert read_archives(spark, f"{tmp_path}/w").count() == 2
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert archive_pages(spark, str(tmp_path)).collect() == []
