@@ -387,3 +387,67 @@ def lab_before_prescription(prescribing: DataFrame, lab_result: DataFrame) -> Da
     return orders.join(known, ["patid", "at"]).select(
         "prescribingid", "lab_loinc", "value",
         (F.unix_date("order_date") - F.floor(F.col("known_at") / 1440)).cast("int").alias("days_before"))
+
+
+def condition_treatments(condition: DataFrame, prescribing: DataFrame) -> DataFrame:
+    """Patients who take a drug while they have a condition, per condition code and drug concept.
+
+    ``started`` counts those who began the drug on a day on which they had the
+    condition. An entry without an end goes on. A patient's overlapping
+    entries of one condition are merged first, so however often a condition is
+    noted, each prescription meets few periods of it.
+    """
+    without_end = F.lit("9999-12-31").cast("date")
+
+    def periods(rows: DataFrame, code: str, first: str, last: str) -> DataFrame:
+        spans = rows.select("patid", F.col(code).alias(code), F.col(first).alias("first"), F.coalesce(last, without_end).alias("last"))
+        return spans.where("first <= last").groupBy("patid", code, "first").agg(F.max("last").alias("last"))
+
+    earlier = Window.partitionBy("patid", "condition").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    up_to = Window.partitionBy("patid", "condition").orderBy("first")
+    held = periods(condition, "condition", "report_date", "resolve_date").withColumn(
+        "new", F.coalesce(F.col("first") > F.max("last").over(earlier), F.lit(True)).cast("int")).withColumn("period", F.sum("new").over(up_to))
+    held = held.groupBy("patid", "condition", "period").agg(F.min("first").alias("ill"), F.max("last").alias("well"))
+    taken = periods(prescribing, "rxnorm_cui", "start_date", "end_date")
+    meeting = held.join(taken, "patid").where("first <= well AND ill <= last")
+    per_patient = meeting.groupBy("condition", "rxnorm_cui", "patid").agg(F.max(F.col("first") >= F.col("ill")).alias("started"))
+    return per_patient.groupBy("condition", "rxnorm_cui").agg(_count().alias("patients"), F.count_if("started").alias("started"))
+
+
+def survival_by_diagnosis(diagnosis: DataFrame, encounter: DataFrame, death: DataFrame) -> DataFrame:
+    """Share of patients still alive each time one died, counted from the first diagnosis of a category.
+
+    Patients who did not die count as at risk until their last encounter. Only
+    one row per category and day reaches a window, however many patients it has.
+    """
+    category = F.substring(F.upper(F.trim(F.col("dx"))), 1, 3)
+    entered = diagnosis.select("patid", category.alias("category"), "admit_date").where(
+        (F.length("category") == 3) & F.col("admit_date").isNotNull()).groupBy("category", "patid").agg(F.min("admit_date").alias("entered"))
+    seen = encounter.groupBy("patid").agg(F.max("admit_date").alias("seen"))
+    died = death.groupBy("patid").agg(F.min("death_date").alias("died"))
+    time = F.date_diff(F.coalesce("died", "seen"), "entered")
+    left = entered.join(seen, "patid", "left").join(died, "patid", "left").select("category", time.alias("day"), F.col("died").isNotNull().alias("dead"))
+    days = left.where(F.col("day") >= 0).groupBy("category", "day").agg(_count().alias("n"), F.count_if("dead").alias("deaths"))
+    in_category = Window.partitionBy("category")
+    at_risk = F.sum("n").over(in_category.orderBy(F.desc("day")))
+    deaths = days.withColumn("at_risk", at_risk).where("deaths > 0")
+    survival = F.product(1 - F.col("deaths") / F.col("at_risk")).over(in_category.orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return deaths.select("category", "day", "at_risk", "deaths", survival.alias("survival"))
+
+
+def lab_unit_factors(lab_result: DataFrame) -> DataFrame:
+    """Estimated factor between a lab test's main unit and each other unit in which it is reported.
+
+    Three quantiles of the values in both units are divided by each other.
+    Nearly equal factors mean a clear conversion, and nearly 1 two spellings of
+    one unit; factors far apart mean that no factor fits. The quantiles come
+    from mergeable sketches, so values are read once and never sorted.
+    """
+    parts = (0.25, 0.5, 0.75)
+    units = lab_result.select("lab_loinc", "result_unit", F.col("result_num").cast("double").alias("value")).dropna().groupBy(
+        "lab_loinc", "result_unit").agg(_count().alias("n"), F.percentile_approx("value", list(parts), 10000).alias("q"))
+    main = units.groupBy("lab_loinc").agg(F.min(F.struct((-F.col("n")).alias("order"), "result_unit", "q")).alias("main"))
+    return units.join(main, "lab_loinc").where(F.col("result_unit") != F.col("main.result_unit")).select(
+        "lab_loinc", "result_unit", F.col("main.result_unit").alias("main_unit"), "n",
+        *[F.try_divide(F.col("main.q")[k], F.col("q")[k]).alias(f"factor_{int(part * 100)}") for k, part in enumerate(parts)])

@@ -2,7 +2,7 @@
 
 Each check counts violating rows; a correct load gives 0 everywhere. Dates are
 checked against the expected shifted dates of the same patient or encounter,
-so an unshifted or wrongly shifted date is caught.
+so an unshifted, wrongly shifted or lost date is caught.
 """
 
 from __future__ import annotations
@@ -64,52 +64,40 @@ def patients_missing(raw: dict[str, DataFrame], pxw: DataFrame) -> DataFrame:
     return _count(missing, "patient_missing_from_crosswalk")
 
 
-def _unexpected(actual: DataFrame, expected: DataFrame, keys: list[str], date_col: str) -> DataFrame:
-    """Rows of ``actual`` with a non-NULL date not among the expected (keys, date) pairs."""
-    a = actual.where(F.col(date_col).isNotNull()).select(*keys, F.col(date_col).alias("__d"))
-    e = expected.where(F.col(date_col).isNotNull()).select(*keys, F.col(date_col).alias("__d")).distinct()
-    return a.join(e, [*keys, "__d"], "left_anti")
+def _unexpected(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows of ``actual`` whose values in the columns of ``expected`` are in none of its rows, NULL equal to NULL."""
+    columns = expected.columns
+    renamed = expected.toDF(*[f"__{c}" for c in columns])
+    return actual.select(*columns).join(
+        renamed, reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]), "left_anti")
 
 
-def dates_not_shifted(tables: dict[str, DataFrame], raw: dict[str, DataFrame], xws: dict[str, DataFrame],
-                      hub: DataFrame) -> DataFrame:
+def dates_not_shifted(tables: dict[str, DataFrame], raw: dict[str, DataFrame], xws: dict[str, DataFrame]) -> DataFrame:
+    """Research rows whose dates, missing ones included, are not those of a source row plus the patient's offset.
+
+    Offsets come from the patient crosswalk and the visit's own patient, not from tables that the load derived.
+    """
     pxw, exw = xws["patient_crosswalk"], xws["encounter_crosswalk"]
+    shifted = lambda **dates: [shift_date(c, "date_shift").alias(name) for name, c in dates.items()]
     patients = raw["patient"].join(pxw, F.col("pat_id") == F.col("patid_ide"))
-    parts = [
-        _unexpected(tables["demographic"], patients.select(
-            "patid", shift_date("birth_date", "date_shift").alias("birth_date")), ["patid"], "birth_date"),
-        _unexpected(tables["death"], patients.select(
-            "patid", shift_date("death_date", "date_shift").alias("death_date")), ["patid"], "death_date"),
-    ]
-    visits = (raw["visit"].join(exw, F.col("pat_enc_csn_id") == F.col("encounterid_ide"))
-              .join(pxw, F.col("pat_id") == F.col("patid_ide"))
-              .select("encounterid", shift_date("contact_date", "date_shift").alias("admit_date"),
-                      shift_date("contact_date", "date_shift").alias("discharge_date")))
-    for c in ("admit_date", "discharge_date"):
-        parts.append(_unexpected(tables["encounter"], visits, ["encounterid"], c))
-    orders = raw["med_order"].join(hub, "pat_enc_csn_id").select(
-        "encounterid", shift_date("ordering_date", "date_shift").alias("order_date"),
-        shift_date(F.coalesce("order_start_time", "start_date", "order_inst", "ordering_date"),
-                   "date_shift").alias("start_date"),
-        shift_date("order_end_time", "date_shift").alias("end_date"))
-    for c in ("order_date", "start_date", "end_date"):
-        parts.append(_unexpected(tables["prescribing"], orders, ["encounterid"], c))
-    labs = (raw["lab_component"].join(raw["lab_order"].select("order_proc_id", "pat_enc_csn_id",
-                                                              F.col("ordering_date").alias("__ordered")),
-                                      "order_proc_id")
-            .join(hub, "pat_enc_csn_id")
-            .select("encounterid", shift_date("__ordered", "date_shift").alias("lab_order_date"),
-                    shift_date(F.coalesce("comp_obs_inst_tm", "result_date"), "date_shift").alias("specimen_date"),
-                    shift_date("result_date", "date_shift").alias("result_date")))
-    for c in ("lab_order_date", "specimen_date", "result_date"):
-        parts.append(_unexpected(tables["lab_result"], labs, ["encounterid"], c))
-    problems = (raw["problem"].join(pxw, F.col("pat_id") == F.col("patid_ide"))
-                .join(exw, F.col("problem_ept_csn") == F.col("encounterid_ide"))
-                .select("patid", "encounterid", shift_date("noted_date", "date_shift").alias("report_date"),
-                        shift_date("resolved_date", "date_shift").alias("resolve_date")))
-    for c in ("report_date", "resolve_date"):
-        parts.append(_unexpected(tables["condition"], problems, ["patid", "encounterid"], c))
-    return _sum_checks("date_not_shifted", parts)
+    visits = raw["visit"].select("pat_enc_csn_id", "pat_id", "contact_date").join(
+        exw, F.col("pat_enc_csn_id") == F.col("encounterid_ide")).join(pxw, F.col("pat_id") == F.col("patid_ide"))
+    owners = visits.select("pat_enc_csn_id", "encounterid", "date_shift")
+    started = F.coalesce("order_start_time", "start_date", "order_inst", "ordering_date")
+    ordered = raw["lab_order"].select("order_proc_id", "pat_enc_csn_id", "ordering_date").join(owners, "pat_enc_csn_id")
+    problems = raw["problem"].join(pxw, F.col("pat_id") == F.col("patid_ide")).join(exw, F.col("problem_ept_csn") == F.col("encounterid_ide"))
+    expected = {
+        "demographic": patients.select("patid", *shifted(birth_date="birth_date")),
+        "death": patients.select("patid", *shifted(death_date="death_date")),
+        "encounter": visits.select("encounterid", *shifted(admit_date="contact_date", discharge_date="contact_date")),
+        "prescribing": raw["med_order"].join(owners, "pat_enc_csn_id").select(
+            "encounterid", *shifted(order_date="ordering_date", start_date=started, end_date="order_end_time")),
+        "lab_result": raw["lab_component"].select("order_proc_id", "comp_obs_inst_tm", "result_date").join(ordered, "order_proc_id").select(
+            "encounterid", *shifted(lab_order_date="ordering_date", specimen_date=F.coalesce("comp_obs_inst_tm", "result_date"),
+                                    result_date="result_date")),
+        "condition": problems.select("patid", "encounterid", *shifted(report_date="noted_date", resolve_date="resolved_date")),
+    }
+    return _sum_checks("date_not_shifted", [_unexpected(tables[name], rows) for name, rows in expected.items()])
 
 
 ID_COLUMNS = {
@@ -132,14 +120,13 @@ def ids_out_of_range(tables: dict[str, DataFrame], xws: dict[str, DataFrame]) ->
     return _sum_checks("id_out_of_range", parts)
 
 
-def deid_audit(tables: dict[str, DataFrame], xws: dict[str, DataFrame], raw: dict[str, DataFrame],
-               hub: DataFrame) -> DataFrame:
+def deid_audit(tables: dict[str, DataFrame], xws: dict[str, DataFrame], raw: dict[str, DataFrame]) -> DataFrame:
     """Violation counts of every de-identification check."""
     checks = [
         source_keys_in_output(tables, raw),
         crosswalk_not_one_to_one(xws),
         patients_missing(raw, xws["patient_crosswalk"]),
-        dates_not_shifted(tables, raw, xws, hub),
+        dates_not_shifted(tables, raw, xws),
         ids_out_of_range(tables, xws),
     ]
     return reduce(DataFrame.unionByName, checks)

@@ -352,6 +352,20 @@ def lab_before_prescription(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.lab_before_prescription(load.stored_table("prescribing"), load.rows("lab_result"))
 
 
+def condition_treatments(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return analytics.condition_treatments(load.rows("condition"), load.rows("prescribing"))
+
+
+def survival_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return analytics.survival_by_diagnosis(load.rows("diagnosis"), load.encounter(), load.rows("death"))
+
+
+def lab_unit_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.lab_unit_factors(new_load(spark, source_dir).rows("lab_result"))
+
+
 def lab_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.lab_value_trend(new_load(spark, source_dir).rows("lab_result"))
 
@@ -443,7 +457,7 @@ def deid_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {name: load.stored_table(name) for name in CDM_TABLES}
     xws = {"patient_crosswalk": load.patient_crosswalk(), "encounter_crosswalk": load.encounter_crosswalk(),
            "provider_crosswalk": load.provider_crosswalk()}
-    return audit.deid_audit(tables, xws, load.raw, load.hub())
+    return audit.deid_audit(tables, xws, load.raw)
 
 
 # --- models ----------------------------------------------------------------------------

@@ -122,3 +122,18 @@ def test_cohort_followup_window(spark):
     got = {r.patid: (r.followups, r.first_followup_date) for r in A.cohort_lab_followup(cohort, labs, "L").collect()}
     assert got == {1: (2, D(2020, 1, 1)), 2: (0, None), 3: (1, D(2020, 8, 30))}
     assert A.most_common_loinc(labs) == "L"
+
+
+def test_unit_factors_recover_conversions(spark):
+    rnd = random.Random(11)
+    values = [rnd.uniform(2, 9) for _ in range(900)]
+    rows = [("glucose", "mmol/L", f"{v:.4f}") for v in values] + [("glucose", "mg/dL", f"{v * 18:.4f}") for v in values[:400]]
+    rows += [("glucose", "MMOL/L", f"{v:.4f}") for v in values[:300]] + [("glucose", "zero", "0")] * 5
+    rows += [("glucose", None, "1"), ("glucose", "mg/dL", None), (None, "x", "1"), ("one", "x", "1"), ("tie", "b", "4"), ("tie", "a", "2")]
+    got = {(r.lab_loinc, r.result_unit): r for r in A.lab_unit_factors(spark.createDataFrame(
+        rows, "lab_loinc string, result_unit string, result_num string")).collect()}
+    assert set(got) == {("glucose", "mg/dL"), ("glucose", "MMOL/L"), ("glucose", "zero"), ("tie", "b")}
+    for unit, factor, n in (("mg/dL", 1 / 18, 400), ("MMOL/L", 1, 300)):
+        r = got["glucose", unit]
+        assert r.main_unit == "mmol/L" and r.n == n and all(abs(f / factor - 1) < 0.15 for f in (r.factor_25, r.factor_50, r.factor_75))
+    assert got["glucose", "zero"].factor_50 is None and tuple(got["tie", "b"][2:]) == ("a", 1, 0.5, 0.5, 0.5)

@@ -69,7 +69,12 @@ def test_audit_catches_unshifted_dates_and_leaked_keys(spark, sf0001):
     tampered = dict(tables)
     tampered["encounter"] = tables["encounter"].withColumn("admit_date", F.date_add("admit_date", 1))
     tampered["death"] = tables["death"].withColumn("death_source", F.lit(leaked_id))
-    got = {r.check_name: r.violations for r in audit.deid_audit(tampered, xws, load.raw, load.hub()).collect()}
+    got = {r.check_name: r.violations for r in audit.deid_audit(tampered, xws, load.raw).collect()}
     assert got["date_not_shifted"] == tables["encounter"].where(F.col("admit_date").isNotNull()).count()
     assert got["source_key_in_output"] == tables["death"].count()
     assert got["id_out_of_range"] == 0
+    lost = F.when(F.col("encounterid") % 2 == 0, F.col("admit_date")).alias("admit_date")
+    tampered = tables | {"encounter": tables["encounter"].withColumn("admit_date", lost),
+                         "lab_result": tables["lab_result"].withColumns({c: F.date_add(c, 7) for c in ("lab_order_date", "specimen_date", "result_date")})}
+    got = {r.check_name: r.violations for r in audit.deid_audit(tampered, xws, load.raw).collect()}
+    assert got["date_not_shifted"] == tables["encounter"].where("encounterid % 2 = 1 AND admit_date IS NOT NULL").count() + tables["lab_result"].count()
