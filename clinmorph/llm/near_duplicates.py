@@ -252,7 +252,8 @@ def group_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, similarity: i
     ``component_id`` is the smallest id that links reach, a document's own
     included. NULL texts and texts without words have no shingles and no
     links. Repeated rows are copies of each other; a row with a NULL id gets
-    its copies' component and links others, but never names a component.
+    its copies' component but never names one, and a text that only such rows
+    hold links nothing.
     """
     work = new_work_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
