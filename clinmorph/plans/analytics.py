@@ -315,19 +315,25 @@ def concurrent_prescriptions(prescribing: DataFrame) -> DataFrame:
 
 # --- co-occurrence -----------------------------------------------------------------
 
+def _shared_items(held: DataFrame, item: str, least: int) -> DataFrame:
+    """The distinct rows of ``held(patid, item)`` whose item ``least`` patients hold. No other item can be in a pair that so many share."""
+    held = held.distinct()
+    return held.join(held.groupBy(item).agg(_count().alias("__n")).where(F.col("__n") >= least).select(item), item, "left_semi")
+
+
 def comorbidity_pairs(diagnosis: DataFrame, min_patients: int = 5) -> DataFrame:
     """Pairs of three-character diagnosis categories held together by at least ``min_patients`` patients."""
     category = F.substring(F.upper(F.trim(F.col("dx"))), 1, 3)
     held = diagnosis.where(F.col("dx").isNotNull()).select("patid", category.alias("cat")).where(
         F.length("cat") == 3)
-    pairs = pair_counts(held, "patid", "cat", "cat_a", "cat_b", "patients")
+    pairs = pair_counts(_shared_items(held, "cat", min_patients), "patid", "cat", "cat_a", "cat_b", "patients")
     return pairs.where(F.col("patients") >= min_patients)
 
 
 def provider_shared_patients(encounter: DataFrame, min_patients: int = 3) -> DataFrame:
     """Pairs of providers who have seen at least ``min_patients`` of the same patients."""
     seen = encounter.select("patid", "providerid")
-    pairs = pair_counts(seen, "patid", "providerid", "providerid_a", "providerid_b", "shared_patients")
+    pairs = pair_counts(_shared_items(seen, "providerid", min_patients), "patid", "providerid", "providerid_a", "providerid_b", "shared_patients")
     return pairs.where(F.col("shared_patients") >= min_patients)
 
 
