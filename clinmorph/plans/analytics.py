@@ -321,12 +321,15 @@ def _shared_items(held: DataFrame, item: str, least: int) -> DataFrame:
     return held.join(held.groupBy(item).agg(_count().alias("__n")).where(F.col("__n") >= least).select(item), item, "left_semi")
 
 
+def diagnosis_categories(diagnosis: DataFrame) -> DataFrame:
+    """``(patid, cat)`` per diagnosis row: the first three characters of its code, where it has as many."""
+    category = F.substring(F.upper(F.trim(F.col("dx"))), 1, 3)
+    return diagnosis.where(F.col("dx").isNotNull()).select("patid", category.alias("cat")).where(F.length("cat") == 3)
+
+
 def comorbidity_pairs(diagnosis: DataFrame, min_patients: int = 5) -> DataFrame:
     """Pairs of three-character diagnosis categories held together by at least ``min_patients`` patients."""
-    category = F.substring(F.upper(F.trim(F.col("dx"))), 1, 3)
-    held = diagnosis.where(F.col("dx").isNotNull()).select("patid", category.alias("cat")).where(
-        F.length("cat") == 3)
-    pairs = pair_counts(_shared_items(held, "cat", min_patients), "patid", "cat", "cat_a", "cat_b", "patients")
+    pairs = pair_counts(_shared_items(diagnosis_categories(diagnosis), "cat", min_patients), "patid", "cat", "cat_a", "cat_b", "patients")
     return pairs.where(F.col("patients") >= min_patients)
 
 

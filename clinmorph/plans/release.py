@@ -1,4 +1,5 @@
-"""Jobs around the release of research tables: profile, disclosure risk, coarsened tables and new patient IDs."""
+"""Jobs around the release of research tables: profile, disclosure risk, coarsened tables, counts for
+publication, new patient IDs and study copies."""
 
 from __future__ import annotations
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinmorph.operators.keys import pseudonym_ids
+from clinmorph.operators.keys import pseudonym_ids, row_ids
+from clinmorph.plans.analytics import diagnosis_categories
+from clinmorph.plans.later_loads import ROW_NUMBERS
 from clinmorph.sources.sinks import materialize_table, new_work_dir
 
 #: Patients who share all released values, at least.
@@ -119,6 +122,49 @@ def demographic_release(demographic: DataFrame, least: int = LEAST_GROUP) -> Dat
         "patid", "birth_year_from", "birth_year_to", *[F.col(f"all_{c}").alias(c) for c in texts])
 
 
+def _published(counts: DataFrame, above: list[str], key: str, least: int) -> DataFrame:
+    """The rows of ``counts`` that can be shown next to the total of their group ``above``.
+
+    Rows of fewer than ``least`` patients are withheld. A single one could be
+    worked out from the total, so the smallest others follow until two or more
+    rows are withheld that hold ``least`` patients together. In order of size,
+    the withheld rows thus come first.
+    """
+    group = Window.partitionBy(*above)
+    smaller = group.orderBy("patients", F.col(key).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    hidden = (F.count(F.lit(1)).over(smaller) >= 2) & (F.sum("patients").over(smaller) >= least)
+    marked = counts.withColumn("__shown", (F.col("patients") >= least) & ((F.min("patients").over(group) >= least) | hidden))
+    return marked.where("__shown").drop("__shown")
+
+
+def diagnosis_counts_release(diagnosis: DataFrame, demographic: DataFrame, least: int = LEAST_GROUP) -> DataFrame:
+    """Patients per diagnosis category (level 1), also by sex (2) and by sex and decade of birth (3).
+
+    No count below ``least`` is shown, nor can one be worked out by taking the
+    others from their total. Patients without a demographic row are not
+    counted. A patient has one sex (the smallest value) and one decade, so
+    each level adds up to the one above.
+    """
+    born = (F.floor(F.year(F.min("birth_date")) / 10) * 10).cast("int")
+    people = demographic.groupBy("patid").agg(F.min("sex").alias("sex"), born.alias("decade"))
+    held = diagnosis_categories(diagnosis).withColumnRenamed("cat", "category").distinct().join(people, "patid")
+    cells = held.groupBy("category", "sex", "decade").agg(F.count(F.lit(1)).alias("patients"))
+    cells = materialize_table(cells, os.path.join(new_work_dir(diagnosis.sparkSession, "counts"), "cells"))
+
+    def added_up(*by: str) -> DataFrame:
+        return cells.groupBy(*by).agg(F.sum("patients").alias("patients"))
+
+    categories = added_up("category").where(F.col("patients") >= least)
+    sexes = _published(added_up("category", "sex").join(categories.select("category"), "category", "left_semi"),
+                       ["category"], "sex", least)
+    shown = sexes.select(F.col("category").alias("__category"), F.col("sex").alias("__sex"))
+    under = cells.join(shown, (F.col("category") == F.col("__category")) & F.col("sex").eqNullSafe(F.col("__sex")), "left_semi")
+    decades = _published(under, ["category", "sex"], "decade", least)
+    levels = [rows.withColumn("level", F.lit(n)) for n, rows in enumerate((categories, sexes, decades), 1)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels).select(
+        "level", "category", "sex", "decade", "patients")
+
+
 def rotate_patient_ids(tables: dict[str, DataFrame], crosswalks: dict[str, DataFrame], new_secret: str,
                        research_dir: str, crosswalk_dir: str) -> DataFrame:
     """Gives every patient a new research ID, fixed by ``new_secret``, in all tables.
@@ -152,3 +198,50 @@ def rotate_patient_ids(tables: dict[str, DataFrame], crosswalks: dict[str, DataF
     mapping = ids.join(counts, "new_patid", "left").select(
         "old_patid", "new_patid", F.coalesce("n", F.lit(0)).cast("long").alias("research_rows"))
     return materialize_table(mapping, os.path.join(crosswalk_dir, "patient_rotation"))
+
+
+#: IDs that link the research tables; a study gets its own.
+LINKING_IDS = ("patid", "encounterid", "providerid")
+
+
+def study_extract(tables: dict[str, DataFrame], cohort: DataFrame, study_secret: str, extract_dir: str,
+                  mapping_dir: str) -> DataFrame:
+    """Writes a study's own copy of the research tables, with the rows of its cohort only.
+
+    Patients, encounters and providers get study IDs that follow from
+    ``study_secret``, so the copies of two studies cannot be joined by ID. Row
+    numbers start at 1 in each table, in an order that only the secret
+    explains. All else stays as it is. ``mapping_dir`` gets a table per ID,
+    and one per table with row numbers, that leads back from the study's
+    numbers to the old ones; keep it apart from the extract.
+
+    One row per table: ``row_count`` and distinct ``patients`` of the extract.
+    """
+    if not study_secret:
+        raise ValueError("a study secret is required")
+    if os.path.abspath(extract_dir) == os.path.abspath(mapping_dir):
+        raise ValueError("the mapping to old IDs must be stored apart from the extract")
+    spark = cohort.sparkSession
+    work, chosen = new_work_dir(spark, "study"), cohort.select("patid").distinct()
+    kept = {name: materialize_table(rows.join(chosen, "patid", "left_semi").select(*rows.columns), os.path.join(work, name))
+            for name, rows in tables.items()}
+    mappings = {}
+    for column in LINKING_IDS:
+        used = [rows.select(column) for rows in kept.values() if column in rows.columns]
+        if used:
+            ids = reduce(DataFrame.unionByName, used).where(F.col(column).isNotNull()).distinct()
+            mappings[column] = materialize_table(pseudonym_ids(ids, column, study_secret, out=f"study_{column}"),
+                                                 os.path.join(mapping_dir, column))
+    counts = []
+    for name, rows in kept.items():
+        new_ids = {column: mappings[column] for column in LINKING_IDS if column in rows.columns}
+        number = ROW_NUMBERS.get(name)
+        if number:
+            numbered = row_ids(rows.select(number), f"study_{number}", study_secret, 1, None, key_cols=[number], unique=True)
+            new_ids[number] = materialize_table(numbered, os.path.join(mapping_dir, name))
+        copy = rows
+        for column, mapping in new_ids.items():
+            copy = copy.join(mapping, column, "left").drop(column).withColumnRenamed(f"study_{column}", column)
+        stored = materialize_table(copy.select(*rows.columns), os.path.join(extract_dir, name))
+        counts.append((name, *stored.agg(F.count(F.lit(1)), F.count_distinct("patid")).first()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, patients bigint")

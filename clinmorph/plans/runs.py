@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.plans import analytics, audit, harmonize, identity, incremental, models, quality, release
+from clinmorph.plans import analytics, audit, harmonize, identity, incremental, linkage, models, quality, release
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import external_lookup_scan, load_raw, source_scan, table_path
@@ -236,6 +236,13 @@ def reattach_merged_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.merged_patient_report(raw, current)
 
 
+def duplicate_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of patients to review before the load gives one person two research IDs."""
+    raw = load_raw(spark, source_dir, ("patient", "patient_race", "visit", "visit_dx", "problem"))
+    merges = external_lookup_scan(spark, table_path(source_dir, "patient_merge"), "parquet", PATIENT_MERGE)
+    return linkage.duplicate_patients(linkage.patient_facts(raw, merges))
+
+
 # --- release of the research tables ------------------------------------------------
 
 def research_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,6 +254,22 @@ def demographic_release(spark: SparkSession, source_dir: str) -> DataFrame:
     return release.demographic_release(new_load(spark, source_dir).rows("demographic"))
 
 
+def diagnosis_counts_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    load = new_load(spark, source_dir)
+    return release.diagnosis_counts_release(load.rows("diagnosis"), load.rows("demographic"))
+
+
+def study_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A study's copy of the research tables under ``spark.clinmorph.study_secret`` or ``CLINMORPH_STUDY_SECRET``."""
+    secret = spark.conf.get("spark.clinmorph.study_secret", None) or os.environ.get("CLINMORPH_STUDY_SECRET")
+    if not secret or secret == run_secret(spark):
+        raise ValueError("a study needs a secret of its own: set spark.clinmorph.study_secret or CLINMORPH_STUDY_SECRET")
+    load, work = new_load(spark, source_dir), new_work_dir(spark, "study_extract")
+    tables = {name: load.stored_table(name) for name in CDM_TABLES}
+    return release.study_extract(tables, analytics.dx_prefix_cohort(tables["diagnosis"]), secret,
+                                 os.path.join(work, "extract"), os.path.join(work, "mapping"))
+
+
 def disclosure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group sizes per source patient; kept apart like the crosswalk."""
     load = new_load(spark, source_dir)

@@ -21,6 +21,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     session.conf.set("spark.clinmorph.secret", "a secret made up for the tests")
+    session.conf.set("spark.clinmorph.new_secret", "another secret made up for the tests")
+    session.conf.set("spark.clinmorph.study_secret", "a study's secret made up for the tests")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clinmorph-test-"))
     yield session

@@ -127,3 +127,71 @@ def test_released_groups_are_large_and_cannot_be_cut(spark):
     again = release.demographic_release(table.repartition(7)).collect()
     assert sorted(again, key=lambda r: r.patid) == sorted(got, key=lambda r: r.patid)
     assert release.demographic_release(table.where("patid < 10")).collect() == []
+
+
+def _allowed(counts, least):
+    """Shown and withheld keys of one group, counted out one by one."""
+    order = sorted(counts, key=lambda k: (counts[k], k is not None, k or 0))
+    held = [k for k in order if counts[k] < least]
+    for k in order:
+        if held and k not in held and (len(held) < 2 or sum(counts[h] for h in held) < least):
+            held.append(k)
+    return set(counts) - set(held)
+
+
+def test_published_counts_cannot_be_worked_out(spark):
+    rnd = random.Random(21)
+    people = [(i, rnd.choice(["F", "F", "M", "M", "UN"]) if i % 9 else None,
+               dt.date(rnd.choice([1931, 1940, 1949, 1950, 1960, 1975]), 1, 1) if i % 31 else None) for i in range(900)]
+    demographic = spark.createDataFrame(people + people[:50], "patid long, sex string, birth_date date")
+    held = [(rnd.randrange(950), rnd.choice(["250.1", " 250", "v10.2", "V10", "401.9", "401", "401", "12", None]) if i % 50 else f"E{i // 50 % 7}5.1")
+            for i in range(1500)]
+    got = {tuple(r) for r in release.diagnosis_counts_release(spark.createDataFrame(held, "patid long, dx string"), demographic).collect()}
+    facts = {i: (sex, born and born.year // 10 * 10) for i, sex, born in people}
+    members = {}
+    for i, dx in held:
+        category = (dx or "").strip().upper()[:3]
+        if len(category) == 3 and i in facts:
+            members.setdefault(category, set()).add(i)
+    expected = set()
+    for category, ids in members.items():
+        if len(ids) < 11:
+            continue
+        expected.add((1, category, None, None, len(ids)))
+        sexes = Counter(facts[i][0] for i in ids)
+        for sex in _allowed(sexes, 11):
+            expected.add((2, category, sex, None, sexes[sex]))
+            decades = Counter(facts[i][1] for i in ids if facts[i][0] == sex)
+            expected |= {(3, category, sex, d, decades[d]) for d in _allowed(decades, 11)}
+    assert got == expected and {r[0] for r in got} == {1, 2, 3} and len(members) > len([r for r in got if r[0] == 1])
+
+
+def test_study_copy_leads_back_to_the_cohort_only_with_its_mapping(spark):
+    tables = {
+        "encounter": spark.createDataFrame([(100 + i, i % 5, 7 + i % 2) for i in range(20)], "encounterid long, patid long, providerid long"),
+        "diagnosis": spark.createDataFrame([(5000 + i, i % 5, 100 + i % 20, None, "x") for i in range(40)],
+                                           "diagnosisid long, patid long, encounterid long, providerid long, dx string"),
+        "death": spark.createDataFrame([(4, "L")], "patid long, death_source string"),
+    }
+    cohort = spark.createDataFrame([(1,), (3,), (3,), (77,)], "patid long")
+
+    def extract(secret):
+        base = tempfile.mkdtemp(prefix="study-")
+        report = release.study_extract(tables, cohort, secret, f"{base}/extract", f"{base}/mapping").collect()
+        return {tuple(r) for r in report}, {n: spark.read.parquet(f"{base}/extract/{n}") for n in tables}, f"{base}/mapping"
+
+    report, copies, mapping = extract("made-up study")
+    assert report == {("encounter", 8, 2), ("diagnosis", 16, 2), ("death", 0, 0)}
+    back = {c: {r[f"study_{c}"]: r[c] for r in spark.read.parquet(f"{mapping}/{c}").collect()} for c in release.LINKING_IDS}
+    back["diagnosisid"] = {r.study_diagnosisid: r.diagnosisid for r in spark.read.parquet(f"{mapping}/diagnosis").collect()}
+    for name, rows in tables.items():
+        assert copies[name].columns == rows.columns
+        old = Counter(tuple(back[c].get(v) if c in back else v for c, v in r.asDict().items()) for r in copies[name].collect())
+        assert old == Counter(map(tuple, rows.where("patid IN (1, 3)").collect()))
+    numbers = {r.diagnosisid for r in copies["diagnosis"].collect()}
+    assert numbers == set(range(1, 17)) and [back["diagnosisid"][n] for n in range(1, 17)] != sorted(back["diagnosisid"].values())
+    again, other = extract("made-up study")[1], extract("another study")[1]
+    assert set(again["encounter"].collect()) == set(copies["encounter"].collect())
+    assert not {r.patid for r in other["encounter"].collect()} & {r.patid for r in copies["encounter"].collect()}
+    with pytest.raises(ValueError, match="study secret"):
+        extract("")
