@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmorph.plans import analytics, audit, harmonize, identity, incremental, linkage, models, quality, release
+from clinmorph.plans import analytics, audit, feeds, harmonize, identity, incremental, linkage, models, quality, release
 from clinmorph.plans import load as load_mod
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import external_lookup_scan, load_raw, source_scan, table_path
@@ -204,6 +204,10 @@ def events_after_death(spark: SparkSession, source_dir: str) -> DataFrame:
                                       source_scan(spark, source_dir, "visit"))
 
 
+def feed_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return feeds.feed_breaks(feeds.daily_rows(load_raw(spark, source_dir, tuple(feeds.FEED_DATES))))
+
+
 def implausible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.implausible_dates(load_raw(spark, source_dir))
 
