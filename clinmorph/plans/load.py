@@ -33,13 +33,14 @@ class CdmLoad:
     kept elsewhere. ``earlier_crosswalks`` is the crosswalk folder of an
     earlier load: its rows are kept as they are and only new patients, visits
     and providers get keys, so research IDs and date offsets stay the same
-    from load to load.
+    from load to load. Patients in ``withdrawn(pat_id)`` get no keys, nor do
+    their visits, so none of their rows is loaded.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, secret: str, site_id: str,
                  crosswalk_dir: str | None = None, work_dir: str | None = None,
                  raw: dict[str, DataFrame] | None = None, external_maps: dict[str, DataFrame] | None = None,
-                 earlier_crosswalks: str | None = None):
+                 earlier_crosswalks: str | None = None, withdrawn: DataFrame | None = None):
         if not secret:
             raise ValueError("a secret is required")
         self.spark = spark
@@ -54,6 +55,7 @@ class CdmLoad:
             raise ValueError("extended crosswalks need a folder of their own")
         self.raw = raw if raw is not None else load_raw(spark, source_dir)
         self.external_maps = external_maps or {}
+        self.withdrawn = withdrawn
         self._stored: dict[str, DataFrame] = {}
         self._maps: CodeMaps | None = None
 
@@ -80,12 +82,16 @@ class CdmLoad:
 
         return self._store(name, build, self.crosswalk_dir)
 
+    def _consenting(self, table: str) -> DataFrame:
+        rows = self.raw[table]
+        return rows if self.withdrawn is None else rows.join(self.withdrawn, "pat_id", "left_anti")
+
     def patient_crosswalk(self) -> DataFrame:
-        return self._crosswalk("patient_crosswalk", self.raw["patient"], crosswalks.patient_crosswalk,
+        return self._crosswalk("patient_crosswalk", self._consenting("patient"), crosswalks.patient_crosswalk,
                                incremental.extend_patient_crosswalk)
 
     def encounter_crosswalk(self) -> DataFrame:
-        return self._crosswalk("encounter_crosswalk", self.raw["visit"], crosswalks.encounter_crosswalk,
+        return self._crosswalk("encounter_crosswalk", self._consenting("visit"), crosswalks.encounter_crosswalk,
                                incremental.extend_encounter_crosswalk)
 
     def provider_crosswalk(self) -> DataFrame:

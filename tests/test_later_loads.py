@@ -4,8 +4,10 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clinmorph.operators.versions import latest_version, update_table
-from clinmorph.plans.later_loads import ROW_NUMBERS, add_load, research_table
+from clinmorph.plans.later_loads import ROW_NUMBERS, add_load, research_table, withdraw_patients
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import load_raw
 from clinmorph.sources.schemas import CDM_TABLES, CROSSWALK
@@ -64,3 +66,40 @@ def test_second_load_equals_one_load_of_everything(spark, sf0001):
             assert stored.select(drop).distinct().count() == r.row_count
     again = add_load(spark, second, 2, research, private, SECRET, "SITE1").collect()
     assert all(r.added_rows == r.removed_rows == 0 for r in again)
+
+
+def test_withdrawn_patients_leave_and_stay_out(spark, sf0001):
+    raw = load_raw(spark, sf0001)
+    base = tempfile.mkdtemp(prefix="withdrawal-")
+    research, private = os.path.join(base, "research"), os.path.join(base, "private")
+
+    def crosswalk(number, name):
+        return spark.read.parquet(os.path.join(private, "crosswalks", f"load={number}", name))
+
+    add_load(spark, raw, 1, research, private, SECRET, "SITE1")
+    before = {name: research_table(spark, research, name) for name in CDM_TABLES}
+    leaving = raw["patient"].where("crc32(pat_id) % 4 = 0").select("pat_id")
+    listed = leaving.unionByName(leaving).unionByName(spark.createDataFrame([("nobody",), (None,)], "pat_id string"))
+    report = {r.table_name: r for r in withdraw_patients(spark, listed, 2, research, private).collect()}
+    assert set(report) == {*CDM_TABLES, "patient_crosswalk", "encounter_crosswalk"}
+    patids = {r.patid for r in crosswalk(1, "patient_crosswalk").join(leaving, leaving["pat_id"] == F.col("patid_ide")).collect()}
+    visits = raw["visit"].join(leaving, "pat_id").join(crosswalk(1, "encounter_crosswalk"), F.col("pat_enc_csn_id") == F.col("encounterid_ide"))
+    encounters = {r.encounterid for r in visits.collect()}
+    assert report["patient_crosswalk"].removed_rows == len(patids) > 0 and report["encounter_crosswalk"].removed_rows == len(encounters) > 0
+    left = {}
+    for name in CDM_TABLES:
+        expected = Counter(r for r in before[name].collect() if r.patid not in patids and getattr(r, "encounterid", None) not in encounters)
+        left[name] = Counter(research_table(spark, research, name).collect())
+        assert left[name] == expected
+        assert (report[name].removed_rows, report[name].row_count) == (before[name].count() - expected.total(), expected.total())
+    again = withdraw_patients(spark, listed, 3, research, private).collect()
+    assert all(r.removed_rows == 0 for r in again)
+    # Nothing but a new visit and diagnosis of a withdrawn patient arrives; all tables are computed over all rows again.
+    visit = raw["visit"].join(leaving, "pat_id", "left_semi").where("visit_provider_id IS NOT NULL").select(*raw["visit"].columns).limit(1)
+    new = {t: rows if t == "code_map" else rows.limit(0) for t, rows in raw.items()}
+    new["visit"] = visit.withColumn("pat_enc_csn_id", F.lit(999_999_999_999))
+    new["visit_dx"] = spark.createDataFrame([(999_999_999_999, "250.0")], raw["visit_dx"].schema)
+    changes = add_load(spark, new, 4, research, private, SECRET, "SITE1").collect()
+    assert all(r.added_rows == r.removed_rows == 0 for r in changes)
+    assert all(Counter(research_table(spark, research, name).collect()) == left[name] for name in CDM_TABLES)
+    assert crosswalk(4, "encounter_crosswalk").count() == report["encounter_crosswalk"].row_count
