@@ -60,7 +60,7 @@ def _bucket_offsets(numbered: DataFrame, start: int) -> DataFrame:
 
 def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int | None,
             key_cols: list[str] | None = None, unique: bool = False,
-            keep_total: bool = False, tag: str | None = None) -> DataFrame:
+            keep_total: bool = False, tag: str | None = None, content: list[Column] | None = None) -> DataFrame:
     """Numbers every row ``start, start + 1, ...`` with no gap or repeat.
 
     The order is that of a keyed digest of ``key_cols`` (default: all columns),
@@ -68,8 +68,10 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
     independent of partitioning. Pass ``unique=True`` when ``key_cols``
     already identify rows; otherwise identical rows are collapsed (partial
     aggregation before the shuffle), checkpointed once so the input is not
-    recomputed, and expanded back, each copy with its own ID. The job fails
-    when an ID would exceed ``max_value``.
+    recomputed, and expanded back, each copy with its own ID. ``content`` gives
+    the digest other values than ``key_cols``, such as constants that are added
+    to the rows only after numbering. The job fails when an ID would exceed
+    ``max_value``.
     """
     cols = list(df.columns)
     keys = list(key_cols) if key_cols else cols
@@ -77,7 +79,7 @@ def row_ids(df: DataFrame, id_col: str, secret: str, start: int, max_value: int
         base = df.withColumn(_M, F.lit(1).cast("long"))
     else:
         base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_M))
-    digest = keyed_digest(secret, tag or id_col, keys)
+    digest = keyed_digest(secret, tag or id_col, content or keys)
     numbered = base.withColumn(_D, digest).withColumn(_B, digest_number(F.col(_D), BUCKET_HEX_DIGITS).cast("int"))
     if not unique:
         checkpoint_root(df.sparkSession)

@@ -8,6 +8,8 @@ the patient's date offset. Fact tables then need one equi-join each.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,18 +30,24 @@ from clinmorph.plans.codemaps import CodeMaps
 from clinmorph.sources.schemas import CDM, PROCEDURE_FEED
 
 
-def _numbered(df: DataFrame, table: str, id_col: str, secret: str, numbered: bool = True) -> DataFrame:
+def _numbered(df: DataFrame, table: str, id_col: str, secret: str, numbered: bool = True,
+              constants: Mapping[str, object] | None = None) -> DataFrame:
     """Conforms a fact table and numbers its rows densely in the table's ID range.
 
-    With ``numbered=False`` the ID column is NULL, which saves the numbering
-    shuffles for analyses that only need the rows.
+    ``constants`` and the columns that ``df`` lacks are filled in after
+    numbering, so they are neither shuffled nor sorted. With ``numbered=False``
+    the ID column is NULL, which saves the numbering shuffles for analyses
+    that only need the rows.
     """
-    schema = CDM[table]
-    body = conform_columns(df, type(schema)([f for f in schema.fields if f.name != id_col]))
+    schema, constants = CDM[table], dict(constants or {})
     if not numbered:
-        return conform_columns(body, schema)
+        return conform_columns(df, schema, constants)
+    varying = [f for f in schema.fields if f.name in df.columns and f.name not in constants]
+    content = [F.col(f.name) if f in varying else F.lit(constants.get(f.name)).cast(f.dataType)
+               for f in schema.fields if f.name != id_col]
     start, maximum = rules.ID_RANGES[id_col]
-    return conform_columns(row_ids(body, id_col, secret, start, maximum), schema)
+    rows = row_ids(conform_columns(df, T.StructType(varying)), id_col, secret, start, maximum, content=content)
+    return conform_columns(rows, schema, constants)
 
 
 def _label(maps: CodeMaps, domain: str, alias: str) -> DataFrame:
@@ -87,20 +95,24 @@ HUB_COLUMNS = ["pat_enc_csn_id", "encounterid", "patid", "enc_type", "admit_date
                "date_shift"]
 ENCOUNTER_CONSTANTS = {"discharge_disposition": "NI", "discharge_status": "NI", "drg_type": "NI",
                        "admitting_source": "NI"}
-ENCOUNTER_WITH_KEYS = T.StructType(CDM["encounter"].fields + [T.StructField("pat_enc_csn_id", T.LongType()),
-                                                             T.StructField("date_shift", T.IntegerType())])
+MEASURES = ["ht", "wt", "diastolic", "systolic", "original_bmi"]
+ENCOUNTER_WITH_KEYS = T.StructType(
+    CDM["encounter"].fields + [T.StructField("pat_enc_csn_id", T.LongType()), T.StructField("date_shift", T.IntegerType())]
+    + [CDM["vital"][c] for c in MEASURES])
 
 
 def encounter_with_keys(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: DataFrame, prw: DataFrame,
                         site_id: str) -> DataFrame:
-    """Encounter rows plus the source visit key and the patient's date offset.
+    """Encounter rows plus the source visit key, the patient's date offset and the visit's measurements.
 
-    Both the research ``encounter`` table and the encounter hub are
-    projections of this one result, so visits are joined to the crosswalks
+    The research ``encounter`` table, the encounter hub and the vital signs
+    come from this one result, so visits are joined to the crosswalks
     once. It holds a source key and must be stored apart from research tables.
     """
     v = visit.where(F.col("visit_provider_id").isNotNull()).select(
-        "pat_enc_csn_id", "pat_id", "contact_date", "checkin_time", "visit_provider_id", "enc_type_c")
+        "pat_enc_csn_id", "pat_id", "contact_date", "checkin_time", "visit_provider_id", "enc_type_c",
+        X.height_inches("height").alias("ht"), X.ounces_to_pounds("weight").alias("wt"),
+        F.col("bp_diastolic").alias("diastolic"), F.col("bp_systolic").alias("systolic"), F.col("bmi").alias("original_bmi"))
     joined = (
         v.join(pxw.select("patid_ide", "patid", "date_shift"), F.col("pat_id") == F.col("patid_ide"))
         .join(prw, F.col("visit_provider_id") == F.col("providerid_ide"))
@@ -114,7 +126,7 @@ def encounter_with_keys(visit: DataFrame, maps: CodeMaps, pxw: DataFrame, exw: D
         F.coalesce(X.hhmm("checkin_time"), F.lit("00:00")).alias("admit_time"),
         X.shift_date("contact_date", "date_shift").alias("discharge_date"),
         X.hhmm("contact_date").alias("discharge_time"),
-        "providerid", "enc_type", "pat_enc_csn_id", "date_shift",
+        "providerid", "enc_type", "pat_enc_csn_id", "date_shift", *MEASURES,
     )
     return conform_columns(out, ENCOUNTER_WITH_KEYS, {"facilityid": site_id, **ENCOUNTER_CONSTANTS})
 
@@ -153,9 +165,8 @@ def enrollment(encounter_table: DataFrame) -> DataFrame:
 def diagnosis(visit_dx: DataFrame, hub: DataFrame, secret: str, numbered: bool = True) -> DataFrame:
     """Every diagnosis line of a loaded encounter; repeats and NULL codes stay."""
     facts = attach_encounter(visit_dx.select("pat_enc_csn_id", F.col("icd9_code").alias("dx")), hub)
-    out = facts.select("patid", "encounterid", "enc_type", "admit_date", "providerid", "dx",
-                       F.lit("09").alias("dx_type"), F.lit("OT").alias("dx_source"), F.lit("X").alias("pdx"))
-    return _numbered(out, "diagnosis", "diagnosisid", secret, numbered)
+    return _numbered(facts.drop("admit_time", "date_shift"), "diagnosis", "diagnosisid", secret, numbered,
+                     {"dx_type": "09", "dx_source": "OT", "pdx": "X"})
 
 
 def tobacco_history(social_history: DataFrame, maps: CodeMaps) -> DataFrame:
@@ -166,31 +177,27 @@ def tobacco_history(social_history: DataFrame, maps: CodeMaps) -> DataFrame:
     return named.select("pat_enc_csn_id", *[v.alias(k) for k, v in codes.items()])
 
 
-def vital(visit: DataFrame, social_history: DataFrame, maps: CodeMaps, hub: DataFrame, secret: str,
-          numbered: bool = True) -> DataFrame:
+def vital(with_keys: DataFrame, social_history: DataFrame, maps: CodeMaps, secret: str, numbered: bool = True) -> DataFrame:
     """One row per loaded encounter and tobacco history row (one row when it has none)."""
-    measures = visit.select(
-        "pat_enc_csn_id", X.height_inches("height").alias("ht"), X.ounces_to_pounds("weight").alias("wt"),
-        F.col("bp_diastolic").alias("diastolic"), F.col("bp_systolic").alias("systolic"),
-        F.col("bmi").alias("original_bmi"))
-    loaded = hub.join(measures, "pat_enc_csn_id")
-    history = tobacco_history(social_history, maps)
-    with_history = loaded.join(history, "pat_enc_csn_id", "left")
+    loaded = with_keys.select("pat_enc_csn_id", "patid", "encounterid", "admit_date", "admit_time", *MEASURES)
+    with_history = loaded.join(tobacco_history(social_history, maps), "pat_enc_csn_id", "left")
     no_history = X.tobacco_codes(F.lit(None).cast("string"), *[F.lit(None).cast("string")] * 5)
     out = with_history.select(
         "patid", "encounterid",
         F.col("admit_date").alias("measure_date"), F.col("admit_time").alias("measure_time"),
-        "ht", "wt", "diastolic", "systolic", "original_bmi",
+        *MEASURES,
         *[F.coalesce(F.col(k), v).alias(k) if k != "smoking" else
           F.when(F.col("tobacco_type").isNull(), v).otherwise(F.col(k)).alias(k)
           for k, v in no_history.items()],
     )
-    out = out.withColumn("vital_source", F.lit("HC")).withColumn("bp_position", F.lit("NI"))
-    return _numbered(out, "vital", "vitalid", secret, numbered)
+    return _numbered(out, "vital", "vitalid", secret, numbered, {"vital_source": "HC", "bp_position": "NI"})
 
 
 # --- procedures ------------------------------------------------------------------
 
+PROCEDURE_CONSTANTS = {"px_source": "BI", "raw_px": None, "raw_px_type": None}
+
+
 def charge_slip_conflicts(charge_txn: DataFrame) -> DataFrame:
     """Facility slips billed to more than one owner, a missing owner counting as one."""
     hb = charge_txn.where(F.col("feed") == F.lit("HB"))
@@ -201,7 +208,7 @@ def _procedure_rows(facts: DataFrame, hub: DataFrame) -> DataFrame:
     joined = attach_encounter(facts, hub)
     out = joined.select("patid", "encounterid", "enc_type", "admit_date", "providerid",
                         F.col("admit_date").alias("px_date"), F.col("cpt_code").alias("px"), "px_type")
-    return conform_columns(out, PROCEDURE_FEED, {"px_source": "BI"})
+    return conform_columns(out, PROCEDURE_FEED, PROCEDURE_CONSTANTS)
 
 
 def procedures_facility(charge_txn: DataFrame, hub: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
@@ -226,7 +233,8 @@ def procedures_professional(charge_txn: DataFrame, hub: DataFrame) -> DataFrame:
 
 def procedures(facility: DataFrame, professional: DataFrame, secret: str, numbered: bool = True) -> DataFrame:
     """Both feeds together, numbered once across them."""
-    return _numbered(union_feeds(facility, professional), "procedures", "proceduresid", secret, numbered)
+    return _numbered(union_feeds(facility, professional), "procedures", "proceduresid", secret, numbered,
+                     PROCEDURE_CONSTANTS)
 
 
 # --- prescriptions -------------------------------------------------------------
@@ -250,10 +258,9 @@ def prescribing(med_order: DataFrame, med_order_link: DataFrame, maps: CodeMaps,
         X.shift_date(start, "date_shift").alias("start_date"),
         X.shift_date("order_end_time", "date_shift").alias("end_date"),
         F.col("med_dis_disp_qty").alias("rx_quantity"), F.col("refills").alias("rx_refills"),
-        F.coalesce("freq_cdm", F.lit("NI")).alias("rx_frequency"), F.lit("NI").alias("rx_basis"),
-        "rxnorm_cui",
+        F.coalesce("freq_cdm", F.lit("NI")).alias("rx_frequency"), "rxnorm_cui",
     )
-    return _numbered(out, "prescribing", "prescribingid", secret, numbered)
+    return _numbered(out, "prescribing", "prescribingid", secret, numbered, {"rx_basis": "NI"})
 
 
 # --- lab results ---------------------------------------------------------------
@@ -295,7 +302,7 @@ def lab_result_columns(df: DataFrame) -> list:
     ]
 
 
-LAB_CONSTANTS = {"specimen_source": "NI", "priority": "NI", "result_loc": "NI", "lab_px_type": "LC",
+LAB_CONSTANTS = {"specimen_source": "NI", "priority": "NI", "result_loc": "NI", "lab_px": None, "lab_px_type": "LC",
                  "result_modifier": "NI"}
 
 
@@ -310,7 +317,7 @@ def lab_result(lab_component: DataFrame, lab_order: DataFrame, maps: CodeMaps, h
                secret: str, numbered: bool = True) -> DataFrame:
     """Final, interpretable results of mapped lab tests on loaded encounters."""
     rows = lab_result_rows(lab_component, lab_order, maps, hub)
-    return _numbered(rows, "lab_result", "lab_result_cm_id", secret, numbered)
+    return _numbered(rows, "lab_result", "lab_result_cm_id", secret, numbered, LAB_CONSTANTS)
 
 
 # --- conditions ------------------------------------------------------------------
@@ -329,6 +336,5 @@ def condition(problem: DataFrame, pxw: DataFrame, exw: DataFrame, secret: str, n
         X.shift_date("resolved_date", "date_shift").alias("resolve_date"),
         X.condition_status("problem_status_c").alias("condition_status"),
         F.col("icd9_code").alias("condition"),
-        F.lit("09").alias("condition_type"), F.lit("HC").alias("condition_source"),
     )
-    return _numbered(out, "condition", "conditionid", secret, numbered)
+    return _numbered(out, "condition", "conditionid", secret, numbered, {"condition_type": "09", "condition_source": "HC"})

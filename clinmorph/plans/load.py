@@ -128,7 +128,7 @@ class CdmLoad:
         if name == "diagnosis":
             return cdm.diagnosis(r["visit_dx"], self.hub(), self.secret, n)
         if name == "vital":
-            return cdm.vital(r["visit"], r["social_history"], self.maps, self.hub(), self.secret, n)
+            return cdm.vital(self.encounter_with_keys(), r["social_history"], self.maps, self.secret, n)
         if name == "death":
             return cdm.death(r["patient"], self.patient_crosswalk())
         if name == "procedures":
