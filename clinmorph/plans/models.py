@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,13 +38,16 @@ def _probability(col: str = "probability") -> F.Column:
 
 ABNORMAL_FLAGS = [2, 3, 4, 5, 6, 7]
 NORMAL_FLAG = 1
+#: Length of the vector in which each test and each unit text has its hashed place.
+NAME_SLOTS = 1 << 14
 
 
 def abnormal_flag_features(lab_component: DataFrame, code_map: DataFrame) -> DataFrame:
     """Numeric lab results with their test, unit, bounds and a 0/1 abnormal label.
 
     The label is NULL where the flag is missing or unmapped; those rows are
-    the ones the model audits.
+    the ones the model audits. Values are standardised by the mean and
+    deviation of their test among training rows only; 0 for a test without any.
     """
     tests = code_map.where(F.col("domain") == "lab_test").select(
         F.col("code").alias("__code"), F.col("cdm_code").alias("lab_loinc")).dropDuplicates(["__code"])
@@ -60,14 +63,14 @@ def abnormal_flag_features(lab_component: DataFrame, code_map: DataFrame) -> Dat
         "order_proc_id", "component_id", "result_flag_c",
         F.coalesce("lab_loinc", F.lit("unmapped")).alias("test"),
         F.coalesce(X.normalize_unit("reference_unit"), F.lit("none")).alias("unit"),
-        value.alias("value"), low.alias("low"), high.alias("high"), label.alias("label"))
-    per_test = feats.groupBy("test").agg(F.avg("value").alias("__mean"), F.stddev("value").alias("__sd"))
-    return feats.join(per_test, "test").withColumns({
+        value.alias("value"), low.alias("low"), high.alias("high"), label.alias("label"),
+        _split("order_proc_id").alias("split"))
+    per_test = feats.where(F.col("split") == "train").groupBy("test").agg(F.avg("value").alias("__mean"), F.stddev("value").alias("__sd"))
+    return feats.join(per_test, "test", "left").withColumns({
         "below_low": F.coalesce((F.col("value") < F.col("low")).cast("double"), F.lit(0.0)),
         "above_high": F.coalesce((F.col("value") > F.col("high")).cast("double"), F.lit(0.0)),
         "has_bounds": (F.col("low").isNotNull() | F.col("high").isNotNull()).cast("double"),
-        "z_value": F.coalesce((F.col("value") - F.col("__mean")) / F.col("__sd"), F.lit(0.0)),
-        "split": _split("order_proc_id"),
+        "z_value": F.coalesce((F.col("value") - F.col("__mean")) / F.nullif("__sd", F.lit(0.0)), F.lit(0.0)),
     }).drop("__mean", "__sd")
 
 
@@ -77,15 +80,11 @@ def abnormal_flag_model(features: DataFrame) -> DataFrame:
     Output: one row per numeric lab result with its split (train, test, or
     unlabeled for missing flags), label, probability and 0/1 prediction.
     """
-    test_index = StringIndexer(inputCol="test", outputCol="test_ix", handleInvalid="keep")
-    unit_index = StringIndexer(inputCol="unit", outputCol="unit_ix", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["test_ix", "unit_ix"], outputCols=["test_vec", "unit_vec"],
-                           handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["below_low", "above_high", "has_bounds", "z_value", "test_vec",
-                                          "unit_vec"], outputCol="features", handleInvalid="keep")
+    names = FeatureHasher(inputCols=["test", "unit"], outputCol="names", numFeatures=NAME_SLOTS)
+    assemble = VectorAssembler(inputCols=["below_low", "above_high", "has_bounds", "z_value", "names"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     train = features.where((F.col("split") == "train") & F.col("label").isNotNull())
-    model = Pipeline(stages=[test_index, unit_index, onehot, assemble, lr]).fit(train)
+    model = Pipeline(stages=[names, assemble, lr]).fit(train)
     scored = model.transform(features.fillna({"label": -1.0}))
     split = F.when(F.col("label") < 0, F.lit("unlabeled")).otherwise(F.col("split"))
     return scored.select(
@@ -96,10 +95,18 @@ def abnormal_flag_model(features: DataFrame) -> DataFrame:
 
 # --- 30-day readmission risk ------------------------------------------------------
 
+READMISSION_DAYS = 30
+
+
 def readmission_features(encounter: DataFrame, diagnosis: DataFrame, procedures: DataFrame,
                          prescribing: DataFrame, lab_result: DataFrame, demographic: DataFrame,
-                         readmissions: DataFrame) -> DataFrame:
-    """Per inpatient index encounter: prior history, the index stay's activity, and the label."""
+                         readmissions: DataFrame, observed: DataFrame) -> DataFrame:
+    """Per inpatient index encounter: prior history, the index stay's activity, and the label.
+
+    ``observed(patid, observed_until)`` gives the last day on which an
+    encounter of a patient would have been seen. The label is NULL where no
+    readmission was seen, but fewer than 30 days could be.
+    """
     per_day = encounter.where(F.col("admit_date").isNotNull()).groupBy("patid", "admit_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("enc_type").isin("IP", "EI"), 1)).alias("n_ip"))
@@ -114,16 +121,18 @@ def readmission_features(encounter: DataFrame, diagnosis: DataFrame, procedures:
     def per_encounter(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("encounterid").agg(F.count(F.lit(1)).cast("double").alias(name))
 
-    abnormal = lab_result.where(F.col("abn_ind") != "NI")
+    labs = lab_result.groupBy("encounterid").agg(
+        F.count(F.lit(1)).cast("double").alias("lab_count"),
+        F.count(F.when(F.col("abn_ind") != "NI", 1)).cast("double").alias("abnormal_lab_count"))
     births = demographic.groupBy("patid").agg(F.min("birth_date").alias("birth_date"))
-    index = readmissions.select("encounterid", "patid", "admit_date",
-                                F.col("readmit_encounterid").isNotNull().cast("double").alias("label"))
+    label = F.when(F.col("readmit_encounterid").isNotNull(), F.lit(1.0)).when(
+        F.date_add("admit_date", READMISSION_DAYS) <= F.col("observed_until"), F.lit(0.0))
+    index = readmissions.join(observed, "patid", "left").select("encounterid", "patid", "admit_date", label.alias("label"))
     feats = (index.join(history, ["patid", "admit_date"], "left")
              .join(per_encounter(diagnosis, "dx_count"), "encounterid", "left")
              .join(per_encounter(procedures, "px_count"), "encounterid", "left")
              .join(per_encounter(prescribing, "rx_count"), "encounterid", "left")
-             .join(per_encounter(lab_result, "lab_count"), "encounterid", "left")
-             .join(per_encounter(abnormal, "abnormal_lab_count"), "encounterid", "left")
+             .join(labs, "encounterid", "left")
              .join(births, "patid", "left"))
     age = (F.datediff("admit_date", "birth_date") / 365.25).alias("age")
     counts = ["dx_count", "px_count", "rx_count", "lab_count", "abnormal_lab_count"]
@@ -137,13 +146,13 @@ READMISSION_INPUTS = ["prior_encounters", "prior_inpatient", "days_since_prev_da
 
 
 def readmission_risk_model(features: DataFrame) -> DataFrame:
-    """Learns a 30-day readmission risk and scores every index encounter."""
+    """Learns a 30-day readmission risk from the encounters with a label and scores every index encounter."""
     impute = Imputer(inputCols=READMISSION_INPUTS, outputCols=[f"{c}_f" for c in READMISSION_INPUTS],
                      strategy="median")
     assemble = VectorAssembler(inputCols=[f"{c}_f" for c in READMISSION_INPUTS], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    train = features.where(F.col("split") == "train")
+    train = features.where((F.col("split") == "train") & F.col("label").isNotNull())
     model = Pipeline(stages=[impute, assemble, scale, lr]).fit(train)
     return model.transform(features).select("encounterid", "patid", "admit_date", "split", "label",
                                             _probability().alias("risk"))

@@ -500,10 +500,13 @@ def readmission_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint_root(spark)
     load = new_load(spark, source_dir)
     encounter_table = load.encounter()
+    last_day = load.raw["visit"].agg(F.to_date(F.max("contact_date"))).first()[0]
+    observed = load.patient_crosswalk().select(
+        "patid", F.date_add(F.lit(last_day).cast("date"), F.col("date_shift")).alias("observed_until"))
     features = models.readmission_features(
         encounter_table, load.rows("diagnosis"), load.rows("procedures"),
         load.rows("prescribing"), load.rows("lab_result"),
-        load.rows("demographic"), analytics.readmission_30d(encounter_table))
+        load.rows("demographic"), analytics.readmission_30d(encounter_table), observed)
     return models.readmission_risk_model(features.checkpoint())
 
 
