@@ -111,3 +111,15 @@ def test_followup_alerts_are_raised_once_and_withdrawn(spark):
     assert run() == ({(1, at(0)), (5, at(1))}, [(1, True), (5, True)])
     arrive((2, 23, 1, 3, 30))  # a late follow-up of the first
     assert run() == ({(5, at(1))}, [(1, False), (1, True), (5, True)])
+
+
+def test_followup_alert_is_due_to_the_microsecond(spark):
+    base = tempfile.mkdtemp(prefix="followups-")
+    start = dt.datetime(2024, 1, 1, microsecond=500)
+    row = {"order_proc_id": 1, "component_id": 7, "result_status_c": 3, "result_date": start, "result_flag_c": 6, "update_date": start + dt.timedelta(hours=24)}
+    table = spark.createDataFrame([tuple(row.get(c) for c in RAW["lab_component"].fieldNames())], RAW["lab_component"])
+    table.write.parquet(os.path.join(base, "lab_component.parquet"))
+    orders = spark.createDataFrame([(1, 1)], "order_proc_id long, pat_enc_csn_id long")
+    visits = spark.createDataFrame([(1, "a")], "pat_enc_csn_id long, pat_id string")
+    stand = jobs.load_missing_followups(stream_table(spark, base, "lab_component"), orders, visits, f"{base}/sink", f"{base}/checkpoint")
+    assert [(r.order_proc_id, r.critical_time) for r in stand.collect()] == [(1, start)]
