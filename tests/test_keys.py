@@ -40,6 +40,16 @@ def test_row_ids_hot_row_is_expanded_in_chunks(spark, monkeypatch):
     assert out.where("v = 'hot'").count() == 10
 
 
+def test_row_ids_store_rows_once_and_move_no_digest(spark):
+    """The rows are stored without a second shuffle, and the sort's shuffle carries only their columns and bucket."""
+    df = spark.createDataFrame([(n % 7, str(n % 3)) for n in range(50)], "k bigint, s string")
+    out = keys.row_ids(df, "rid", SECRET, 0, None)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    below = plan.split("RepartitionByExpression")[1]
+    assert "LogicalRDD" not in plan and "sha2" not in below and "sha2" in plan
+    assert _ids(out, "rid") == list(range(50))
+
+
 def test_row_ids_fail_past_maximum(spark):
     df = spark.range(0, 5).select(F.col("id").alias("k"))
     with pytest.raises(Exception, match="exceed"):
