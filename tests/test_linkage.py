@@ -91,3 +91,15 @@ def test_unknown_facts_say_nothing():
     equal = {fact: "same" for fact in linkage.OUTCOMES}
     low, high = linkage.match_probabilities([(unknown, 1000), (equal, 10)], chances, 1e6)
     assert high > 0.99 and low == pytest.approx(1e-5, rel=0.2)
+
+
+def test_patients_of_one_block_are_paired_once_and_bring_their_facts(spark, monkeypatch):
+    """Facts travel with the patients to their blocks; a pair that shares several blocks comes from one of them."""
+    monkeypatch.setattr(linkage, "LARGEST_BLOCK", 3)
+    born = dt.date(1980, 2, 3)
+    facts = spark.createDataFrame([(f"p{n}", born if n < 3 else dt.date(1990, 4, 5), None, None, n if n < 3 else 1, 1, [1], ["A"]) for n in range(8)],
+                                  "pat_id string, born date, born_at string, died date, sex int, ethnicity int, races array<int>, codes array<string>")
+    pairs = linkage._candidate_pairs(facts).collect()
+    alike = [("p3", f"p{n}") for n in range(4, 8)]
+    assert sorted((r.a, r.b) for r in pairs) == [("p0", "p1"), ("p0", "p2"), ("p1", "p2")] + alike
+    assert all(r.of_a.born == r.of_b.born for r in pairs)
