@@ -222,7 +222,9 @@ def study_extract(tables: dict[str, DataFrame], cohort: DataFrame, study_secret:
     if os.path.abspath(extract_dir) == os.path.abspath(mapping_dir):
         raise ValueError("the mapping to old IDs must be stored apart from the extract")
     spark = cohort.sparkSession
-    work, chosen = new_work_dir(spark, "study"), cohort.select("patid").distinct()
+    work = new_work_dir(spark, "study")
+    # Stored first, so that Spark knows how small a cohort is and need not shuffle whole tables for it.
+    chosen = materialize_table(cohort.select("patid").distinct(), os.path.join(work, "cohort"))
     kept = {name: materialize_table(rows.join(chosen, "patid", "left_semi").select(*rows.columns), os.path.join(work, name))
             for name, rows in tables.items()}
     mappings = {}
