@@ -24,31 +24,38 @@ def research_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, the codes for missing information, and distinct values.
 
     All columns are counted in one pass as (column, value) pairs, which are
-    combined before the shuffle. Columns of empty tables get a row as well.
+    combined before the shuffle. Most values are IDs and dates, so these travel
+    as whole numbers and only the others as text. Columns of empty tables get a row as well.
     """
     parts, columns = [], []
     for table, rows in tables.items():
         cells = []
         for field in rows.schema.fields:
-            text = isinstance(field.dataType, T.StringType)
-            columns.append((table, field.name, text))
-            # Adding 0.0 turns the negative zero into zero, which is the same value.
-            value = F.col(field.name) + F.lit(0.0) if isinstance(field.dataType, T.DoubleType) else F.col(field.name)
-            cells.append(F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value")))
-        parts.append(rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*cells))))
-    values = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    counted = values.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_rows"),
-        *[F.sum(F.when(F.col("value") == code, F.col("n"))).alias(f"{code.lower()}_rows") for code in ("NI", "UN", "OT")],
-        F.count("value").alias("distinct_values"))
+            kind, value = field.dataType, F.col(field.name)
+            number, text = F.lit(None).cast("long"), F.lit(None).cast("string")
+            if isinstance(kind, T.DateType):
+                number = F.unix_date(value).cast("long")
+            elif isinstance(kind, T.IntegralType):
+                number = value.cast("long")
+            else:
+                # Adding 0.0 turns the negative zero into zero, which is the same value.
+                text = (value + F.lit(0.0) if isinstance(kind, T.DoubleType) else value).cast("string")
+            cells.append(F.struct(F.lit(len(columns)).alias("column"), number.alias("number"), text.alias("text")))
+            columns.append((len(columns), table, field.name, isinstance(kind, T.StringType)))
+        parts.append(rows.select(F.inline(F.array(*cells))))
+    values = reduce(DataFrame.unionByName, parts).groupBy("column", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("number").isNotNull() | F.col("text").isNotNull()
+    counted = values.groupBy("column").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(~known, F.col("n"))).alias("null_rows"),
+        *[F.sum(F.when(F.col("text") == code, F.col("n"))).alias(f"{code.lower()}_rows") for code in ("NI", "UN", "OT")],
+        F.count_if(known).alias("distinct_values"))
     listed = tables[next(iter(tables))].sparkSession.createDataFrame(
-        columns, "table_name string, column_name string, is_text boolean")
+        columns, "column int, table_name string, column_name string, is_text boolean")
 
     def number(name: str, applies=F.lit(True)):
         return F.when(applies, F.coalesce(name, F.lit(0))).otherwise(0).cast("long").alias(name)
 
-    return listed.join(counted, ["table_name", "column_name"], "left").select(
+    return listed.join(counted, "column", "left").select(
         "table_name", "column_name", number("row_count"), number("null_rows"),
         *[number(c, F.col("is_text")) for c in ("ni_rows", "un_rows", "ot_rows")], number("distinct_values"))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 import tempfile
 from collections import Counter
 
@@ -20,6 +21,16 @@ def test_profile_counts_codes_and_lists_empty_tables(spark):
                    ("e", "a", 0, 0, 0, 0, 0, 0)}
 
 
+def test_profile_counts_ids_and_dates_as_numbers(spark):
+    rows = spark.createDataFrame([(7, dt.date(1950, 1, 1), True), (7, dt.date(1969, 12, 31), None), (None, None, False)],
+                                 "patid long, born date, known boolean")
+    found = release.research_table_profile({"t": rows})
+    assert {tuple(r) for r in found.collect()} == {
+        ("t", "patid", 3, 1, 0, 0, 0, 1), ("t", "born", 3, 1, 0, 0, 0, 2), ("t", "known", 3, 1, 0, 0, 0, 2)}
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert not re.search(r"cast\((patid|born)#\w+ as string\)", plan)
+
+
 def test_disclosure_groups_compare_sets_and_nulls(spark):
     born = [dt.datetime(1950, 1, 1), dt.datetime(1950, 9, 9), dt.datetime(1950, 5, 5), None, None, dt.datetime(1950, 1, 1)]
     patient = spark.createDataFrame([(f"p{i}", b, None) for i, b in enumerate(born)],
