@@ -17,7 +17,7 @@ from clinmorph.operators.versions import latest_version, update_table
 from clinmorph.plans.codemaps import require_single_valued
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.schemas import CDM_TABLES, CROSSWALK
-from clinmorph.sources.sinks import child_names, materialize_table, write_table
+from clinmorph.sources.sinks import child_names, materialize_table, new_work_dir, write_table
 
 #: Generated row numbers, which say nothing about a row's content.
 ROW_NUMBERS = {"diagnosis": "diagnosisid", "vital": "vitalid", "procedures": "proceduresid",
@@ -114,8 +114,11 @@ def withdraw_patients(spark: SparkSession, patients: DataFrame, number: int, res
         source_key, research_id = before.columns[:2]
         rows = before
         if name in leaving:
-            rows = before.join(leaving[name], source_key, "left_anti")
-            removed_ids[research_id] = before.join(leaving[name], source_key, "left_semi").select(research_id)
+            # Stored, so that Spark knows how few they are and need not shuffle whole tables for them.
+            gone_keys = materialize_table(before.join(leaving[name], source_key, "left_semi").select(source_key, research_id),
+                                          os.path.join(new_work_dir(spark, "withdrawal"), name))
+            rows = before.join(gone_keys.select(source_key), source_key, "left_anti")
+            removed_ids[research_id] = gone_keys.select(research_id)
         left = materialize_table(rows, os.path.join(keys, f"load={number}", name)).count()
         if name in leaving:
             report.append((name, before.count() - left, left))

@@ -4,9 +4,11 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from clinmorph.operators.versions import latest_version, update_table
+from clinmorph.plans import later_loads
 from clinmorph.plans.later_loads import ROW_NUMBERS, add_load, research_table, withdraw_patients
 from clinmorph.plans.load import CdmLoad
 from clinmorph.sources.raw import load_raw
@@ -103,3 +105,28 @@ def test_withdrawn_patients_leave_and_stay_out(spark, sf0001):
     assert all(r.added_rows == r.removed_rows == 0 for r in changes)
     assert all(Counter(research_table(spark, research, name).collect()) == left[name] for name in CDM_TABLES)
     assert crosswalk(4, "encounter_crosswalk").count() == report["encounter_crosswalk"].row_count
+
+
+def test_few_withdrawals_do_not_shuffle_whole_tables(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="withdrawal-")
+    research, private = os.path.join(base, "research"), os.path.join(base, "private")
+    people = spark.range(20_000).selectExpr("concat('p', id) AS pat_id", "id AS pat_enc_csn_id")
+    people.write.parquet(os.path.join(private, "raw", "visit", "load=1"))
+    keys = {"patient_crosswalk": ("concat('p', id) AS patid_ide", "id + 1000000 AS patid", "-1 AS date_shift"),
+            "encounter_crosswalk": ("id AS encounterid_ide", "id + 500 AS encounterid"),
+            "provider_crosswalk": ("concat('d', id) AS providerid_ide", "id AS providerid")}
+    for name, columns in keys.items():
+        spark.range(20_000).selectExpr(*columns).write.parquet(os.path.join(private, "crosswalks", "load=1", name))
+    for name in CDM_TABLES:
+        spark.range(20_000).selectExpr("id + 1000000 AS patid", "id + 500 AS encounterid").write.parquet(
+            os.path.join(research, name, "v=1"))
+    plans = []
+    monkeypatch.setattr(later_loads, "write_table", lambda rows, _: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        report = withdraw_patients(spark, people.where("pat_enc_csn_id < 3"), 2, research, private).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all(r.removed_rows == 3 for r in report)
+    assert len(plans) == len(CDM_TABLES) and not any("SortMergeJoin" in plan for plan in plans)
