@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clinmorph.functions import rules
 from clinmorph.operators.keys import EXPAND_CHUNK, row_ids
-from clinmorph.sources.sinks import child_names, materialize_table, new_work_dir
+from clinmorph.sources.sinks import child_names, materialize_table, new_work_dir, write_table
 
 # Copies of a compared row that both tables hold, only the earlier, or only the later one.
 MATCHED = "least(before_rows, after_rows)"
@@ -65,26 +65,31 @@ def update_table(location: str, rows: DataFrame, secret: str, id_col: str | None
     """
     spark = rows.sparkSession
     current, following = latest_version(spark, location)
-    stored = spark.read.parquet(current) if current else rows.limit(0)
+    if not current:
+        # Nothing to compare with: all rows are new.
+        new = row_ids(rows.drop(id_col), id_col, secret, *rules.ID_RANGES[id_col]) if id_col else rows
+        added = materialize_table(new.select(*rows.columns), following).count()
+        return {"first_rows": 0, "added_rows": added, "removed_rows": 0, "row_count": added}
+    stored = spark.read.parquet(current)
     ignore = (id_col,) if id_col else ()
     changes = compare_rows(stored, rows, ignore).where("before_rows <> after_rows")
     changes = materialize_table(changes, os.path.join(new_work_dir(spark, "update"), "changes"))
     added, removed = changes.agg(total(ADDED), total(REMOVED)).first()
-    first_rows = stored.count() if current else 0
-    if added or removed or not current:
+    first_rows = stored.count()
+    if added or removed:
         content = [c for c in rows.columns if c not in ignore]
         new = _copies(changes, F.expr(f"IF({REMOVED} > 0, after_rows, {ADDED})"))
         if id_col:
             start, maximum = rules.ID_RANGES[id_col]
-            top = stored.agg(F.max(id_col)).first()[0] if current else None
+            top = stored.agg(F.max(id_col)).first()[0]
             new = row_ids(new, id_col, secret, start if top is None else top + 1, maximum)
         new = new.select(*rows.columns)
-        if current and not removed:
-            new.write.mode("append").parquet(current)
+        if not removed:
+            write_table(new, current, mode="append")
         else:
             # Whole rows compare as structs, in which NULL equals NULL.
             gone = changes.where(f"{REMOVED} > 0").select(F.struct(*content).alias("__gone"))
             kept = stored.join(gone, F.struct(*[stored[c] for c in content]) == F.col("__gone"), "left_anti")
-            kept.unionByName(new).write.mode("overwrite").parquet(following)
+            write_table(kept.unionByName(new), following)
     return {"first_rows": first_rows, "added_rows": added, "removed_rows": removed,
             "row_count": first_rows + added - removed}

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clinmorph.operators import versions
 from clinmorph.operators.versions import latest_version, update_table
 from clinmorph.plans import later_loads
 from clinmorph.plans.later_loads import ROW_NUMBERS, add_load, research_table, withdraw_patients
@@ -40,6 +41,15 @@ def test_update_keeps_appends_and_withdraws(spark):
         ids = now
 
 
+def test_first_rows_are_not_compared_with_anything(spark, monkeypatch):
+    monkeypatch.setattr(versions, "compare_rows", lambda *_: pytest.fail("there is nothing to compare with"))
+    location = os.path.join(tempfile.mkdtemp(prefix="versions-"), "t")
+    rows = spark.createDataFrame([(None, a) for a in ("x", "x", None)], "conditionid long, a string")
+    assert tuple(update_table(location, rows, SECRET, "conditionid").values()) == (0, 3, 0, 3)
+    stored = _stored(spark, location).collect()
+    assert Counter(r.a for r in stored) == Counter(["x", "x", None]) and len({r.conditionid for r in stored}) == 3
+
+
 def test_second_load_equals_one_load_of_everything(spark, sf0001):
     raw = load_raw(spark, sf0001)
     early = {"patient": "crc32(pat_id) % 3 <> 0", "visit": "pat_enc_csn_id % 3 <> 0", "charge_txn": "crc32(cpt_code) % 2 = 0"}
