@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinmorph.functions import rules
+from clinmorph.functions.expressions import digest_number, serialize
 from clinmorph.operators.keys import EXPAND_CHUNK, row_ids
 from clinmorph.sources.sinks import child_names, materialize_table, new_work_dir, write_table
 
-# Copies of a compared row that both tables hold, only the earlier, or only the later one.
-MATCHED = "least(before_rows, after_rows)"
+# Copies of a compared row that only the earlier table holds, or only the later one.
 REMOVED = "greatest(before_rows - after_rows, 0)"
 ADDED = "greatest(after_rows - before_rows, 0)"
 
@@ -31,6 +32,38 @@ def compare_rows(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] =
     return both.groupBy(*cols).agg(F.sum("__b").alias("before_rows"), F.sum("__a").alias("after_rows"))
 
 
+def _changed_days(before: DataFrame, after: DataFrame, day: str) -> DataFrame:
+    """The days (NULL is one) whose rows differ in number or in the sums of four parts of their SHA-256 digests.
+
+    One small row per day leaves each task. A sum too large for its type counts as a difference.
+    """
+    digest = F.sha2(serialize(before.columns), 256)
+    parts = [F.lit(1).cast("long"), *[digest_number(F.substring(digest, at, 8), 8) for at in (1, 9, 17, 25)]]
+    names = [f"__sum{i}" for i in range(len(parts))]
+    signed = [rows.select(F.col(day).alias("__day"), *[(p * sign).alias(n) for n, p in zip(names, parts)])
+              for rows, sign in ((before, 1), (after, -1))]
+    sums = signed[0].unionByName(signed[1]).groupBy("__day").agg(*[F.try_sum(n).alias(n) for n in names])
+    return sums.where(" OR ".join(f"coalesce({n} <> 0, true)" for n in names)).select("__day")
+
+
+def changed_rows(before: DataFrame, after: DataFrame, ignore: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``compare_rows`` that one table holds more often than the other.
+
+    Only rows of days on which the tables differ are shuffled, a day being a
+    value of the first date column. So a comparison costs what changed, as long
+    as changes keep to some days; when every day has one, all rows are compared.
+    Both tables are read twice and should be stored ones.
+    """
+    cols = [f for f in before.schema.fields if f.name not in ignore]
+    before, after = (rows.select(*[f.name for f in cols]) for rows in (before, after))
+    day = next((f.name for f in cols if isinstance(f.dataType, T.DateType)), None)
+    if day:
+        # As many rows as there are days in the tables, so they fit every task.
+        days = F.broadcast(_changed_days(before, after, day))
+        before, after = (rows.join(days, F.col(day).eqNullSafe(F.col("__day")), "left_semi") for rows in (before, after))
+    return compare_rows(before, after).where("before_rows <> after_rows")
+
+
 def total(count: str) -> Column:
     """Sum of a count of copies, 0 over no rows."""
     return F.coalesce(F.sum(F.expr(count)), F.lit(0)).cast("long")
@@ -72,8 +105,9 @@ def update_table(location: str, rows: DataFrame, secret: str, id_col: str | None
         return {"first_rows": 0, "added_rows": added, "removed_rows": 0, "row_count": added}
     stored = spark.read.parquet(current)
     ignore = (id_col,) if id_col else ()
-    changes = compare_rows(stored, rows, ignore).where("before_rows <> after_rows")
-    changes = materialize_table(changes, os.path.join(new_work_dir(spark, "update"), "changes"))
+    work = new_work_dir(spark, "update")
+    rows = materialize_table(rows, os.path.join(work, "rows"))
+    changes = materialize_table(changed_rows(stored, rows, ignore), os.path.join(work, "changes"))
     added, removed = changes.agg(total(ADDED), total(REMOVED)).first()
     first_rows = stored.count()
     if added or removed:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from clinmorph.functions import expressions as X
 from clinmorph.functions import rules
-from clinmorph.operators.versions import ADDED, MATCHED, REMOVED, compare_rows, total
+from clinmorph.operators.versions import ADDED, REMOVED, changed_rows, total
 from clinmorph.plans.codemaps import CodeMaps, multi_mapped_codes
 from clinmorph.sources.raw import blank_counts, table_path, typed_scan
 from clinmorph.sources.schemas import RAW, RAW_TABLES
@@ -299,11 +299,17 @@ def lab_result_drift(streamed: DataFrame, batch: DataFrame, differences_dir: str
     ``extra_rows`` only in the streamed one; copies count. The differing rows
     are written to ``differences_dir`` with their side and number of copies.
     """
-    compared = compare_rows(batch, streamed, ignore=("lab_result_cm_id",))
-    compared = materialize_table(compared, os.path.join(differences_dir, "compared"))
-    differing = compared.where("before_rows <> after_rows").select(
+    differing = changed_rows(batch, streamed, ignore=("lab_result_cm_id",)).select(
         F.expr("IF(before_rows > after_rows, 'batch', 'stream')").alias("side"),
         F.expr("abs(before_rows - after_rows)").alias("copies"), *[c for c in batch.columns if c != "lab_result_cm_id"])
-    write_table(differing, os.path.join(differences_dir, "differences"))
-    return compared.groupBy("lab_loinc").agg(
-        total(MATCHED).alias("matched_rows"), total(REMOVED).alias("missing_rows"), total(ADDED).alias("extra_rows"))
+    differing = materialize_table(differing, os.path.join(differences_dir, "differences"))
+    # A batch row that is not missing is matched.
+    none = F.lit(0).cast("long")
+    counted = batch.groupBy("lab_loinc").agg(F.count(F.lit(1)).alias("batch_rows")).select(
+        "*", none.alias("missing_rows"), none.alias("extra_rows"))
+    counted = counted.unionByName(differing.select(
+        "lab_loinc", none.alias("batch_rows"), F.expr("IF(side = 'batch', copies, 0)").alias("missing_rows"),
+        F.expr("IF(side = 'stream', copies, 0)").alias("extra_rows")))
+    return counted.groupBy("lab_loinc").agg(
+        total("batch_rows - missing_rows").alias("matched_rows"), total("missing_rows").alias("missing_rows"),
+        total("extra_rows").alias("extra_rows"))

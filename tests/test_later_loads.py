@@ -1,5 +1,6 @@
 """Laws of loads on top of earlier loads, and of keeping a stored table up to date."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -140,3 +141,22 @@ def test_few_withdrawals_do_not_shuffle_whole_tables(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert all(r.removed_rows == 3 for r in report)
     assert len(plans) == len(CDM_TABLES) and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_only_days_with_changes_are_compared(spark, monkeypatch):
+    compared, compare = [], versions.compare_rows
+    monkeypatch.setattr(versions, "compare_rows", lambda *tables: compared.append([t.count() for t in tables]) or compare(*tables))
+    day = [None, *(dt.date(2020, 1, n) for n in range(1, 7))]
+    same = [(day[1], "a", None)] * 3 + [(day[2], None, None), (None, "a", "b")]
+    # Equal numbers of rows that differ in copies or in the place of a NULL only.
+    before = [*same, (day[3], "a", None), *[(day[4], "a", "a")] * 2, (day[4], "b", "b"), (day[5], "x", "")]
+    after = [*same, (day[3], None, "a"), (day[4], "a", "a"), *[(day[4], "b", "b")] * 2, (day[6], "x", "")]
+    schema = "id long, day date, one string, other string"
+    tables = [spark.createDataFrame([(i + shift, *row) for i, row in enumerate(rows)], schema) for rows, shift in ((before, 0), (after, 50))]
+    found = {tuple(r) for r in versions.changed_rows(*tables, ignore=("id",)).collect()}
+    assert found == {(day[3], "a", None, 1, 0), (day[3], None, "a", 0, 1), (day[4], "a", "a", 2, 1), (day[4], "b", "b", 1, 2),
+                     (day[5], "x", "", 1, 0), (day[6], "x", "", 0, 1)}
+    assert compared == [[5, 5]]
+    lost = tables[0].where("day IS NOT NULL")
+    assert [tuple(r) for r in versions.changed_rows(*(t.drop("id") for t in (tables[0], lost))).collect()] == [(None, "a", "b", 1, 0)]
+    assert compared[1:] == [[1, 0]]
